@@ -262,3 +262,86 @@ def source_rest_records(spark: SparkSession, base_dir: str) -> DataFrame:
     records = parse_store_records(latest_successful(log))
     return records.select("store_index", *STORE_RECORD_FIELDS)
 
+
+
+# --- streams and incremental loads ---------------------------------------------------
+
+def _static_dims(spark: SparkSession, base_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """Clean and write the lookup dimensions once, so micro-batches read finished tables."""
+    star = build_star(spark, base_dir)
+    root = scratch_path(spark, "lookups")
+    out = {}
+    for name in names:
+        getattr(star, name).write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name] = spark.read.parquet(f"{root}/{name}")
+    return out
+
+
+def _order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .schemas import RAW_ORDERS
+    from .streaming.orders import read_stream
+    return read_stream(spark, base_dir, RAW_ORDERS, file_glob="raw_orders.parquet")
+
+
+def stream_orders_to_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the order deliveries continuously into the fact, exactly once per delivery."""
+    from .streaming import orders as st
+    root = out_dir or scratch_path(spark, "stream-fact")
+    st.orders_to_fact(_order_stream(spark, base_dir), f"{root}/orders_table", f"{root}/_checkpoint")
+    return st.read_fact(spark, f"{root}/orders_table")
+
+
+def stream_sales_by_month(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact revenue per calendar month, maintained as orders stream in."""
+    from .streaming import orders as st
+    dims = _static_dims(spark, base_dir, ["dim_date_times", "dim_products"])
+    root = out_dir or scratch_path(spark, "stream-month")
+    st.sales_by_month(_order_stream(spark, base_dir), dims["dim_date_times"], dims["dim_products"],
+                      f"{root}/result", f"{root}/_checkpoint")
+    return st.read_result(spark, f"{root}/result", st.MONTHLY_SCHEMA)
+
+
+def stream_daily_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales and revenue per sale day from the order stream, late sales included."""
+    from .streaming import orders as st
+    dims = _static_dims(spark, base_dir, ["dim_date_times", "dim_products"])
+    root = out_dir or scratch_path(spark, "stream-day")
+    st.daily_revenue(_order_stream(spark, base_dir), dims["dim_date_times"], dims["dim_products"],
+                     f"{root}/result", f"{root}/_checkpoint")
+    return st.read_result(spark, f"{root}/result", st.DAILY_SCHEMA)
+
+
+def stream_sales_by_channel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live sales and units online versus offline."""
+    from .streaming import orders as st
+    dims = _static_dims(spark, base_dir, ["dim_store_details"])
+    root = out_dir or scratch_path(spark, "stream-channel")
+    st.sales_by_channel(_order_stream(spark, base_dir), dims["dim_store_details"],
+                        f"{root}/result", f"{root}/_checkpoint")
+    return st.read_result(spark, f"{root}/result", st.CHANNEL_SCHEMA).orderBy("numbers_of_sales")
+
+
+def stream_store_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest successful record per store number from the stream of API responses."""
+    from .schemas import STORE_RESPONSES
+    from .streaming import orders as st
+    root = out_dir or scratch_path(spark, "stream-stores")
+    responses = st.read_stream(spark, base_dir, STORE_RESPONSES, file_glob="store_responses.parquet")
+    st.latest_store_records(responses, f"{root}/result", f"{root}/_checkpoint")
+    return st.read_result(spark, f"{root}/result", st.STORE_RECORD_SCHEMA)
+
+
+def append_orders_batch(spark: SparkSession, base_dir: str, fact_root: str | None = None,
+                        batch_id: str | None = None) -> DataFrame:
+    """Append the raw orders delivery to the fact exactly once and return the fact.
+
+    Without ``fact_root`` an empty fact is started under the checkpoint folder. The
+    batch id defaults to a fingerprint of the delivery's files.
+    """
+    from .plans.incremental import append_batch, batch_fingerprint, read_fact_batches
+    fact_root = fact_root or scratch_path(spark, "fact")
+    raw = read_raw(spark, base_dir, "raw_orders")
+    batch_id = batch_id or batch_fingerprint(raw)
+    dims = build_star(spark, base_dir)
+    append_batch(raw, fact_root, batch_id, dims=dims.tables())
+    return read_fact_batches(spark, fact_root)
