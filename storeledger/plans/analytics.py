@@ -70,7 +70,7 @@ def conform_failures(raw: dict[str, DataFrame]) -> DataFrame:
     times = _good_rows(raw["raw_date_times"], loads.DATE_TIME_ROW_TESTS).distinct()
     parts = {c: F.col(c).try_cast("int") for c in ("month", "year", "day")}
     stamp = assemble_timestamp(parts["year"], parts["month"], parts["day"], F.col("timestamp"))
-    any_part = F.coalesce(*[F.col(c) for c in ("timestamp", "month", "year", "day")]).isNotNull()
+    any_part = F.greatest(*[F.col(c).isNull() for c in ("timestamp", "month", "year", "day")]) == F.lit(False)
     q = F.col("product_quantity")
     return _union([
         quality.failure_counts(users, "dim_users", {

@@ -133,8 +133,10 @@ def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     df = keep_good_rows(raw, DATE_TIME_ROW_TESTS)
     parts = {c: F.col(c).try_cast("int") for c in ("month", "year", "day")}
     stamp = assemble_timestamp(parts["year"], parts["month"], parts["day"], F.col("timestamp"))
-    present = F.coalesce(*[F.col(c) for c in ("timestamp", "month", "year", "day")]).isNotNull()
-    stamp = converted(F.when(present, F.lit(1)), stamp,
+    # A missing part gives a missing timestamp; parts that are all present but do
+    # not form a real date and time are an error.
+    complete = F.greatest(*[F.col(c).isNull() for c in ("timestamp", "month", "year", "day")]) == F.lit(False)
+    stamp = converted(F.when(complete, F.lit(1)), stamp,
                       "dim_date_times.datetime: impossible date or time", on_error)
     return df.select(
         "timestamp",
