@@ -55,7 +55,7 @@ def _extract(extractor: Callable[[bytes], list[PageTable]]):
             for path, content in zip(batch["path"], batch["content"]):
                 for p, table in enumerate(extractor(bytes(content))):
                     for r, row in enumerate(table):
-                        out.append((path, p, r, {k: v for k, v in row.items() if v is not None}))
+                        out.append((path, p, r, dict(row)))
             yield pd.DataFrame(out, columns=["document", "page", "row", "cells"])
     return run
 
