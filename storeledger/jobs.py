@@ -345,3 +345,23 @@ def append_orders_batch(spark: SparkSession, base_dir: str, fact_root: str | Non
     dims = build_star(spark, base_dir)
     append_batch(raw, fact_root, batch_id, dims=dims.tables())
     return read_fact_batches(spark, fact_root)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def cluster_store_locations(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """Physical stores grouped into regional clusters by position, with cluster centres."""
+    from .plans import models
+    return models.cluster_store_locations(build_star(spark, base_dir), k)
+
+
+def predict_product_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product scored by the estimated probability of being withdrawn from sale."""
+    from .plans import models
+    return models.predict_product_removal(build_star(spark, base_dir))
+
+
+def forecast_monthly_revenue(spark: SparkSession, base_dir: str, horizon: int = 12) -> DataFrame:
+    """Monthly revenue history with a trend-and-season forecast for the coming months."""
+    from .plans import models
+    return models.forecast_monthly_revenue(build_star(spark, base_dir), horizon)
