@@ -7,32 +7,53 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-# The date layouts the sources deliver, tried in this order: ISO with dashes, with
-# slashes, year then full English month name then day, and month name then year
-# then day. Day and month may have one or two digits.
-DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyy MMMM d", "MMMM yyyy d")
+# The date layouts the sources deliver, each with the shape of text it applies to:
+# ISO with dashes, with slashes, year then full English month name then day, and
+# month name then year then day. Day and month may have one or two digits.
+DATE_LAYOUTS = (
+    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
+    ("yyyy/M/d", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"),
+    ("yyyy MMMM d", r"^[0-9]{4} [A-Za-z]+ [0-9]{1,2}\z"),
+    ("MMMM yyyy d", r"^[A-Za-z]+ [0-9]{4} [0-9]{1,2}\z"),
+)
+DATE_FORMATS = tuple(fmt for fmt, _ in DATE_LAYOUTS)
 
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
-def parse_mixed_dates(c, formats=DATE_FORMATS) -> Column:
-    """Parse text written in any of ``formats``; other text or an impossible date gives NULL.
+def parse_mixed_dates(c, layouts=DATE_LAYOUTS) -> Column:
+    """Parse text written in any of the layouts; other text or an impossible date gives NULL.
 
-    Columns that are already dates or timestamps are returned as dates unchanged.
+    Each value is parsed with the one layout whose shape it has (a cheap pattern
+    test), so no value pays for failed parse attempts. ``layouts`` holds
+    ``(format, shape)`` pairs; a bare format (shape ``None``) is tried on every value.
     """
-    c = col_of(c)
-    return F.coalesce(*[F.try_to_date(c.cast("string"), fmt) for fmt in formats])
+    text = col_of(c).cast("string")
+    out = None
+    tried = []
+    for layout in layouts:
+        fmt, shape = layout if isinstance(layout, tuple) else (layout, None)
+        if shape is None:
+            tried.append(F.try_to_date(text, fmt))
+            continue
+        parsed = F.try_to_date(text, fmt)
+        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
+    if tried:
+        fallback = F.coalesce(*tried)
+        return fallback if out is None else F.coalesce(out, fallback)
+    return out
 
 
 def parse_time_of_day(c) -> tuple[Column, Column, Column]:
     """Hours, minutes and seconds of an ``H:M:S`` text, each NULL when out of range."""
     c = col_of(c)
-    parts = []
-    for group, top in ((1, 23), (2, 59), (3, 59)):
-        v = F.regexp_extract(c, _TIME, group)
-        n = F.when(v != "", v.cast("int"))
-        parts.append(F.when(n <= top, n))
-    return parts[0], parts[1], parts[2]
+    ok = c.rlike(_TIME)
+    parts = F.split(c, ":")
+    out = []
+    for i, top in ((0, 23), (1, 59), (2, 59)):
+        n = F.get(parts, i).cast("int")
+        out.append(F.when(ok & (n <= top), n))
+    return out[0], out[1], out[2]
 
 
 def assemble_timestamp(year, month, day, time_text) -> Column:

@@ -25,3 +25,19 @@ def guard(value: Column, bad: Column, message: str, on_error: str = "fail") -> C
 def converted(source: Column, result: Column, message: str, on_error: str = "fail") -> Column:
     """``result``, checked to be non-NULL wherever ``source`` is non-NULL."""
     return guard(result, source.isNotNull() & result.isNull(), message, on_error)
+
+
+def with_checked(df, specs: dict, on_error: str = "fail"):
+    """Add converted columns, each evaluated once and then checked.
+
+    ``specs`` maps an output column to ``(source, converted, message)``. The converted
+    values are computed in one projection and checked in the next (the planner keeps
+    the two apart because the check reads each value twice), so an expensive
+    conversion runs once per row.
+    """
+    from pyspark.sql import functions as F
+    staged = df.withColumns({**{f"__src_{n}": s for n, (s, _, _) in specs.items()},
+                             **{f"__val_{n}": v for n, (_, v, _) in specs.items()}})
+    checked = staged.withColumns({
+        n: converted(F.col(f"__src_{n}"), F.col(f"__val_{n}"), msg, on_error) for n, (_, _, msg) in specs.items()})
+    return checked.drop(*[f"__src_{n}" for n in specs], *[f"__val_{n}" for n in specs])

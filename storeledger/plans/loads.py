@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cards import clean_card_number
 from ..functions.dates import assemble_timestamp, parse_mixed_dates
-from ..functions.errors import converted
+from ..functions.errors import with_checked
 from ..functions.measures import availability, classify_weight, parse_price, weight_to_kg
 from ..functions.phones import normalize_phone
 from ..functions.text import (canonical_uuid, fix_country_code, flatten_lines, nullify,
@@ -68,11 +68,11 @@ def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns:
         extra = [c for c in df.columns if c not in CARD_ROW_TESTS[0]]
         df = df.drop(*sparse_columns(df, 1, extra))
     df = keep_good_rows(df, CARD_ROW_TESTS)
-    number = converted(F.col("card_number"), clean_card_number("card_number"),
-                       "dim_card_details.card_number: a card number has characters other than digits",
-                       on_error)
+    df = with_checked(df, {"card_number": (
+        F.col("card_number"), clean_card_number("card_number"),
+        "dim_card_details.card_number: a card number has characters other than digits")}, on_error)
     return df.select(
-        number.alias("card_number"), "expiry_date", "card_provider",
+        "card_number", "expiry_date", "card_provider",
         parse_mixed_dates("date_payment_confirmed").alias("date_payment_confirmed"),
     ).distinct()
 
@@ -81,23 +81,20 @@ def clean_store_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     """Store dimension from decoded store records (one row per store number)."""
     df = keep_good_rows(records, STORE_ROW_TESTS)
     web = F.col("store_type") == WEB_PORTAL
-
-    def coordinate(name):
-        value = converted(F.col(name), F.col(name).try_cast("double"),
-                          f"dim_store_details.{name}: not a number", on_error)
-        return F.when(web, F.lit(None).cast("double")).otherwise(value)
-
-    staff = converted(F.col("staff_numbers"), whole_number("staff_numbers", "smallint"),
-                      "dim_store_details.staff_numbers: no whole number", on_error)
+    not_web = lambda c: F.when(~web | web.isNull(), F.col(c))
+    df = with_checked(df, {
+        "longitude": (not_web("longitude"), not_web("longitude").try_cast("double"),
+                      "dim_store_details.longitude: not a number"),
+        "latitude": (not_web("latitude"), not_web("latitude").try_cast("double"),
+                     "dim_store_details.latitude: not a number"),
+        "staff_numbers": (F.col("staff_numbers"), whole_number("staff_numbers", "smallint"),
+                          "dim_store_details.staff_numbers: no whole number"),
+    }, on_error)
     return df.select(
         nullify(flatten_lines("address")).alias("address"),
-        coordinate("longitude").alias("longitude"),
-        "locality", "store_code",
-        staff.alias("staff_numbers"),
+        "longitude", "locality", "store_code", "staff_numbers",
         parse_mixed_dates("opening_date").alias("opening_date"),
-        "store_type",
-        coordinate("latitude").alias("latitude"),
-        "country_code",
+        "store_type", "latitude", "country_code",
         strip_prefix("continent").alias("continent"),
     )
 
@@ -113,12 +110,12 @@ def clean_products(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     require_columns(raw, REQUIRED_COLUMNS["raw_products"], "raw_products")
     df = raw.drop(PRODUCT_LABEL_COLUMN, "_c0", "Unnamed: 0")
     df = filter_empty_rows(keep_good_rows(df, PRODUCT_ROW_TESTS))
-    price = converted(F.col("product_price"), parse_price("product_price"),
-                      "dim_products.product_price: not a price", on_error)
-    weight = converted(F.col("weight"), weight_to_kg("weight"),
-                       "dim_products.weight: unreadable weight", on_error)
+    df = with_checked(df, {
+        "product_price": (F.col("product_price"), parse_price("product_price"), "dim_products.product_price: not a price"),
+        "weight": (F.col("weight"), weight_to_kg("weight"), "dim_products.weight: unreadable weight"),
+    }, on_error)
     return (df.select(
-        "product_name", price.alias("product_price"), weight.alias("weight"), "category",
+        "product_name", "product_price", "weight", "category",
         F.col("ean").alias("EAN"),
         parse_mixed_dates("date_added").alias("date_added"),
         canonical_uuid("uuid").alias("uuid"),
@@ -136,16 +133,17 @@ def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     # A missing part gives a missing timestamp; parts that are all present but do
     # not form a real date and time are an error.
     complete = F.greatest(*[F.col(c).isNull() for c in ("timestamp", "month", "year", "day")]) == F.lit(False)
-    stamp = converted(F.when(complete, F.lit(1)), stamp,
-                      "dim_date_times.datetime: impossible date or time", on_error)
+    df = with_checked(df.withColumns({f"_{c}": v for c, v in parts.items()}), {
+        "datetime": (F.when(complete, F.lit(1)), stamp, "dim_date_times.datetime: impossible date or time"),
+    }, on_error)
     return df.select(
         "timestamp",
-        parts["month"].cast("string").alias("month"),
-        parts["year"].cast("string").alias("year"),
-        parts["day"].cast("string").alias("day"),
+        F.col("_month").cast("string").alias("month"),
+        F.col("_year").cast("string").alias("year"),
+        F.col("_day").cast("string").alias("day"),
         "time_period",
         canonical_uuid("date_uuid").alias("date_uuid"),
-        stamp.alias("datetime"),
+        "datetime",
     ).distinct()
 
 
@@ -156,11 +154,11 @@ def clean_orders(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     """
     require_columns(raw, REQUIRED_COLUMNS["raw_orders"], "raw_orders")
     q = F.col("product_quantity").cast("bigint")
-    quantity = converted(q, F.when(q.between(-32768, 32767), q.cast("smallint")),
-                         "orders_table.product_quantity: out of smallint range", on_error)
-    return raw.drop(*ORDER_DROPPED_COLUMNS).select(
+    df = with_checked(raw.drop(*ORDER_DROPPED_COLUMNS), {"product_quantity": (
+        q, F.when(q.between(-32768, 32767), q.cast("smallint")),
+        "orders_table.product_quantity: out of smallint range")}, on_error)
+    return df.select(
         canonical_uuid("date_uuid").alias("date_uuid"),
         canonical_uuid("user_uuid").alias("user_uuid"),
-        "card_number", "store_code", "product_code",
-        quantity.alias("product_quantity"),
+        "card_number", "store_code", "product_code", "product_quantity",
     )
