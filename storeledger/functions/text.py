@@ -12,6 +12,7 @@ NULL_TEXT = "NULL"
 # The text the store API writes for "not applicable".
 NOT_APPLICABLE = "N/A"
 
+_UUID_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 _UUID_INPUT = r"^\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?\z"
 
 
@@ -40,8 +41,9 @@ def canonical_uuid(c) -> Column:
     """
     low = F.lower(col_of(c))
     hexes = F.regexp_replace(low, r"[{}\-]", "")
-    canon = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    return F.when(low.rlike(_UUID_INPUT), canon)
+    rebuilt = F.regexp_replace(hexes, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    # Most identifiers already have the canonical layout and only need lower case.
+    return F.when(low.rlike(_UUID_CANONICAL), low).when(low.rlike(_UUID_INPUT), rebuilt)
 
 
 def fix_country_code(country, code) -> Column:

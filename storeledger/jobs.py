@@ -85,10 +85,7 @@ def build_star_schema(spark: SparkSession, base_dir: str, out_root: str | None =
     star = build_star(spark, base_dir)
     out_root = out_root or scratch_path(spark, "star")
     build_id = build_id or uuid.uuid4().hex[:12]
-    target = write_star(star, out_root, build_id)
-    written = read_star(spark, target).tables()
-    counts = quality.key_violation_counts(written)
-    counts.write.mode("overwrite").parquet(f"{target}/_checks")
+    target = write_star(star, out_root, build_id, checks=quality.key_violation_counts)
     return spark.read.parquet(f"{target}/_checks")
 
 
@@ -172,17 +169,14 @@ sale_interval_by_year = _report("sale_interval_by_year")
 
 
 def answer_business_questions(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Build the star (unless ``out_root`` already holds a complete build), write the nine
+    """Build the star unless ``out_root`` already holds a published build, write the nine
     reports as tables next to it, and return an index of what was written."""
+    from .plans.star import is_complete_build
     out_root = out_root or scratch_path(spark, "answers")
-    star_dir = f"{out_root}/star"
-    try:
-        spark.read.json(f"{star_dir}/_BUILD_OK").count()
-        star = read_star(spark, star_dir)
-    except Exception:
+    star_dir = f"{out_root}/build=current"
+    if not is_complete_build(spark, star_dir):
         write_star(build_star(spark, base_dir), out_root, "current")
-        star_dir = f"{out_root}/build=current"
-        star = read_star(spark, star_dir)
+    star = read_star(spark, star_dir)
     rows = []
     for name, fn in reports.BUSINESS_QUESTIONS.items():
         path = f"{out_root}/reports/{name}"

@@ -1,9 +1,9 @@
 """The typed star schema: one sales fact and five dimensions.
 
 ``build_star`` gives six lazy plans over the raw extracts. ``enrich_sales`` joins
-every sale to all five dimensions. ``write_star`` validates the build (types,
-lengths, keys) and writes all six tables into a new build folder, so that a stop
-part-way never leaves a half-written star in place of a good one.
+every sale to all five dimensions. ``write_star`` writes all six tables into a new
+build folder, validates them and records the key checks, and only then publishes
+the build, so that a stop part-way never leaves a half-written star in use.
 """
 
 from __future__ import annotations
@@ -135,30 +135,40 @@ def write_enriched_sales(wide: DataFrame, path: str, mode: str = "overwrite") ->
      .write.mode(mode).partitionBy("sale_year").parquet(path))
 
 
-def write_star(star, out_root: str, build_id: str, checks: DataFrame | None = None,
-               validate: bool = True) -> str:
-    """Validate and write the six tables to ``<out_root>/build=<build_id>``.
+def write_star(star, out_root: str, build_id: str, checks=None, validate: bool = True) -> str:
+    """Write the six tables to ``<out_root>/build=<build_id>`` and publish the build.
 
-    Validation runs before anything is written: declared text lengths are checked
-    and conversion failures (under ``on_error="fail"``) stop the job. Each table is
-    written with overwrite into the build's own folder, so a rerun of the same build
-    gives the same tables; a ``_BUILD_OK`` marker, written last, tells readers the
-    build is complete. Violation counts (``checks``) are written with the build.
+    Each table is computed once and written with overwrite into the build's own
+    folder; conversion failures (under ``on_error="fail"``) stop the job while it
+    writes. The declared text lengths are then checked on the written tables (a
+    cheap columnar pass) and only a valid build gets its ``_BUILD_OK`` marker,
+    written last: readers use only marked builds, so a stopped or invalid build is
+    never seen, and a rerun of the same build id rewrites the same tables.
+    ``checks`` - a DataFrame, or a function of the written tables returning one -
+    is written with the build before it is published (e.g. key-violation counts).
     """
     from ..operators.quality import check_max_length_counts
 
     target = f"{out_root.rstrip('/')}/build={build_id}"
     tables = star.tables()
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    written = {name: spark.read.parquet(f"{target}/{name}") for name in tables}
     if validate:
-        too_long = [r for r in check_max_length_counts(tables).collect() if r["too_long"] > 0]
+        too_long = [r for r in check_max_length_counts(written).collect() if r["too_long"] > 0]
         if too_long:
             raise ValueError("declared text lengths exceeded: " +
                              ", ".join(f"{r['table_name']}.{r['column_name']} ({r['too_long']})" for r in too_long))
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
     if checks is not None:
-        checks.write.mode("overwrite").parquet(f"{target}/_checks")
-    spark = next(iter(tables.values())).sparkSession
+        (checks(written) if callable(checks) else checks).write.mode("overwrite").parquet(f"{target}/_checks")
     marker = spark.createDataFrame([(build_id, json.dumps(sorted(tables)))], "build_id string, tables string")
     marker.coalesce(1).write.mode("overwrite").json(f"{target}/_BUILD_OK")
     return target
+
+
+def is_complete_build(spark: SparkSession, build_dir: str) -> bool:
+    """True when ``build_dir`` holds a published build (its ``_BUILD_OK`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{build_dir.rstrip('/')}/_BUILD_OK/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
