@@ -187,9 +187,13 @@ def answer_business_questions(spark: SparkSession, base_dir: str, out_root: str
 
 # --- reports over the wide sales table ----------------------------------------------
 
-def enrich_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every sale joined to its time, customer, card, store and product."""
-    return enrich_sales(build_star(spark, base_dir))
+def enrich_sales_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every sale joined to its time, customer, card, store and product, written as a
+    table partitioned by sale year and returned as written."""
+    from .plans.star import ENRICHED_COLUMNS, write_enriched_sales
+    path = out_dir or scratch_path(spark, "enriched-sales")
+    write_enriched_sales(enrich_sales(build_star(spark, base_dir)), path)
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def _star_report(fn):
