@@ -50,7 +50,7 @@ def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair and clean the card table read off document pages, and write ``dim_card_details``."""
-    df = loads.clean_cards(read_raw(spark, base_dir, "raw_cards"))
+    df = loads.clean_cards(read_raw(spark, base_dir, "raw_cards"), drop_empty_page_columns=True)
     return _write_and_read(_checked_lengths(df, "dim_card_details"), out_dir, "dim_card_details")
 
 

@@ -58,8 +58,14 @@ def clean_users(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     ).distinct()
 
 
-def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns: bool = True) -> DataFrame:
-    """Card dimension: repair merged number/expiry cells and marked numbers, drop junk rows."""
+def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns: bool = False) -> DataFrame:
+    """Card dimension: repair merged number/expiry cells and marked numbers, drop junk rows.
+
+    The output holds the four declared card columns only, so page columns that the
+    reader invented never reach it. ``drop_empty_page_columns`` additionally runs the
+    profiling pass that finds and drops all-empty page columns before the row tests
+    (one aggregate over just those columns), as the standalone card load does.
+    """
     require_columns(raw, REQUIRED_COLUMNS["raw_cards"], "raw_cards")
     df = split_merged_column(raw, MERGED_CARD_COLUMN, ("card_number", "expiry_date"))
     if drop_empty_page_columns:
