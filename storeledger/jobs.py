@@ -12,12 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.phones import normalize_phone
+from .functions import phones
 from .functions.text import fix_country_code
 from .operators import quality
 from .operators.sequence import gaps_to_next
 from .plans import analytics, loads, reports
-from .plans.star import build_star, enrich_sales, read_star, write_star
+from .plans import star as star_plans
+from .plans.star import build_star, read_star, write_star
 from .schemas import STORE_RECORD_FIELDS
 from .session import scratch_path
 from .sources.raw import read_raw
@@ -132,11 +133,11 @@ def duplicate_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.duplicate_rows(read_raw(spark, base_dir, "raw_orders"))
 
 
-def normalize_phone_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+def normalize_phone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer phone numbers rewritten with their international prefix, per raw row label."""
     raw = read_raw(spark, base_dir, "raw_users")
     code = fix_country_code("country", "country_code")
-    return (raw.select("index", normalize_phone("phone_number", code).alias("phone_number"))
+    return (raw.select("index", phones.normalize_phone("phone_number", code).alias("phone_number"))
             .dropDuplicates(["index"]))
 
 
@@ -187,12 +188,12 @@ def answer_business_questions(spark: SparkSession, base_dir: str, out_root: str
 
 # --- reports over the wide sales table ----------------------------------------------
 
-def enrich_sales_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every sale joined to its time, customer, card, store and product, written as a
     table partitioned by sale year and returned as written."""
     from .plans.star import ENRICHED_COLUMNS, write_enriched_sales
     path = out_dir or scratch_path(spark, "enriched-sales")
-    write_enriched_sales(enrich_sales(build_star(spark, base_dir)), path)
+    write_enriched_sales(star_plans.enrich_sales(build_star(spark, base_dir)), path)
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 

@@ -8,12 +8,9 @@ from storeledger.testing import compare
 
 from .conftest import data_dir
 
-# Job names whose entry point is named differently in ``jobs``.
-ENTRY_POINTS = {"normalize_phone": "normalize_phone_numbers", "enrich_sales": "enrich_sales_table"}
-
 
 def job_function(name):
-    return getattr(jobs, ENTRY_POINTS.get(name, name))
+    return getattr(jobs, name)
 
 
 @pytest.mark.parametrize("name", available_jobs())
