@@ -227,16 +227,16 @@ def sales_of_removed_products(star) -> DataFrame:
 
 
 def cards_expired_before_sale(star) -> DataFrame:
-    """Sales whose card's expiry month had passed by the sale date."""
+    """Sales whose card's expiry month had passed by the sale date.
+
+    Each wide-table row carries the expiry of the card row it matched, so a card
+    listed twice (reissued) is judged by each of its rows once.
+    """
     from ..functions.cards import expiry_end
-    wide = enrich_sales(star).filter(F.col("datetime").isNotNull())
-    cards = (star.dim_card_details.select("card_number", "expiry_date")
-             .withColumn("_valid_through", expiry_end("expiry_date"))
-             .filter(F.col("_valid_through").isNotNull()))
-    # One row per enriched sale and matching card row, as in the wide table.
-    return (wide.select("card_number", "datetime", "date_uuid")
-            .join(cards, "card_number", "inner")
-            .filter(F.to_date("datetime") > F.col("_valid_through"))
+    wide = enrich_sales(star, extra={"dim_card_details": ["expiry_date"]})
+    valid_through = expiry_end("expiry_date")
+    return (wide.filter(F.col("datetime").isNotNull() & valid_through.isNotNull()
+                        & (F.to_date("datetime") > valid_through))
             .select("card_number", "expiry_date", "datetime", "date_uuid"))
 
 

@@ -191,7 +191,7 @@ enriched AS (
          o.store_code, s.store_type, s.country_code AS store_country_code, o.product_code, p.product_price,
          p.weight_class, o.product_quantity,
          CAST(p.product_price * o.product_quantity AS DECIMAL(18, 2)) AS revenue,
-         d."year", d."month", d.time_period, p.category, u.date_of_birth
+         d."year", d."month", d.time_period, p.category, u.date_of_birth, c.expiry_date
   FROM orders_table o
   LEFT JOIN dim_date_times d ON o.date_uuid = d.date_uuid
   LEFT JOIN dim_users u ON o.user_uuid = u.user_uuid
