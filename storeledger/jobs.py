@@ -364,3 +364,11 @@ def forecast_monthly_revenue(spark: SparkSession, base_dir: str, horizon: int =
     """Monthly revenue history with a trend-and-season forecast for the coming months."""
     from .plans import models
     return models.forecast_monthly_revenue(build_star(spark, base_dir), horizon)
+
+
+def sale_gaps_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each sale with a known time and store, the time until the next sale at the same store."""
+    star = build_star(spark, base_dir)
+    events = (star.orders_table.filter(F.col("store_code").isNotNull()).select("date_uuid", "store_code")
+              .join(star.dim_date_times.select("date_uuid", "datetime"), "date_uuid", "inner"))
+    return gaps_to_next(events, ["store_code"], "datetime")
