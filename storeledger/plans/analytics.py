@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cards import clean_card_number
 from ..functions.dates import assemble_timestamp, parse_mixed_dates
-from ..functions.measures import parse_price, weight_to_kg, classify_weight
+from ..functions.errors import converted
+from ..functions.measures import classify_weight, parse_price, weight_to_kg
 from ..functions.text import canonical_uuid, whole_number
 from ..operators import quality
 from ..operators.graph import connected_components
@@ -132,7 +133,6 @@ def product_weight_classes(raw_products: DataFrame) -> DataFrame:
     kept = _good_rows(df, loads.PRODUCT_ROW_TESTS)
     rest = [c for c in df.columns if c != loads.PRODUCT_LABEL_COLUMN]
     kept = kept.filter(~empty_condition(rest))
-    from ..functions.errors import converted
     kg = converted(F.col("weight"), weight_to_kg("weight"), "dim_products.weight: unreadable weight")
     return (kept.select(loads.PRODUCT_LABEL_COLUMN, "product_code", kg.alias("weight"))
             .withColumn("weight_class", classify_weight("weight")))
