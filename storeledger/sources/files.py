@@ -48,7 +48,7 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str]) -> D
     ``columns`` plus ``document`` and ``row`` (the row label, or the array position).
     """
     docs = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("document"), F.col("value").alias("text"))
+        F.col("_metadata.file_path").alias("document"), F.col("value").alias("text"))
     is_array = F.ltrim(F.col("text")).startswith("[")
     by_column = F.from_json("text", _COLUMN_FORM)
     records = F.from_json("text", _RECORD_FORM)
