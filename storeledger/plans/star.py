@@ -132,12 +132,11 @@ def enrich_sales(star, extra: dict[str, list[str]] | None = None) -> DataFrame:
 def write_enriched_sales(wide: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the wide sales table partitioned by sale year (NULL datetimes in their own folder).
 
-    Rows are sorted by year within each task rather than shuffled by year, so a
-    busy year never lands in one task; each task writes one file per year it holds,
-    one file open at a time.
+    Rows are not shuffled by year, so a busy year never lands in one task; the
+    writer orders each task's rows by year itself, so each task writes one file per
+    year it holds, one file open at a time.
     """
     (wide.withColumn("sale_year", F.year("datetime"))
-     .sortWithinPartitions("sale_year")
      .write.mode(mode).partitionBy("sale_year").parquet(path))
 
 
