@@ -19,7 +19,8 @@ def reference_sql(job: str) -> str:
     """Complete DuckDB query for ``job`` over views named after the raw extracts."""
     prelude = _read("clean_star.sql")
     body = _read(f"{job}.sql")
-    return f"WITH {prelude}{body}" if body.lstrip().startswith(",") else f"WITH {prelude}\n{body}"
+    # RECURSIVE lets a job's own expressions refer to themselves (graph closures).
+    return f"WITH RECURSIVE {prelude}{body}" if body.lstrip().startswith(",") else f"WITH RECURSIVE {prelude}\n{body}"
 
 
 def available_jobs() -> list[str]:
