@@ -251,6 +251,7 @@ approx_distinct_customers_by_month = _customer_job(analytics.approx_distinct_cus
 approx_sale_value_quantiles = _customer_job(analytics.approx_sale_value_quantiles)
 approx_top_products = _customer_job(analytics.approx_top_products)
 resolve_duplicate_customers = _customer_job(analytics.resolve_duplicate_customers)
+card_reissue_history = _customer_job(analytics.card_reissue_history)
 
 
 # --- sources ------------------------------------------------------------------------

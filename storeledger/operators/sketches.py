@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def _summarize(column: str, k: int):
     def run(batches):
@@ -51,7 +53,10 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.002) -> DataFra
 
     ``n`` counts all rows, NULL items included; NULL items are never reported.
     """
-    summary = frequent_items_summary(df, column, support).persist()
+    # The merged summary is small (at most k rows per partition); a reliable
+    # checkpoint keeps it through executor loss and lets both uses read it once.
+    checkpoint_root(df.sparkSession)
+    summary = frequent_items_summary(df, column, support).checkpoint()
     n = summary.filter(F.col("item").isNull()).select("rows").first()
     n = int(n[0]) if n else 0
     threshold = 0.9 * support * n

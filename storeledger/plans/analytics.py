@@ -227,3 +227,13 @@ def approx_top_products(star, support: float = 0.002) -> DataFrame:
     """Frequently sold products in one pass with bounded memory (mergeable frequent-items summary)."""
     return heavy_hitters(star.orders_table, "product_code", support).select(
         "product_code", F.col("estimated_count").cast("double").alias("estimated_sales"))
+
+
+def card_reissue_history(star) -> DataFrame:
+    """Card numbers listed more than once in the card dimension, with their rows in
+    order of payment confirmation (a reissued card keeps its number)."""
+    cards = star.dim_card_details.filter(F.col("card_number").isNotNull())
+    repeated = cards.groupBy("card_number").agg(F.count(F.lit(1)).alias("listings")).filter(F.col("listings") > 1)
+    return (cards.join(repeated, "card_number")
+            .select("card_number", "listings", "expiry_date", "card_provider", "date_payment_confirmed")
+            .orderBy("card_number", F.asc_nulls_last("date_payment_confirmed"), "expiry_date"))
