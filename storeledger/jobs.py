@@ -148,25 +148,25 @@ def product_weight_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- the nine business questions ---------------------------------------------------
 
-def _report(name):
-    fn = reports.BUSINESS_QUESTIONS[name]
-
+def _over_star(fn):
+    """A job that builds the star over ``base_dir`` and applies report ``fn`` to it."""
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         return fn(build_star(spark, base_dir))
-    job.__name__ = name
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-stores_by_country = _report("stores_by_country")
-stores_by_locality = _report("stores_by_locality")
-sales_by_month = _report("sales_by_month")
-sales_by_channel = _report("sales_by_channel")
-sales_share_by_store_type = _report("sales_share_by_store_type")
-sales_by_year_month = _report("sales_by_year_month")
-staff_by_country = _report("staff_by_country")
-country_sales_by_store_type = _report("country_sales_by_store_type")
-sale_interval_by_year = _report("sale_interval_by_year")
+stores_by_country = _over_star(reports.stores_by_country)
+stores_by_locality = _over_star(reports.stores_by_locality)
+sales_by_month = _over_star(reports.sales_by_month)
+sales_by_channel = _over_star(reports.sales_by_channel)
+sales_share_by_store_type = _over_star(reports.sales_share_by_store_type)
+sales_by_year_month = _over_star(reports.sales_by_year_month)
+staff_by_country = _over_star(reports.staff_by_country)
+country_sales_by_store_type = _over_star(reports.country_sales_by_store_type)
+sale_interval_by_year = _over_star(reports.sale_interval_by_year)
 
 
 def answer_business_questions(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -197,32 +197,24 @@ def enrich_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
-def _star_report(fn):
-    def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(build_star(spark, base_dir))
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-sales_by_time_period = _star_report(reports.sales_by_time_period)
-sales_by_weight_class = _star_report(reports.sales_by_weight_class)
-sales_by_category = _star_report(reports.sales_by_category)
-sales_by_card_provider = _star_report(reports.sales_by_card_provider)
-sales_by_country_year_month = _star_report(reports.sales_by_country_year_month)
-sales_by_weekday_hour = _star_report(reports.sales_by_weekday_hour)
-sales_by_customer_age_band = _star_report(reports.sales_by_customer_age_band)
-basket_size_by_channel = _star_report(reports.basket_size_by_channel)
-sales_of_removed_products = _star_report(reports.sales_of_removed_products)
-cards_expired_before_sale = _star_report(reports.cards_expired_before_sale)
-store_revenue_per_staff = _star_report(reports.store_revenue_per_staff)
-store_rank_in_country = _star_report(reports.store_rank_in_country)
-stores_opened_by_year = _star_report(reports.stores_opened_by_year)
-sale_interval_by_store = _star_report(reports.sale_interval_by_store)
-monthly_running_total = _star_report(reports.monthly_running_total)
-revenue_year_over_year = _star_report(reports.revenue_year_over_year)
-top_products_by_revenue = _star_report(reports.top_products_by_revenue)
-top_customers_by_revenue = _star_report(reports.top_customers_by_revenue)
+sales_by_time_period = _over_star(reports.sales_by_time_period)
+sales_by_weight_class = _over_star(reports.sales_by_weight_class)
+sales_by_category = _over_star(reports.sales_by_category)
+sales_by_card_provider = _over_star(reports.sales_by_card_provider)
+sales_by_country_year_month = _over_star(reports.sales_by_country_year_month)
+sales_by_weekday_hour = _over_star(reports.sales_by_weekday_hour)
+sales_by_customer_age_band = _over_star(reports.sales_by_customer_age_band)
+basket_size_by_channel = _over_star(reports.basket_size_by_channel)
+sales_of_removed_products = _over_star(reports.sales_of_removed_products)
+cards_expired_before_sale = _over_star(reports.cards_expired_before_sale)
+store_revenue_per_staff = _over_star(reports.store_revenue_per_staff)
+store_rank_in_country = _over_star(reports.store_rank_in_country)
+stores_opened_by_year = _over_star(reports.stores_opened_by_year)
+sale_interval_by_store = _over_star(reports.sale_interval_by_store)
+monthly_running_total = _over_star(reports.monthly_running_total)
+revenue_year_over_year = _over_star(reports.revenue_year_over_year)
+top_products_by_revenue = _over_star(reports.top_products_by_revenue)
+top_customers_by_revenue = _over_star(reports.top_customers_by_revenue)
 
 
 def sale_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,25 +225,17 @@ def sale_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return gaps_to_next(events, ["year"], "datetime")
 
 
-# --- customers -----------------------------------------------------------------------
-
-def _customer_job(fn):
-    def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(build_star(spark, base_dir))
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
+# --- customers, sketches -------------------------------------------------------------
 
-customer_order_summary = _customer_job(analytics.customer_order_summary)
-customer_retention_by_cohort = _customer_job(analytics.customer_retention_by_cohort)
-new_customers_by_join_month = _customer_job(analytics.new_customers_by_join_month)
-users_without_orders = _customer_job(analytics.users_without_orders)
-approx_distinct_customers_by_month = _customer_job(analytics.approx_distinct_customers_by_month)
-approx_sale_value_quantiles = _customer_job(analytics.approx_sale_value_quantiles)
-approx_top_products = _customer_job(analytics.approx_top_products)
-resolve_duplicate_customers = _customer_job(analytics.resolve_duplicate_customers)
-card_reissue_history = _customer_job(analytics.card_reissue_history)
+customer_order_summary = _over_star(analytics.customer_order_summary)
+customer_retention_by_cohort = _over_star(analytics.customer_retention_by_cohort)
+new_customers_by_join_month = _over_star(analytics.new_customers_by_join_month)
+users_without_orders = _over_star(analytics.users_without_orders)
+approx_distinct_customers_by_month = _over_star(analytics.approx_distinct_customers_by_month)
+approx_sale_value_quantiles = _over_star(analytics.approx_sale_value_quantiles)
+approx_top_products = _over_star(analytics.approx_top_products)
+resolve_duplicate_customers = _over_star(analytics.resolve_duplicate_customers)
+card_reissue_history = _over_star(analytics.card_reissue_history)
 
 
 # --- sources ------------------------------------------------------------------------
