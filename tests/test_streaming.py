@@ -97,3 +97,23 @@ def test_append_batch_applies_once_and_rewrites_interrupted_batches(spark, tmp_p
     assert read_fact_batches(spark, fact).count() == raw.count()
     append_batch(raw, fact, "b2")
     assert read_fact_batches(spark, fact).count() == 2 * raw.count()
+
+
+def test_daily_revenue_stream_counts_late_sales_once_across_restarts(spark, tmp_path, star):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_orders")
+    parts = split_into_files(raw, str(tmp_path / "staging"), 3)
+    inbox, out, ckpt = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for p in parts:
+        move_into(p, inbox)
+        st.daily_revenue(st.read_stream(spark, inbox, RAW_ORDERS), star.dim_date_times, star.dim_products, out, ckpt)
+    # A replay of the same checkpoint adds nothing.
+    st.daily_revenue(st.read_stream(spark, inbox, RAW_ORDERS), star.dim_date_times, star.dim_products, out, ckpt)
+    got = {r.sale_date: (r.sales, r.total_sales) for r in st.read_result(spark, out, st.DAILY_SCHEMA).collect()}
+    batch = (loads.clean_orders(raw).join(star.dim_date_times.select("date_uuid", "datetime"), "date_uuid")
+             .join(star.dim_products.select("product_code", "product_price"), "product_code", "left")
+             .filter(F.col("datetime").isNotNull())
+             .groupBy(F.to_date("datetime").alias("d"))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.sum((F.col("product_price") * F.col("product_quantity")).cast("decimal(18,2)"))
+                  .cast("decimal(38,2)").alias("t")))
+    assert got == {r.d: (r.n, r.t) for r in batch.collect()}
