@@ -236,6 +236,7 @@ approx_sale_value_quantiles = _over_star(analytics.approx_sale_value_quantiles)
 approx_top_products = _over_star(analytics.approx_top_products)
 resolve_duplicate_customers = _over_star(analytics.resolve_duplicate_customers)
 card_reissue_history = _over_star(analytics.card_reissue_history)
+store_catchment_overlap = _over_star(analytics.store_catchment_overlap)
 
 
 # --- sources ------------------------------------------------------------------------

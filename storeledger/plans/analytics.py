@@ -237,3 +237,18 @@ def card_reissue_history(star) -> DataFrame:
     return (cards.join(repeated, "card_number")
             .select("card_number", "listings", "expiry_date", "card_provider", "date_payment_confirmed")
             .orderBy("card_number", F.asc_nulls_last("date_payment_confirmed"), "expiry_date"))
+
+
+def store_catchment_overlap(star, radius_km: float = 25.0) -> DataFrame:
+    """Pairs of physical stores within ``radius_km`` of each other, for closure planning."""
+    from ..operators.spatial import pairs_within
+    stores = star.dim_store_details.filter(F.col("store_type") != loads.WEB_PORTAL)
+    pairs = pairs_within(stores, "store_code", "latitude", "longitude", radius_km)
+    info = stores.select("store_code", "store_type", "country_code")
+    a = info.toDF("store_a", "store_type_a", "country_code_a")
+    b = info.toDF("store_b", "store_type_b", "country_code_b")
+    return (pairs.withColumnRenamed("key_a", "store_a").withColumnRenamed("key_b", "store_b")
+            .join(a, "store_a").join(b, "store_b")
+            .select("store_a", "store_b", "distance_km", "store_type_a", "store_type_b",
+                    "country_code_a", "country_code_b")
+            .orderBy("distance_km", "store_a", "store_b"))

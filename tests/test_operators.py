@@ -135,3 +135,24 @@ def test_failure_counts_single_pass(spark):
     df = spark.createDataFrame([("1",), ("x",), (None,)], "v string")
     out = quality.failure_counts(df, "t", {"v": F.col("v").isNotNull() & F.col("v").try_cast("int").isNull()})
     assert [tuple(r) for r in out.collect()] == [("t", "v", 1)]
+
+
+def test_pairs_within_radius_match_all_pairs_near_poles_and_date_line(spark):
+    import math
+    from storeledger.operators.spatial import pairs_within
+    rng = random.Random(9)
+    pts = []
+    for i in range(400):
+        region = rng.choice([(51.5, -0.1), (89.7, 40.0), (-12.0, 179.95), (-12.0, -179.95), (0.0, 0.0)])
+        pts.append((f"p{i:03d}", region[0] + rng.uniform(-0.3, 0.3),
+                    ((region[1] + rng.uniform(-0.3, 0.3) + 180) % 360) - 180))
+    radius = 20.0
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+    expected = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and dist(a, b) <= radius}
+    df = spark.createDataFrame(pts, "k string, lat double, lon double")
+    got = {(r.key_a, r.key_b) for r in pairs_within(df, "k", "lat", "lon", radius).collect()}
+    assert got == expected and len(expected) > 100
