@@ -19,7 +19,7 @@ from .operators.sequence import gaps_to_next
 from .plans import analytics, loads, reports
 from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
-from .schemas import STORE_RECORD_FIELDS
+from .schemas import RAW_SOURCES, STORE_RECORD_FIELDS
 from .session import scratch_path
 from .sources.raw import read_raw
 from .sources.store_api import latest_successful, parse_store_records
@@ -109,18 +109,18 @@ def check_max_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source values that cannot be converted to their declared type, per typed column."""
-    return analytics.conform_failures({n: read_raw(spark, base_dir, n) for n in analytics.RAW_SOURCES})
+    return analytics.conform_failures({n: read_raw(spark, base_dir, n) for n in RAW_SOURCES})
 
 
 def column_fill_profile(spark: SparkSession, base_dir: str, threshold: int = 5) -> DataFrame:
     """Non-NULL values per column of every raw source and of the store records."""
-    return analytics.column_fill_profile({n: read_raw(spark, base_dir, n) for n in analytics.RAW_SOURCES},
+    return analytics.column_fill_profile({n: read_raw(spark, base_dir, n) for n in RAW_SOURCES},
                                          threshold)
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows the loaders set aside with source and reason; return counts."""
-    raw = {n: read_raw(spark, base_dir, n) for n in analytics.RAW_SOURCES}
+    raw = {n: read_raw(spark, base_dir, n) for n in RAW_SOURCES}
     bad = analytics.set_aside_rows(raw)
     path = out_dir or scratch_path(spark, "quarantine")
     bad.write.mode("overwrite").partitionBy("table_name", "reason").parquet(path)

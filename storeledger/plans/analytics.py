@@ -17,12 +17,11 @@ from ..operators.graph import connected_components
 from ..operators.rows import (empty_condition, null_text_condition, scrambled_condition,
                               split_merged_column)
 from ..operators.sketches import heavy_hitters
-from ..schemas import STORE_RECORD_FIELDS
+from ..schemas import RAW_SOURCES, STORE_RECORD_FIELDS
 from ..sources.store_api import latest_successful, parse_store_records
 from . import loads
 from .star import enrich_sales
 
-RAW_SOURCES = ["raw_orders", "raw_date_times", "raw_users", "raw_cards", "raw_products", "store_responses"]
 MONEY = "decimal(38,2)"
 
 

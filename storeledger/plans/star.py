@@ -43,9 +43,6 @@ def build_star_from_raw(raw: dict[str, DataFrame], on_error: str = "fail") -> St
     )
 
 
-RAW_SOURCES = ["raw_orders", "raw_date_times", "raw_users", "raw_cards", "raw_products", "store_responses"]
-
-
 class LazyStar:
     """Star whose tables are planned only when first used, from raw extracts in ``base_dir``.
 

@@ -62,6 +62,8 @@ RAW_SCHEMAS = {
     "store_responses": STORE_RESPONSES,
 }
 
+RAW_SOURCES = list(RAW_SCHEMAS)
+
 # Columns a loader cannot work without.
 REQUIRED_COLUMNS = {
     "raw_orders": ["date_uuid", "user_uuid", "card_number", "store_code", "product_code", "product_quantity"],

@@ -176,3 +176,32 @@ def test_orders_keep_every_row(spark):
     too_big = df.withColumn("product_quantity", F.lit(40000).cast("bigint"))
     with pytest.raises(PySparkException):
         loads.clean_orders(too_big).collect()
+
+
+def test_star_from_any_raw_frames_equals_the_folder_star(spark):
+    from storeledger.plans.star import build_star, build_star_from_raw
+    from storeledger.schemas import RAW_SOURCES
+    from storeledger.sources.raw import read_raw
+    from .conftest import data_dir
+    base = data_dir("sf0.001")
+    from_frames = build_star_from_raw({n: read_raw(spark, base, n) for n in RAW_SOURCES}).tables()
+    from_folder = build_star(spark, base).tables()
+    for name in from_folder:
+        assert from_frames[name].exceptAll(from_folder[name]).count() == 0
+        assert from_frames[name].count() == from_folder[name].count()
+
+
+def test_table_sink_modes_and_snapshots(spark, tmp_path):
+    from storeledger.sources.raw import read_snapshot
+    from storeledger.sources.sink import write_table
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    write_table(df, path)
+    write_table(df, path, "append")
+    assert read_snapshot(spark, path).count() == 4
+    write_table(df, path, "replace")
+    assert read_snapshot(spark, path).count() == 2
+    with pytest.raises(Exception):
+        write_table(df, path, "fail")
+    with pytest.raises(ValueError):
+        write_table(df, path, "merge")
