@@ -129,11 +129,12 @@ def enrich_sales(star, extra: dict[str, list[str]] | None = None) -> DataFrame:
 def write_enriched_sales(wide: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the wide sales table partitioned by sale year (NULL datetimes in their own folder).
 
-    Rows are not shuffled by year, so a busy year never lands in one task; the
-    writer orders each task's rows by year itself, so each task writes one file per
-    year it holds, one file open at a time.
+    The ``rebalance`` hint shuffles rows by year once and lets adaptive execution
+    size the output: small years are coalesced and a busy year is split over
+    several tasks, so files come out near the advisory partition size instead of
+    one small file per (task, year).
     """
-    (wide.withColumn("sale_year", F.year("datetime"))
+    (wide.withColumn("sale_year", F.year("datetime")).hint("rebalance", "sale_year")
      .write.mode(mode).partitionBy("sale_year").parquet(path))
 
 
