@@ -21,7 +21,7 @@ from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
 from .schemas import RAW_SOURCES, STORE_RECORD_FIELDS
 from .session import scratch_path
-from .sources.raw import read_raw
+from .sources.raw import conform_raw, read_raw, read_snapshot
 from .sources.store_api import latest_successful, parse_store_records
 
 
@@ -43,39 +43,84 @@ def _checked_lengths(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the customer snapshot, check lengths, and write ``dim_users``."""
-    df = loads.clean_users(read_raw(spark, base_dir, "raw_users"))
-    return _write_and_read(_checked_lengths(df, "dim_users"), out_dir, "dim_users")
-
-
-def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair and clean the card table read off document pages, and write ``dim_card_details``."""
-    df = loads.clean_cards(read_raw(spark, base_dir, "raw_cards"), drop_empty_page_columns=True)
+def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   snapshot_path: str | None = None) -> DataFrame:
+    """Clean the customer snapshot (``snapshot_path``, else ``base_dir``), check lengths,
+    and write ``dim_users``."""
+    raw = (read_snapshot(spark, snapshot_path, "raw_users") if snapshot_path
+           else read_raw(spark, base_dir, "raw_users"))
+    return _write_and_read(_checked_lengths(loads.clean_users(raw), "dim_users"), out_dir, "dim_users")
+
+
+def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          documents_path: str | None = None, extractor=None) -> DataFrame:
+    """Stack the card tables read off document pages (``documents_path``, with an optional
+    page extractor; else the stacked table in ``base_dir``), repair and clean them, and
+    write ``dim_card_details``."""
+    if documents_path:
+        from .sources.documents import read_document_tables, text_page_tables
+        raw = conform_raw(read_document_tables(spark, documents_path, extractor or text_page_tables), "raw_cards")
+    else:
+        raw = read_raw(spark, base_dir, "raw_cards")
+    df = loads.clean_cards(raw, drop_empty_page_columns=True)
     return _write_and_read(_checked_lengths(df, "dim_card_details"), out_dir, "dim_card_details")
 
 
-def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolve the store API log to cleaned store records and write ``dim_store_details``."""
-    df = loads.clean_stores(read_raw(spark, base_dir, "store_responses"))
+def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           endpoint: str | None = None, count_endpoint: str | None = None,
+                           headers: dict | None = None) -> DataFrame:
+    """Fetch the store records from the API (``endpoint``), or take the response log in
+    ``base_dir``; clean them and write ``dim_store_details``."""
+    if endpoint:
+        from .sources.rest import fetch_store_log
+        log = fetch_store_log(spark, endpoint, count_endpoint=count_endpoint, headers=headers)
+    else:
+        log = read_raw(spark, base_dir, "store_responses")
+    df = loads.clean_stores(log)
     return _write_and_read(_checked_lengths(df, "dim_store_details"), out_dir, "dim_store_details")
 
 
-def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the product extract, convert prices and weights, and write ``dim_products``."""
-    df = loads.clean_products(read_raw(spark, base_dir, "raw_products"))
-    return _write_and_read(_checked_lengths(df, "dim_products"), out_dir, "dim_products")
-
-
-def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the sale-time records, assemble timestamps, and write ``dim_date_times``."""
-    df = loads.clean_date_times(read_raw(spark, base_dir, "raw_date_times"))
+def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      csv_path: str | None = None) -> DataFrame:
+    """Clean the product extract (CSV at ``csv_path``, else ``base_dir``), convert prices and
+    weights, and write ``dim_products``."""
+    if csv_path:
+        from .sources.files import read_csv_text
+        raw = conform_raw(read_csv_text(spark, csv_path, integer_columns=("unnamed_0",)), "raw_products")
+    else:
+        raw = read_raw(spark, base_dir, "raw_products")
+    return _write_and_read(_checked_lengths(loads.clean_products(raw), "dim_products"), out_dir, "dim_products")
+
+
+def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        json_path: str | None = None) -> DataFrame:
+    """Clean the sale-time records (JSON documents at ``json_path``, else ``base_dir``),
+    assemble timestamps, and write ``dim_date_times``."""
+    if json_path:
+        from .schemas import RAW_DATE_TIMES
+        from .sources.files import read_json_documents
+        raw = conform_raw(read_json_documents(spark, json_path, RAW_DATE_TIMES.fieldNames())
+                          .select(*RAW_DATE_TIMES.fieldNames()), "raw_date_times")
+    else:
+        raw = read_raw(spark, base_dir, "raw_date_times")
+    df = loads.clean_date_times(raw)
     return _write_and_read(_checked_lengths(df, "dim_date_times"), out_dir, "dim_date_times")
 
 
-def load_orders_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop leaked and personal columns from the orders source and write ``orders_table``."""
-    df = loads.clean_orders(read_raw(spark, base_dir, "raw_orders"))
+def load_orders_table(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      jdbc_url: str | None = None, table: str = "orders_table",
+                      properties: dict | None = None, partition_column: str = "index",
+                      num_partitions: int = 8) -> DataFrame:
+    """Read the orders table (from the database at ``jdbc_url`` in parallel ranges of
+    ``partition_column``, else from ``base_dir``), drop leaked and personal columns, and
+    write ``orders_table``."""
+    if jdbc_url:
+        from .sources.jdbc import read_table
+        raw = conform_raw(read_table(spark, jdbc_url, table, properties or {}, partition_column, num_partitions),
+                          "raw_orders")
+    else:
+        raw = read_raw(spark, base_dir, "raw_orders")
+    df = loads.clean_orders(raw)
     return _write_and_read(_checked_lengths(df, "orders_table"), out_dir, "orders_table")
 
 
