@@ -93,3 +93,19 @@ def test_conversion_failure_stops_the_build(spark, tmp_path):
     with pytest.raises(PySparkException):
         write_star(Star(**tables), str(tmp_path), "b3")
     assert not is_complete_build(spark, os.path.join(str(tmp_path), "build=b3"))
+
+
+def test_answers_are_written_from_one_published_build(spark, tmp_path):
+    base = data_dir("sf0.001")
+    out = str(tmp_path / "answers")
+    index = {r.report: r for r in jobs.answer_business_questions(spark, base, out).collect()}
+    assert sorted(index) == sorted(reports.BUSINESS_QUESTIONS)
+    assert is_complete_build(spark, os.path.join(out, "build=current"))
+    star = build_star(spark, base)
+    for name, fn in reports.BUSINESS_QUESTIONS.items():
+        written = spark.read.parquet(index[name].path)
+        assert rows(written) == rows(fn(star)) and index[name].rows == written.count()
+    marker = os.path.join(out, "build=current", "_BUILD_OK")
+    stamp = os.path.getmtime(marker)
+    jobs.answer_business_questions(spark, base, out)
+    assert os.path.getmtime(marker) == stamp
