@@ -131,7 +131,10 @@ def clean_products(raw: DataFrame, on_error: str = "fail") -> DataFrame:
 
 
 def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
-    """Sale-time dimension: drop junk rows, unpad date parts, assemble each sale's timestamp."""
+    """Sale-time dimension: drop junk rows, unpad date parts, assemble each sale's timestamp.
+
+    ``date_uuid`` is only lower-cased: the sale-time feed delivers hyphenated ids.
+    """
     require_columns(raw, REQUIRED_COLUMNS["raw_date_times"], "raw_date_times")
     df = keep_good_rows(raw, DATE_TIME_ROW_TESTS)
     parts = {c: F.col(c).try_cast("int") for c in ("month", "year", "day")}
@@ -148,7 +151,7 @@ def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
         F.col("_year").cast("string").alias("year"),
         F.col("_day").cast("string").alias("day"),
         "time_period",
-        canonical_uuid("date_uuid").alias("date_uuid"),
+        F.lower("date_uuid").alias("date_uuid"),
         "datetime",
     ).distinct()
 

@@ -317,6 +317,7 @@ def top_products_by_revenue(star, k: int = 10) -> DataFrame:
     per_product = (enrich_sales(star).filter(F.col("product_price").isNotNull()).groupBy("product_code")
                    .agg(_sum_money().alias("total_sales"), F.sum("product_quantity").cast("bigint").alias("units")))
     top = per_product.orderBy(F.desc("total_sales"), F.asc("product_code")).limit(k)
+    # Numbering runs over the k rows kept by the top-k step, in one small partition.
     return top.select(F.row_number().over(Window.orderBy(F.desc("total_sales"), F.asc("product_code")))
                       .cast("int").alias("rank"), "product_code", "total_sales", "units")
 
@@ -327,5 +328,6 @@ def top_customers_by_revenue(star, k: int = 100) -> DataFrame:
                 .agg(F.coalesce(_sum_money(), F.lit(0).cast(MONEY)).alias("total_sales"),
                      F.count(F.lit(1)).alias("sales")))
     top = per_user.orderBy(F.desc("total_sales"), F.asc("user_uuid")).limit(k)
+    # Numbering runs over the k rows kept by the top-k step, in one small partition.
     return top.select(F.row_number().over(Window.orderBy(F.desc("total_sales"), F.asc("user_uuid")))
                       .cast("int").alias("rank"), "user_uuid", "total_sales", "sales")
