@@ -87,7 +87,11 @@ def clean_store_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     """Store dimension from decoded store records (one row per store number)."""
     df = keep_good_rows(records, STORE_ROW_TESTS)
     web = F.col("store_type") == WEB_PORTAL
-    not_web = lambda c: F.when(~web | web.isNull(), F.col(c))
+
+    def not_web(c):
+        # The web portal has no location: its coordinates are blanked, not converted.
+        return F.when(~web | web.isNull(), F.col(c))
+
     df = with_checked(df, {
         "longitude": (not_web("longitude"), not_web("longitude").try_cast("double"),
                       "dim_store_details.longitude: not a number"),
