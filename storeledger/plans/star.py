@@ -138,6 +138,15 @@ def write_enriched_sales(wide: DataFrame, path: str, mode: str = "overwrite") ->
      .write.mode(mode).partitionBy("sale_year").parquet(path))
 
 
+def read_enriched_sales(spark: SparkSession, path: str, years=None) -> DataFrame:
+    """The wide sales table written by ``write_enriched_sales``, optionally for some sale
+    years only; the year filter prunes partitions, so other years' files are not listed."""
+    wide = spark.read.parquet(path)
+    if years is not None:
+        wide = wide.filter(F.col("sale_year").isin(list(years)))
+    return wide
+
+
 def write_star(star, out_root: str, build_id: str, checks=None, validate: bool = True) -> str:
     """Write the six tables to ``<out_root>/build=<build_id>`` and publish the build.
 

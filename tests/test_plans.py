@@ -61,3 +61,14 @@ def test_reports_total_the_same_revenue(spark):
         star.dim_products.select("product_code", "product_price"), "product_code", "left")
         .selectExpr("CAST(product_price * product_quantity AS DECIMAL(18,2)) AS total_sales").collect())
     assert by_month == by_row
+
+
+def test_wide_table_year_filter_prunes_partitions(spark, tmp_path):
+    from storeledger.plans.star import read_enriched_sales, write_enriched_sales
+    star = build_star(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "wide")
+    write_enriched_sales(enrich_sales(star), path)
+    one_year = read_enriched_sales(spark, path, years=[2001])
+    plan = physical(one_year)
+    assert "PartitionFilters: [isnotnull(sale_year" in plan and "sale_year#" in plan
+    assert one_year.count() == enrich_sales(star).filter("year(datetime) = 2001").count()
