@@ -58,11 +58,15 @@ def read_json_documents(spark: SparkSession, path: str, columns: list[str]) -> D
         F.when(is_array, records).alias("records"),
     ).withColumn("bad", F.when(F.col("by_column").isNull() & F.col("records").isNull(),
                                F.raise_error(F.concat(F.lit("not a valid JSON document: "), F.col("document")))))
-    # Column form: the row labels are the union of the labels of every column.
-    labels = F.array_distinct(F.flatten(F.transform(F.map_values("by_column"), lambda m: F.map_keys(m))))
-    col_rows = (checked.filter(~F.col("is_array") & F.col("bad").isNull())
-                .select("document", "by_column", F.explode(labels).alias("row"))
-                .select("document", "row", *[F.col("by_column")[c][F.col("row")].alias(c) for c in columns]))
+    # Column form: every (column, row label, value) entry is exploded once and the
+    # entries are regrouped per (document, row label) with the known column list,
+    # which is linear in the document size (looking labels up in each column's map
+    # would scan the map for every row). Labels missing from a column give NULL.
+    entries = (checked.filter(~F.col("is_array") & F.col("bad").isNull())
+               .select("document", F.explode("by_column").alias("column", "cells"))
+               .select("document", "column", F.explode("cells").alias("row", "value")))
+    col_rows = (entries.groupBy("document", "row").pivot("column", list(columns))
+                .agg(F.first("value")).select("document", "row", *columns))
     arr_rows = (checked.filter(F.col("is_array") & F.col("bad").isNull())
                 .select("document", F.posexplode("records").alias("pos", "rec"))
                 .select("document", F.col("pos").cast("string").alias("row"),
