@@ -284,6 +284,12 @@ card_reissue_history = _over_star(analytics.card_reissue_history)
 store_catchment_overlap = _over_star(analytics.store_catchment_overlap)
 
 
+def late_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order rows delivered far behind the sale times of the rows around them."""
+    return analytics.late_order_rows(read_raw(spark, base_dir, "raw_orders"),
+                                     build_star(spark, base_dir).dim_date_times)
+
+
 # --- sources ------------------------------------------------------------------------
 
 def source_rest_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -251,3 +251,31 @@ def store_catchment_overlap(star, radius_km: float = 25.0) -> DataFrame:
             .select("store_a", "store_b", "distance_km", "store_type_a", "store_type_b",
                     "country_code_a", "country_code_b")
             .orderBy("distance_km", "store_a", "store_b"))
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def late_order_rows(raw_orders: DataFrame, dim_date_times: DataFrame, rows_per_block: int = 1000,
+                    fence: float = 3.0) -> DataFrame:
+    """Order rows whose sale time lies far before those of the rows delivered around them.
+
+    "Around them" is the block of ``rows_per_block`` consecutive row labels
+    (``level_0``) the row was delivered in, so each block is one bounded group. A
+    row is late when its sale time is below the block's lower fence,
+    ``Q1 - fence * (Q3 - Q1)`` of the block's sale times (exact quartiles), which
+    adapts to how densely sales arrive. Rows without a sale time are not judged.
+    """
+    seconds = F.expr(f"timestampdiff(SECOND, {_EPOCH}, datetime)")
+    rows = (raw_orders.select("level_0", canonical_uuid("date_uuid").alias("date_uuid"))
+            .join(dim_date_times.select("date_uuid", "datetime"), "date_uuid")
+            .filter(F.col("datetime").isNotNull() & F.col("level_0").isNotNull())
+            .withColumns({"block": F.floor(F.col("level_0") / rows_per_block), "sec": seconds}))
+    quartiles = rows.groupBy("block").agg(F.percentile("sec", [0.25, 0.5, 0.75]).alias("q"))
+    q1, median, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
+    return (rows.join(quartiles, "block")
+            .filter(F.col("sec") < q1 - F.lit(fence) * (q3 - q1))
+            .select("level_0", "date_uuid", "datetime",
+                    F.expr(f"timestampadd(SECOND, CAST(q[1] AS BIGINT), {_EPOCH})").alias("block_median"),
+                    ((median - F.col("sec")) / 86400.0).alias("days_behind"))
+            .orderBy("level_0"))

@@ -72,3 +72,30 @@ def test_duplicate_customer_groups_match_union_find(spark):
     got = {r.user_uuid: (r.cluster_id, r.cluster_size) for r in jobs.resolve_duplicate_customers(spark, small).collect()}
     sizes = Counter(expected.values())
     assert got == {u: (c, sizes[c]) for u, c in expected.items()}
+
+
+def test_late_order_rows_match_block_quartile_fences(spark):
+    import datetime as dt
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from storeledger.plans.analytics import late_order_rows
+    from storeledger.sources.raw import read_raw
+    small = data_dir("sf0.01")
+    star = build_star(spark, small)
+    raw = read_raw(spark, small, "raw_orders")
+    got = Counter((r.level_0, r.date_uuid) for r in late_order_rows(raw, star.dim_date_times, 1000).collect())
+    times = {r.date_uuid: r.datetime for r in star.dim_date_times.collect() if r.datetime is not None}
+    blocks = {}
+    for r in pq.read_table(os.path.join(small, "raw_orders.parquet"), columns=["level_0", "date_uuid"]).to_pylist():
+        uuid = r["date_uuid"].lower()
+        if uuid in times:
+            seconds = (times[uuid] - dt.datetime(1970, 1, 1)).total_seconds()
+            blocks.setdefault(r["level_0"] // 1000, []).append((r["level_0"], uuid, seconds))
+    expected = Counter()
+    for members in blocks.values():
+        q1, q3 = np.percentile([m[2] for m in members], [25, 75])
+        expected.update((m[0], m[1]) for m in members if m[2] < q1 - 3 * (q3 - q1))
+    assert got == expected and sum(expected.values()) > 0
