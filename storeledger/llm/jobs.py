@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import (near_duplicates, packing, private_data, quality_classifier, quality_rules, source_mixing, token_counts,
-               toxicity, vector_search)
+from . import (near_duplicates, packing, private_data, quality_classifier, quality_rules, repeated_passages,
+               source_mixing, token_counts, toxicity, vector_search)
 from .labelled import labelled_texts
 
 
@@ -70,6 +70,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
 
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    left = repeated_passages.remove_repeats(_read(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def section_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every line of every document."""
     return token_counts.count_section_tokens(_read(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
