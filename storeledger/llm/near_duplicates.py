@@ -228,7 +228,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = _texts(docs, id_column, text_column)
     nodes = _linked_nodes(texts, threshold, ngram_words, recall, block_ngrams)
     named = nodes.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    nodes = nodes.join(named, "class").select("node", "class_id", "class_size", "n_links")
+    # As a table of its own, so that adaptive execution can split the texts that very many rows share.
+    nodes = nodes.join(named, "class").select("node", "class_id", "class_size", "n_links").checkpoint()
     return (texts.select("doc_id", "node").join(nodes, "node", "left")
             .select("doc_id", F.when(F.col("n_links").isNotNull(), F.hex("node")).alias("text_key"),
                     F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
