@@ -159,7 +159,7 @@ def _compare(threshold: float):
         shared = _shared_counts(sets)
         links = shared >= threshold * (sizes[:, None] + sizes[None] - shared) - 1e-6
         np.fill_diagonal(links, False)
-        if side[0] != side[-1]:
+        if table.column("a")[0] != table.column("b")[0]:  # pairs within a block are its own group's
             links &= side[:, None] != side[None]
         n_links = links @ copies
         edges = np.array(_forest(links), np.int64).reshape(-1, 2)
