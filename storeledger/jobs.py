@@ -20,27 +20,32 @@ from .plans import analytics, loads, reports
 from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
 from .schemas import RAW_SOURCES, STORE_RECORD_FIELDS
-from .session import scratch_path
+from .session import checkpoint_root, scratch_path
 from .sources.raw import conform_raw, read_raw, read_snapshot
 from .sources.store_api import latest_successful, parse_store_records
 
 
 # --- loads -------------------------------------------------------------------------
 
-def _write_and_read(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    path = out_dir or scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(f"{path}/{name}")
-    return df.sparkSession.read.parquet(f"{path}/{name}")
+def _load(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Clean once, check what was written, and only then replace table ``name``.
 
-
-def _checked_lengths(df: DataFrame, table: str) -> DataFrame:
+    Tables live in ``out_dir``, by default ``storeledger/tables`` under the checkpoint folder.
+    A load that fails its check leaves the previous table in place.
+    """
     from .schemas import MAX_LENGTHS
-    bounds = [b for b in MAX_LENGTHS if b[0] == table]
+    spark = df.sparkSession
+    staged = scratch_path(spark, name)
+    df.write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    bounds = [b for b in MAX_LENGTHS if b[0] == name]
     if bounds:
-        bad = [r for r in quality.check_max_length_counts({table: df}, bounds).collect() if r["too_long"] > 0]
+        bad = [r for r in quality.check_max_length_counts({name: checked}, bounds).collect() if r["too_long"] > 0]
         if bad:
-            raise ValueError(f"{table}: declared lengths exceeded in " + ", ".join(r["column_name"] for r in bad))
-    return df
+            raise ValueError(f"{name}: declared lengths exceeded in " + ", ".join(r["column_name"] for r in bad))
+    path = f"{out_dir or checkpoint_root(spark) + '/storeledger/tables'}/{name}"
+    checked.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -49,7 +54,7 @@ def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     and write ``dim_users``."""
     raw = (read_snapshot(spark, snapshot_path, "raw_users") if snapshot_path
            else read_raw(spark, base_dir, "raw_users"))
-    return _write_and_read(_checked_lengths(loads.clean_users(raw), "dim_users"), out_dir, "dim_users")
+    return _load(loads.clean_users(raw), out_dir, "dim_users")
 
 
 def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -62,8 +67,8 @@ def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | Non
         raw = conform_raw(read_document_tables(spark, documents_path, extractor or text_page_tables), "raw_cards")
     else:
         raw = read_raw(spark, base_dir, "raw_cards")
-    df = loads.clean_cards(raw, drop_empty_page_columns=True)
-    return _write_and_read(_checked_lengths(df, "dim_card_details"), out_dir, "dim_card_details")
+    df = loads.clean_cards(raw)
+    return _load(df, out_dir, "dim_card_details")
 
 
 def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -77,7 +82,7 @@ def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | No
     else:
         log = read_raw(spark, base_dir, "store_responses")
     df = loads.clean_stores(log)
-    return _write_and_read(_checked_lengths(df, "dim_store_details"), out_dir, "dim_store_details")
+    return _load(df, out_dir, "dim_store_details")
 
 
 def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -89,7 +94,7 @@ def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None =
         raw = conform_raw(read_csv_text(spark, csv_path, integer_columns=("unnamed_0",)), "raw_products")
     else:
         raw = read_raw(spark, base_dir, "raw_products")
-    return _write_and_read(_checked_lengths(loads.clean_products(raw), "dim_products"), out_dir, "dim_products")
+    return _load(loads.clean_products(raw), out_dir, "dim_products")
 
 
 def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -104,7 +109,7 @@ def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None
     else:
         raw = read_raw(spark, base_dir, "raw_date_times")
     df = loads.clean_date_times(raw)
-    return _write_and_read(_checked_lengths(df, "dim_date_times"), out_dir, "dim_date_times")
+    return _load(df, out_dir, "dim_date_times")
 
 
 def load_orders_table(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -121,7 +126,7 @@ def load_orders_table(spark: SparkSession, base_dir: str, out_dir: str | None =
     else:
         raw = read_raw(spark, base_dir, "raw_orders")
     df = loads.clean_orders(raw)
-    return _write_and_read(_checked_lengths(df, "orders_table"), out_dir, "orders_table")
+    return _load(df, out_dir, "orders_table")
 
 
 def build_star_schema(spark: SparkSession, base_dir: str, out_root: str | None = None,
@@ -169,7 +174,8 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str, out_dir: str | None
     bad = analytics.set_aside_rows(raw)
     path = out_dir or scratch_path(spark, "quarantine")
     bad.write.mode("overwrite").partitionBy("table_name", "reason").parquet(path)
-    return (spark.read.parquet(path).groupBy("table_name", "reason")
+    written = spark.read.schema("row string, table_name string, reason string").parquet(path)
+    return (written.groupBy("table_name", "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
@@ -238,8 +244,9 @@ def enrich_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     table partitioned by sale year and returned as written."""
     from .plans.star import ENRICHED_COLUMNS, write_enriched_sales
     path = out_dir or scratch_path(spark, "enriched-sales")
-    write_enriched_sales(star_plans.enrich_sales(build_star(spark, base_dir)), path)
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    wide = star_plans.enrich_sales(build_star(spark, base_dir))
+    write_enriched_sales(wide, path)
+    return spark.read.schema(wide.schema).parquet(path).select(*ENRICHED_COLUMNS)
 
 
 sales_by_time_period = _over_star(reports.sales_by_time_period)
@@ -315,8 +322,8 @@ def _static_dims(spark: SparkSession, base_dir: str, names: list[str]) -> dict[s
 
 def _order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from .schemas import RAW_ORDERS
-    from .streaming.orders import read_stream
-    return read_stream(spark, base_dir, RAW_ORDERS, file_glob="raw_orders.parquet")
+    from .streaming.orders import read_table_stream
+    return read_table_stream(spark, base_dir, "raw_orders", RAW_ORDERS)
 
 
 def stream_orders_to_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -362,7 +369,7 @@ def stream_store_records(spark: SparkSession, base_dir: str, out_dir: str | None
     from .schemas import STORE_RESPONSES
     from .streaming import orders as st
     root = out_dir or scratch_path(spark, "stream-stores")
-    responses = st.read_stream(spark, base_dir, STORE_RESPONSES, file_glob="store_responses.parquet")
+    responses = st.read_table_stream(spark, base_dir, "store_responses", STORE_RESPONSES)
     st.latest_store_records(responses, f"{root}/result", f"{root}/_checkpoint")
     return st.read_result(spark, f"{root}/result", st.STORE_RECORD_SCHEMA)
 
@@ -372,7 +379,7 @@ def append_orders_batch(spark: SparkSession, base_dir: str, fact_root: str | Non
     """Append the raw orders delivery to the fact exactly once and return the fact.
 
     Without ``fact_root`` an empty fact is started under the checkpoint folder. The
-    batch id defaults to a fingerprint of the delivery's files.
+    batch id defaults to a fingerprint of the delivery's rows.
     """
     from .plans.incremental import append_batch, batch_fingerprint, read_fact_batches
     fact_root = fact_root or scratch_path(spark, "fact")
@@ -408,4 +415,4 @@ def sale_gaps_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     star = build_star(spark, base_dir)
     events = (star.orders_table.filter(F.col("store_code").isNotNull()).select("date_uuid", "store_code")
               .join(star.dim_date_times.select("date_uuid", "datetime"), "date_uuid", "inner"))
-    return gaps_to_next(events, ["store_code"], "datetime")
+    return gaps_to_next(events.filter(F.col("datetime").isNotNull()), ["store_code"], "datetime")

@@ -17,15 +17,25 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
+def _beside(edges: DataFrame, least: DataFrame, node: str) -> DataFrame:
+    """Join each node's smallest neighbour to its edges.
+
+    The second key moves both sides anew, although ``least`` is already dealt by node; only so can
+    adaptive execution split the edges of a very common node.
+    """
+    return (edges.withColumn("mark", F.xxhash64(node)).join(least.withColumn("mark", F.xxhash64(node)), [node, "mark"])
+            .drop("mark"))
+
+
 def _linked_to_smallest(edges: DataFrame) -> DataFrame:
     """One round over edges ``(hi, lo)`` with ``hi > lo``."""
     both = edges.union(edges.select(F.col("lo"), F.col("hi"))).toDF("node", "other")
     smallest = both.groupBy("node").agg(F.min("other").alias("least"))
     smallest = smallest.select("node", F.least("node", "least").alias("least"))
-    larger = (both.filter(F.col("other") > F.col("node")).join(smallest, "node")
+    larger = (_beside(both.filter(F.col("other") > F.col("node")), smallest, "node")
               .select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct())
     smallest = larger.groupBy("hi").agg(F.min("lo").alias("least"))
-    moved = (larger.join(smallest, "hi").filter(F.col("lo") > F.col("least"))
+    moved = (_beside(larger, smallest, "hi").filter(F.col("lo") > F.col("least"))
              .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
     return moved.union(smallest).distinct()
 

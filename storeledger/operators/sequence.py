@@ -66,7 +66,7 @@ def gaps_to_next(events: DataFrame, group: list[str], order: str, chunk: int = 1
     the gap to the next distinct value and ``c - 1`` rows carry zero. Rows are
     regenerated from the per-value counts in chunks of at most ``chunk`` rows that
     are spread over tasks, so a value held by a huge number of rows is never
-    expanded by a single task. Events with a NULL ``order`` value are left out.
+    expanded by a single task. Events with a NULL ``order`` value stay, with a NULL gap.
     """
     counted = (events.filter(F.col(order).isNotNull())
                .groupBy(*group, order).agg(F.count(F.lit(1)).alias("__rows")))
@@ -74,9 +74,11 @@ def gaps_to_next(events: DataFrame, group: list[str], order: str, chunk: int = 1
     chunks = nexts.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), ((F.col("__rows") - 1) / chunk).cast("long"))))
     size = F.least(F.lit(chunk).cast("long"), F.col("__rows") - F.col("__chunk") * chunk)
-    spread = chunks.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = chunks.hint("rebalance")
     rows = spread.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
     zero = F.col(order) - F.col(order)
     first = (F.col("__chunk") == 0) & (F.col("__i") == 1)
     gap = F.when(first, F.col("next_value") - F.col(order)).otherwise(zero)
-    return rows.select(*group, order, gap.alias("next_gap"))
+    timed = rows.select(*group, order, gap.alias("next_gap"))
+    untimed = events.filter(F.col(order).isNull())
+    return timed.union(untimed.select(*group, order, (F.col(order) - F.col(order)).alias("next_gap")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cards import clean_card_number
@@ -64,7 +64,7 @@ def conform_failures(raw: dict[str, DataFrame]) -> DataFrame:
     cards = cards.select("card_number", "expiry_date", "card_provider", "date_payment_confirmed").distinct()
     stores = _good_rows(parse_store_records(latest_successful(raw["store_responses"], fail_on_missing=False)),
                         loads.STORE_ROW_TESTS)
-    web = F.col("store_type") == loads.WEB_PORTAL
+    web = F.col("store_type").eqNullSafe(loads.WEB_PORTAL)
     products = _good_rows(raw["raw_products"].drop(loads.PRODUCT_LABEL_COLUMN), loads.PRODUCT_ROW_TESTS)
     products = products.filter(~empty_condition([c for c in products.columns]))
     times = _good_rows(raw["raw_date_times"], loads.DATE_TIME_ROW_TESTS).distinct()
@@ -141,7 +141,7 @@ def product_weight_classes(raw_products: DataFrame) -> DataFrame:
 
 def customer_order_summary(star) -> DataFrame:
     """One row per buying customer: sales, units, spend, first and last sale, stores."""
-    return (enrich_sales(star).filter(F.col("user_uuid").isNotNull()).groupBy("user_uuid")
+    return (enrich_sales(star, reads=("dim_date_times", "dim_products")).filter(F.col("user_uuid").isNotNull()).groupBy("user_uuid")
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").cast("bigint").alias("units"),
                  F.sum("revenue").cast(MONEY).alias("total_sales"),
                  F.min("datetime").alias("first_sale"), F.max("datetime").alias("last_sale"),
@@ -150,14 +150,16 @@ def customer_order_summary(star) -> DataFrame:
 
 def customer_retention_by_cohort(star) -> DataFrame:
     """Customers of each first-purchase year still buying N years later."""
-    active = (enrich_sales(star).filter(F.col("user_uuid").isNotNull() & F.col("datetime").isNotNull())
-              .select("user_uuid", F.year("datetime").alias("sale_year")).distinct())
-    cohorts = active.groupBy("user_uuid").agg(F.min("sale_year").alias("cohort_year"))
-    sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (active.join(cohorts, "user_uuid")
+    years = (star.orders_table.filter(F.col("user_uuid").isNotNull()).select("user_uuid", "date_uuid")
+             .join(star.dim_date_times.filter(F.col("datetime").isNotNull())
+                   .select("date_uuid", F.year("datetime").alias("sale_year")), "date_uuid")
+             .groupBy("user_uuid").agg(F.collect_set("sale_year").alias("years")))
+    # A customer has one entry per calendar year at most. The first year's entries are the cohort.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_year"))
+    return (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("sale_year"))
             .groupBy("cohort_year", (F.col("sale_year") - F.col("cohort_year")).alias("years_since"))
             .agg(F.count(F.lit(1)).alias("active_customers"))
-            .join(sizes, "cohort_year")
+            .withColumn("cohort_size", cohort_size)
             .select(F.col("cohort_year").cast("int"), F.col("years_since").cast("int"), "active_customers",
                     "cohort_size", (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"))
             .orderBy("cohort_year", "years_since"))
@@ -207,7 +209,7 @@ def resolve_duplicate_customers(star) -> DataFrame:
 
 def approx_distinct_customers_by_month(star, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per year and month (HyperLogLog++)."""
-    wide = enrich_sales(star).filter(F.col("datetime").isNotNull() & F.col("user_uuid").isNotNull())
+    wide = enrich_sales(star, reads=("dim_date_times",)).filter(F.col("datetime").isNotNull() & F.col("user_uuid").isNotNull())
     return (wide.groupBy(F.year("datetime").cast("int").alias("year"), F.month("datetime").cast("int").alias("month"))
             .agg(F.approx_count_distinct("user_uuid", relative_error).cast("double").alias("customers"))
             .orderBy("year", "month"))
@@ -215,7 +217,7 @@ def approx_distinct_customers_by_month(star, relative_error: float = 0.01) -> Da
 
 def approx_sale_value_quantiles(star, accuracy: int = 10000) -> DataFrame:
     """Estimated median, 90th and 99th percentile of revenue per sale, per store type."""
-    wide = enrich_sales(star).filter(F.col("revenue").isNotNull())
+    wide = enrich_sales(star, reads=("dim_store_details", "dim_products")).filter(F.col("revenue").isNotNull())
     q = F.percentile_approx(F.col("revenue").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (wide.groupBy("store_type").agg(F.count(F.lit(1)).alias("sales"), q.alias("_q"))
             .select("store_type", "sales", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
@@ -241,7 +243,7 @@ def card_reissue_history(star) -> DataFrame:
 def store_catchment_overlap(star, radius_km: float = 25.0) -> DataFrame:
     """Pairs of physical stores within ``radius_km`` of each other, for closure planning."""
     from ..operators.spatial import pairs_within
-    stores = star.dim_store_details.filter(F.col("store_type") != loads.WEB_PORTAL)
+    stores = star.dim_store_details.filter(~F.col("store_type").eqNullSafe(loads.WEB_PORTAL))
     pairs = pairs_within(stores, "store_code", "latitude", "longitude", radius_km)
     info = stores.select("store_code", "store_type", "country_code")
     a = info.toDF("store_a", "store_type_a", "country_code_a")

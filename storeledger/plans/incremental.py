@@ -11,8 +11,10 @@ whole. Old batches are never rewritten.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.quality import orphan_keys
 from ..schemas import FOREIGN_KEYS, ORDERS_TABLE
@@ -21,9 +23,13 @@ from . import loads
 
 
 def batch_fingerprint(raw: DataFrame) -> str:
-    """Identifier of a delivery: a hash of its input file names (content-addressed deliveries)."""
-    files = sorted(raw.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    """Identifier of a delivery's content: its row count and sums of row hashes, in any order.
+
+    The same rows under another path are the same delivery; new rows under an old path are not.
+    """
+    columns = sorted(raw.columns)
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return hashlib.sha256(str(tuple(raw.agg(F.count(F.lit(1)), *sums).first())).encode()).hexdigest()[:16]
 
 
 def applied_batches(spark: SparkSession, fact_root: str) -> dict[str, str]:
@@ -52,22 +58,25 @@ def append_batch(raw_orders: DataFrame, fact_root: str, batch_id: str,
     """Clean and append one delivery unless it is already recorded.
 
     Returns the batch's foreign-key orphans against the current dimensions
-    (``key_column``, ``key_value``, ``fact_rows``), or None when the batch was skipped.
+    (``key_column``, ``key_value``, ``fact_rows``), or None without ``dims`` or when there was
+    nothing left to do. The report is written after the batch; one that a stop left out is
+    written by the next run.
     """
     spark = raw_orders.sparkSession
-    if batch_id in applied_batches(spark, fact_root):
-        return None
-    batch = loads.clean_orders(raw_orders)
-    target = f"{fact_root.rstrip('/')}/batch={batch_id}"
-    batch.write.mode("overwrite").parquet(target)
-    if not dims:
+    root = fact_root.rstrip("/")
+    target, report_path = f"{root}/batch={batch_id}", f"{root}/_orphans/batch={batch_id}"
+    if not _is_written(spark, target):
+        loads.clean_orders(raw_orders).write.mode("overwrite").parquet(target)
+    if not dims or _is_written(spark, report_path):
         return None
     written = spark.read.parquet(target)
-    frames = [orphan_keys(written, key, dims[dim]).selectExpr(f"'{key}' AS key_column",
-                                                             "CAST(key_value AS string) AS key_value", "fact_rows")
-              for key, dim in FOREIGN_KEYS.items()]
-    report = frames[0]
-    for f in frames[1:]:
-        report = report.unionByName(f)
-    report.write.mode("overwrite").parquet(f"{fact_root.rstrip('/')}/_orphans/batch={batch_id}")
-    return spark.read.parquet(f"{fact_root.rstrip('/')}/_orphans/batch={batch_id}")
+    frames = [orphan_keys(written, key, dims[dim]).selectExpr(
+        f"'{key}' AS key_column", "CAST(key_value AS string) AS key_value", "fact_rows")
+        for key, dim in FOREIGN_KEYS.items()]
+    reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
+
+
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    fs, marker, _ = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(marker)

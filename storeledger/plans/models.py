@@ -41,7 +41,7 @@ def cluster_store_locations(star, k: int = 8, seed: int = 7) -> DataFrame:
     center_longitude, distance_km (great-circle distance to the centre).
     """
     stores = (star.dim_store_details
-              .filter((F.col("store_type") != WEB_PORTAL) & F.col("latitude").isNotNull()
+              .filter(~F.col("store_type").eqNullSafe(WEB_PORTAL) & F.col("latitude").isNotNull()
                       & F.col("longitude").isNotNull())
               .select("store_code", "country_code", "latitude", "longitude"))
     x, y, z = _unit_sphere("latitude", "longitude")
@@ -69,12 +69,13 @@ def cluster_store_locations(star, k: int = 8, seed: int = 7) -> DataFrame:
 def product_features(star, as_of=None) -> DataFrame:
     """One row per catalogue product: label, numeric features and category.
 
-    ``age_days`` counts from ``date_added`` to ``as_of`` (default: today).
+    ``age_days`` counts from ``date_added`` to ``as_of`` (default: the latest sale).
     """
     sales = (star.orders_table.filter(F.col("product_code").isNotNull()).groupBy("product_code")
              .agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").alias("units")))
-    as_of = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
-    products = star.dim_products.filter(F.col("still_available").isNotNull() & F.col("product_code").isNotNull())
+    as_of = as_of or star.dim_date_times.agg(F.max(F.to_date("datetime"))).first()[0]
+    as_of = F.lit(as_of).cast("date")
+    products = star.dim_products.filter(F.col("product_code").isNotNull())
     return (products.join(sales, "product_code", "left")
             .select("product_code", "still_available",
                     (~F.col("still_available")).cast("double").alias("label"),
@@ -95,7 +96,7 @@ def predict_product_removal(star, test_fraction: float = 0.2) -> DataFrame:
     """Score every product by the estimated probability that it gets withdrawn.
 
     Columns: product_code, still_available, removal_score, split (``train``/``test``).
-    The model is fitted on the training split only.
+    The model is fitted on the products of the training split whose availability is known.
     """
     data = product_features(star).withColumn(
         "split", F.when(held_out("product_code", test_fraction), F.lit("test")).otherwise(F.lit("train")))
@@ -107,8 +108,8 @@ def predict_product_removal(star, test_fraction: float = 0.2) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                            standardization=True),
     ])
-    model = pipeline.fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data)
+    model = pipeline.fit(data.filter((F.col("split") == "train") & F.col("label").isNotNull()))
+    scored = model.transform(data.drop("label"))
     return scored.select("product_code", "still_available",
                          vector_to_array("probability")[1].alias("removal_score"), "split")
 

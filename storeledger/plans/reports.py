@@ -81,12 +81,13 @@ def sales_by_channel(star) -> DataFrame:
 def sales_share_by_store_type(star) -> DataFrame:
     """Rounded revenue per store type and its percentage of all revenue."""
     grouped = (sales_with(star, store_cols=("store_type",)).groupBy("store_type")
-               .agg(F.sum("revenue").cast(MONEY).alias("_total")))
-    # The window runs over one row per store type, not over sales.
-    share = F.col("_total") * 100 / F.sum("_total").over(Window.partitionBy())
+               .agg(F.sum("revenue").cast("decimal(20,2)").alias("_total")))
+    # The window runs over one row per store type, not over sales. At this precision the
+    # quotient keeps 15 places, so rounding it to two is the only rounding.
+    share = F.try_divide(F.col("_total") * 100, F.sum("_total").over(Window.partitionBy()))
     return (grouped.select("store_type", round_money("_total").alias("total_sales"),
-                           round_money(share).alias("percentage_total"), share.alias("_share"))
-            .orderBy(F.desc_nulls_first("_share"), F.asc_nulls_last("store_type")).drop("_share"))
+                           round_money(share).alias("percentage_total"), "_total")
+            .orderBy(F.desc_nulls_first("_total"), F.asc_nulls_last("store_type")).drop("_total"))
 
 
 def sales_by_year_month(star) -> DataFrame:
@@ -158,19 +159,19 @@ def sales_by_time_period(star) -> DataFrame:
 
 def sales_by_weight_class(star) -> DataFrame:
     """Sales, units and revenue per delivery weight class."""
-    return enrich_sales(star).groupBy("weight_class").agg(*_measures()).orderBy(F.desc_nulls_first("total_sales"))
+    return enrich_sales(star, reads=("dim_products",)).groupBy("weight_class").agg(*_measures()).orderBy(F.desc_nulls_first("total_sales"))
 
 
 def sales_by_category(star) -> DataFrame:
     """Sales, units and revenue per product category and store country."""
-    wide = enrich_sales(star, extra={"dim_products": ["category"]})
+    wide = enrich_sales(star, extra={"dim_products": ["category"]}, reads=("dim_store_details", "dim_products"))
     return (wide.groupBy("category", "store_country_code").agg(*_measures())
             .orderBy(F.desc_nulls_first("total_sales")))
 
 
 def sales_by_card_provider(star) -> DataFrame:
     """Sales, distinct cards and revenue per card provider."""
-    return (enrich_sales(star).groupBy("card_provider")
+    return (enrich_sales(star, reads=("dim_card_details", "dim_products")).groupBy("card_provider")
             .agg(F.count(F.lit(1)).alias("sales"), F.count_distinct("card_number").alias("cards"),
                  _sum_money().alias("total_sales"))
             .orderBy(F.desc_nulls_first("total_sales")))
@@ -178,14 +179,14 @@ def sales_by_card_provider(star) -> DataFrame:
 
 def sales_by_country_year_month(star) -> DataFrame:
     """Sales, units and revenue per store country, year and month."""
-    wide = enrich_sales(star, extra={"dim_date_times": ["year", "month"]})
+    wide = enrich_sales(star, extra={"dim_date_times": ["year", "month"]}, reads=("dim_date_times", "dim_store_details", "dim_products"))
     return (wide.groupBy("store_country_code", "year", "month").agg(*_measures())
             .orderBy("store_country_code", "year", "month"))
 
 
 def sales_by_weekday_hour(star) -> DataFrame:
     """Sales and revenue per ISO weekday (1 = Monday) and hour of day."""
-    wide = enrich_sales(star).filter(F.col("datetime").isNotNull())
+    wide = enrich_sales(star, reads=("dim_date_times", "dim_products")).filter(F.col("datetime").isNotNull())
     weekday = ((F.dayofweek("datetime") + 5) % 7 + 1).cast("int")
     return (wide.groupBy(weekday.alias("weekday"), F.hour("datetime").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sales"), _sum_money().alias("total_sales"))
@@ -197,7 +198,7 @@ AGE_BANDS = ((25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65,
 
 def sales_by_customer_age_band(star) -> DataFrame:
     """Sales, units and revenue by the customer's age at the time of sale."""
-    wide = enrich_sales(star, extra={"dim_users": ["date_of_birth"]})
+    wide = enrich_sales(star, extra={"dim_users": ["date_of_birth"]}, reads=("dim_date_times", "dim_users", "dim_products"))
     age = whole_years_between("date_of_birth", F.to_date("datetime"))
     band = F.when(F.col("date_of_birth").isNull() | F.col("datetime").isNull(), F.lit("unknown"))
     for upper, label in AGE_BANDS:
@@ -219,7 +220,7 @@ def basket_size_by_channel(star) -> DataFrame:
 
 def sales_of_removed_products(star) -> DataFrame:
     """Sales of products flagged as no longer available."""
-    wide = enrich_sales(star)
+    wide = enrich_sales(star, reads=("dim_date_times", "dim_products"))
     removed = star.dim_products.filter(F.col("still_available") == F.lit(False)).select("product_code").distinct()
     return (wide.join(removed, "product_code", "left_semi").groupBy("product_code")
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("product_quantity").cast("bigint").alias("units"),
@@ -233,7 +234,7 @@ def cards_expired_before_sale(star) -> DataFrame:
     Each wide-table row carries the expiry of the card row it matched, so a card
     listed twice (reissued) is judged by each of its rows once.
     """
-    wide = enrich_sales(star, extra={"dim_card_details": ["expiry_date"]})
+    wide = enrich_sales(star, extra={"dim_card_details": ["expiry_date"]}, reads=("dim_date_times", "dim_card_details"))
     valid_through = expiry_end("expiry_date")
     return (wide.filter(F.col("datetime").isNotNull() & valid_through.isNotNull()
                         & (F.to_date("datetime") > valid_through))
@@ -242,7 +243,7 @@ def cards_expired_before_sale(star) -> DataFrame:
 
 def store_revenue_per_staff(star) -> DataFrame:
     """Revenue per store and per member of staff, stores without sales included."""
-    per_store = (enrich_sales(star).filter(F.col("store_code").isNotNull()).groupBy("store_code")
+    per_store = (enrich_sales(star, reads=("dim_products",)).filter(F.col("store_code").isNotNull()).groupBy("store_code")
                  .agg(_sum_money().alias("_total")))
     stores = star.dim_store_details.select("store_code", "store_type", "country_code", "staff_numbers")
     total = F.coalesce(F.col("_total"), F.lit(0).cast(MONEY))
@@ -278,7 +279,7 @@ def stores_opened_by_year(star) -> DataFrame:
 
 def sale_interval_by_store(star) -> DataFrame:
     """Mean time between consecutive sales at each store, with first and last sale."""
-    wide = enrich_sales(star).filter(F.col("datetime").isNotNull() & F.col("store_code").isNotNull())
+    wide = enrich_sales(star, reads=("dim_date_times",)).filter(F.col("datetime").isNotNull() & F.col("store_code").isNotNull())
     return (wide.groupBy("store_code")
             .agg(F.count(F.lit(1)).alias("sales"), mean_gap("datetime").alias("mean_gap"),
                  F.min("datetime").alias("first_sale"), F.max("datetime").alias("last_sale"))
@@ -314,7 +315,7 @@ def revenue_year_over_year(star) -> DataFrame:
 
 def top_products_by_revenue(star, k: int = 10) -> DataFrame:
     """The ``k`` products with the most revenue (ties by product code)."""
-    per_product = (enrich_sales(star).filter(F.col("product_price").isNotNull()).groupBy("product_code")
+    per_product = (enrich_sales(star, reads=("dim_products",)).filter(F.col("product_price").isNotNull()).groupBy("product_code")
                    .agg(_sum_money().alias("total_sales"), F.sum("product_quantity").cast("bigint").alias("units")))
     top = per_product.orderBy(F.desc("total_sales"), F.asc("product_code")).limit(k)
     # Numbering runs over the k rows kept by the top-k step, in one small partition.
@@ -324,7 +325,7 @@ def top_products_by_revenue(star, k: int = 10) -> DataFrame:
 
 def top_customers_by_revenue(star, k: int = 100) -> DataFrame:
     """The ``k`` customers who spend the most (ties by user id)."""
-    per_user = (enrich_sales(star).filter(F.col("user_uuid").isNotNull()).groupBy("user_uuid")
+    per_user = (enrich_sales(star, reads=("dim_products",)).filter(F.col("user_uuid").isNotNull()).groupBy("user_uuid")
                 .agg(F.coalesce(_sum_money(), F.lit(0).cast(MONEY)).alias("total_sales"),
                      F.count(F.lit(1)).alias("sales")))
     top = per_user.orderBy(F.desc("total_sales"), F.asc("user_uuid")).limit(k)

@@ -94,12 +94,37 @@ ENRICHED_COLUMNS = ["date_uuid", "datetime", "user_uuid", "user_country_code", "
                     "product_price", "weight_class", "product_quantity", "revenue"]
 
 
-def enrich_sales(star, extra: dict[str, list[str]] | None = None) -> DataFrame:
+DIMENSION_KEYS = {"dim_date_times": "date_uuid", "dim_users": "user_uuid", "dim_card_details": "card_number",
+                  "dim_store_details": "store_code", "dim_products": "product_code"}
+GATHERED_REPEATS = 100_000
+
+
+def repeat_for_matches(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Repeat each sale as often as a left join with ``dimension`` would, without that join.
+
+    Only keys listed more than once matter. They are few as a rule; up to ``GATHERED_REPEATS``
+    of them become a table of known size, which the planner sends to the sales if it is under
+    the session's broadcast threshold, so that these do not move.
+    """
+    repeats = (dimension.filter(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).cast("int").alias("__matches")).filter("__matches > 1"))
+    found = repeats.limit(GATHERED_REPEATS + 1).toArrow()
+    if not found.num_rows:
+        return sales
+    if found.num_rows <= GATHERED_REPEATS:
+        repeats = sales.sparkSession.createDataFrame(found)
+    times = F.array_repeat(F.lit(True), F.coalesce("__matches", F.lit(1)))
+    return sales.join(repeats, key, "left").withColumn("__match", F.explode(times)).drop("__matches", "__match")
+
+
+def enrich_sales(star, extra: dict[str, list[str]] | None = None, reads: tuple[str, ...] | None = None) -> DataFrame:
     """Every sale joined to its time, customer, card, store and product.
 
     Left joins on each key by exact text: a sale with no match keeps NULLs and is
     never dropped; a key matching several dimension rows gives one row per match.
     ``extra`` adds more dimension columns, e.g. ``{"dim_products": ["category"]}``.
+    ``reads`` names the dimensions whose columns are needed (default: all); the others are not
+    joined, and their columns are left out, but the rows stay the same.
 
     Join strategy is left to the planner with adaptive execution: dimensions whose
     measured size is under the broadcast threshold are broadcast, the others
@@ -112,18 +137,24 @@ def enrich_sales(star, extra: dict[str, list[str]] | None = None) -> DataFrame:
         cols = [c for c in cols + extra.get(table, []) if c != key]
         return getattr(star, table).select(key, *cols)
 
-    fact = star.orders_table
-    wide = (fact
-            .join(dim("dim_date_times", "date_uuid", ["datetime"]), "date_uuid", "left")
-            .join(dim("dim_users", "user_uuid", ["country_code"]).withColumnRenamed("country_code", "user_country_code"),
-                  "user_uuid", "left")
-            .join(dim("dim_card_details", "card_number", ["card_provider"]), "card_number", "left")
-            .join(dim("dim_store_details", "store_code", ["store_type", "country_code"])
-                  .withColumnRenamed("country_code", "store_country_code"), "store_code", "left")
-            .join(dim("dim_products", "product_code", ["product_price", "weight_class"]), "product_code", "left")
-            .withColumn("revenue", revenue()))
+    columns = {
+        "dim_date_times": (["datetime"], {}),
+        "dim_users": (["country_code"], {"country_code": "user_country_code"}),
+        "dim_card_details": (["card_provider"], {}),
+        "dim_store_details": (["store_type", "country_code"], {"country_code": "store_country_code"}),
+        "dim_products": (["product_price", "weight_class"], {}),
+    }
+    wide = star.orders_table
+    for table, (cols, names) in columns.items():
+        key = DIMENSION_KEYS[table]
+        if reads is None or table in reads:
+            wide = wide.join(dim(table, key, cols).withColumnsRenamed(names), key, "left")
+        else:
+            wide = repeat_for_matches(wide, getattr(star, table).select(key), key)
+    if "product_price" in wide.columns:
+        wide = wide.withColumn("revenue", revenue())
     extras = [c for cols in extra.values() for c in cols if c not in ENRICHED_COLUMNS]
-    return wide.select(*ENRICHED_COLUMNS, *extras)
+    return wide.select(*[c for c in ENRICHED_COLUMNS if c in wide.columns], *extras)
 
 
 def write_enriched_sales(wide: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -155,7 +186,8 @@ def write_star(star, out_root: str, build_id: str, checks=None, validate: bool =
     writes. The declared text lengths are then checked on the written tables (a
     cheap columnar pass) and only a valid build gets its ``_BUILD_OK`` marker,
     written last: readers use only marked builds, so a stopped or invalid build is
-    never seen, and a rerun of the same build id rewrites the same tables.
+    never seen, and a rerun of a build that was not published rewrites its tables.
+    A published build is never written again: its id is refused.
     ``checks`` - a DataFrame, or a function of the written tables returning one -
     is written with the build before it is published (e.g. key-violation counts).
     """
@@ -164,6 +196,8 @@ def write_star(star, out_root: str, build_id: str, checks=None, validate: bool =
     target = f"{out_root.rstrip('/')}/build={build_id}"
     tables = star.tables()
     spark = next(iter(tables.values())).sparkSession
+    if is_complete_build(spark, target):
+        raise FileExistsError(f"build {build_id} is already published; choose a new build id")
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{target}/{name}")
     written = {name: spark.read.parquet(f"{target}/{name}") for name in tables}

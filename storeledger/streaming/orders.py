@@ -19,6 +19,7 @@ from ..plans import loads
 from ..plans.reports import channel_of
 from ..plans.star import revenue
 from ..schemas import ORDERS_TABLE, RAW_ORDERS, STORE_RESPONSES
+from ..session import table_path
 from ..sources.store_api import OK
 from . import tables
 
@@ -34,6 +35,15 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """The table ``<base_dir>/<name>.parquet`` as a stream, be it one file or a folder of part files."""
+    path = table_path(base_dir, name)
+    fs, place, _ = tables._fs(spark, path)
+    if fs.getFileStatus(place).isDirectory():
+        return read_stream(spark, path, schema)
+    return read_stream(spark, base_dir, schema, file_glob=f"{name}.parquet")
+
+
 def _run(writer, once: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
@@ -117,5 +127,5 @@ def read_result(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return tables.read_keyed_table(spark, root, schema)
 
 
-__all__ = ["read_stream", "orders_to_fact", "read_fact", "sales_by_month", "daily_revenue",
+__all__ = ["read_stream", "read_table_stream", "orders_to_fact", "read_fact", "sales_by_month", "daily_revenue",
            "sales_by_channel", "latest_store_records", "read_result", "RAW_ORDERS", "STORE_RESPONSES"]

@@ -13,7 +13,11 @@ same folder with the same rows, so nothing is lost or counted twice):
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,7 +68,9 @@ def upsert_keyed_batch(batch: DataFrame, root: str, batch_id: int, keys: list[st
     earlier = [v for v in complete_subfolders(spark, root, "version") if v[0] < batch_id]
     if earlier:
         previous = spark.read.schema(batch.schema).parquet(earlier[-1][1])
-        merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        new = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        same = reduce(and_, [previous[k].eqNullSafe(new[f"__{k}"]) for k in keys])  # NULL is a key too
+        merged = previous.join(new, same, "left_anti").unionByName(batch)
     else:
         merged = batch
     merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")

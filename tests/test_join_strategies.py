@@ -70,13 +70,14 @@ def test_results_do_not_depend_on_input_partitioning(spark):
     assert rows(reports.sale_interval_by_year(spread)) == rows(reports.sale_interval_by_year(star))
 
 
-def test_invalid_build_is_not_published_and_reruns_are_stable(spark, tmp_path):
+def test_invalid_build_is_not_published_and_published_ones_are_kept(spark, tmp_path):
     star = build_star(spark, data_dir("sf0.001"))
     root = str(tmp_path)
     target = write_star(star, root, "b1")
     assert is_complete_build(spark, target)
     first = {k: rows(v) for k, v in read_star(spark, target).tables().items()}
-    write_star(star, root, "b1")
+    with pytest.raises(FileExistsError):
+        write_star(star, root, "b1")
     assert {k: rows(v) for k, v in read_star(spark, target).tables().items()} == first
     tables = star.tables()
     tables["dim_users"] = tables["dim_users"].withColumn("country_code", F.lit("GBR"))
