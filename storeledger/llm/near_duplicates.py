@@ -30,6 +30,7 @@ NGRAM_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 BLOCK_NGRAMS = 400_000
+BLOCK_TEXTS = 2_000  # a pair of blocks is compared in a matrix of texts by texts
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
@@ -192,9 +193,11 @@ def _linked_nodes(texts: DataFrame, threshold: float, ngram_words: int, recall:
     clusters = smallest_in_component(
         buckets.join(least, ["band", "hash"]).select("node", "least"), "node", "least").checkpoint()
 
-    # A cluster's nodes are dealt to its blocks by hash, so that each holds near block_ngrams.
+    # A cluster's nodes are dealt to its blocks by hash, so that each holds at most near
+    # block_ngrams n-grams and BLOCK_TEXTS texts.
     clusters = clusters.join(members.select("node", "doc_id", "n_grams", "copies"), "node")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_grams") / block_ngrams).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n_grams") / block_ngrams, F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int").alias("blocks"))
     placed = (clusters.join(sizes, "component")
               .select(F.col("component").alias("cluster"), "node", F.xxhash64("doc_id").alias("pick"), "copies", "blocks",
                       F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
