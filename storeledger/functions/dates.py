@@ -17,6 +17,16 @@ DATE_LAYOUTS = (
     ("MMMM yyyy d", r"^[A-Za-z]+ [0-9]{4} [0-9]{1,2}\z"),
 )
 DATE_FORMATS = tuple(fmt for fmt, _ in DATE_LAYOUTS)
+# Further layouts that a load can be told to accept. Of two numbers before a year, the first
+# is the month; only where that is no real date, it is the day.
+OTHER_DATE_LAYOUTS = (
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+    ("dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+    ("dd MMM yyyy", r"^[0-9]{2} [A-Za-z]{3} [0-9]{4}\z"),
+    ("MMMM dd, yyyy", r"^[A-Za-z]+ [0-9]{2}, [0-9]{4}\z"),
+    ("yyyyMMdd", r"^[0-9]{8}\z"),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+)
 
 _TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
@@ -24,24 +34,19 @@ _TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 def parse_mixed_dates(c, layouts=DATE_LAYOUTS) -> Column:
     """Parse text written in any of the layouts; other text or an impossible date gives NULL.
 
-    Each value is parsed with the one layout whose shape it has (a cheap pattern
-    test), so no value pays for failed parse attempts. ``layouts`` holds
-    ``(format, shape)`` pairs; a bare format (shape ``None``) is tried on every value.
+    Each value is parsed with the layout whose shape it has (a cheap pattern test), so no
+    value pays for failed parse attempts. ``layouts`` holds ``(format, shape)`` pairs; layouts
+    of one shape are tried in turn, and a bare format is tried on every value left.
     """
     text = col_of(c).cast("string")
-    out = None
-    tried = []
+    by_shape, bare = {}, []
     for layout in layouts:
-        fmt, shape = layout if isinstance(layout, tuple) else (layout, None)
-        if shape is None:
-            tried.append(F.try_to_date(text, fmt))
-            continue
-        parsed = F.try_to_date(text, fmt)
-        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
-    if tried:
-        fallback = F.coalesce(*tried)
-        return fallback if out is None else F.coalesce(out, fallback)
-    return out
+        fmt, shape = (layout, None) if isinstance(layout, str) else layout
+        (bare if shape is None else by_shape.setdefault(shape, [])).append(F.try_to_date(text, fmt))
+    out = F
+    for shape, parsed in by_shape.items():
+        out = out.when(text.rlike(shape), parsed[0] if len(parsed) == 1 else F.coalesce(*parsed))
+    return F.coalesce(*([out] if by_shape else []), *bare) if bare else out
 
 
 def parse_time_of_day(c) -> tuple[Column, Column, Column]:

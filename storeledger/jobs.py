@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import phones
+from .functions.dates import DATE_LAYOUTS
 from .functions.text import fix_country_code
 from .operators import quality
 from .operators.sequence import gaps_to_next
 from .plans import analytics, loads, reports
 from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
-from .schemas import RAW_SOURCES, STORE_RECORD_FIELDS
-from .session import checkpoint_root, scratch_path
+from .schemas import MAX_LENGTHS, RAW_SOURCES, STORE_RECORD_FIELDS
+from .session import scratch_path, table_path
+from .sources.named_tables import save_table
 from .sources.raw import conform_raw, read_raw, read_snapshot
 from .sources.store_api import latest_successful, parse_store_records
 
@@ -28,37 +30,33 @@ from .sources.store_api import latest_successful, parse_store_records
 # --- loads -------------------------------------------------------------------------
 
 def _load(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Clean once, check what was written, and only then replace table ``name``.
+    """Clean once, check what was written, and only then replace the table called ``name``.
 
-    Tables live in ``out_dir``, by default ``storeledger/tables`` under the checkpoint folder.
-    A load that fails its check leaves the previous table in place.
+    Tables live in ``out_dir``, see ``sources.named_tables``. A load that fails its check leaves
+    the previous table in place.
     """
-    from .schemas import MAX_LENGTHS
-    spark = df.sparkSession
-    staged = scratch_path(spark, name)
-    df.write.parquet(staged)
-    checked = spark.read.parquet(staged)
     bounds = [b for b in MAX_LENGTHS if b[0] == name]
-    if bounds:
-        bad = [r for r in quality.check_max_length_counts({name: checked}, bounds).collect() if r["too_long"] > 0]
+
+    def check(written: DataFrame) -> None:
+        bad = [r for r in quality.check_max_length_counts({name: written}, bounds).collect() if r["too_long"] > 0]
         if bad:
             raise ValueError(f"{name}: declared lengths exceeded in " + ", ".join(r["column_name"] for r in bad))
-    path = f"{out_dir or checkpoint_root(spark) + '/storeledger/tables'}/{name}"
-    checked.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+    return save_table(df, name, root=out_dir, check=check if bounds else None)
 
 
 def load_dim_users(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                   snapshot_path: str | None = None) -> DataFrame:
+                   snapshot_path: str | None = None, date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Clean the customer snapshot (``snapshot_path``, else ``base_dir``), check lengths,
     and write ``dim_users``."""
     raw = (read_snapshot(spark, snapshot_path, "raw_users") if snapshot_path
            else read_raw(spark, base_dir, "raw_users"))
-    return _load(loads.clean_users(raw), out_dir, "dim_users")
+    return _load(loads.clean_users(raw, date_layouts=date_layouts), out_dir, "dim_users")
 
 
 def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          documents_path: str | None = None, extractor=None) -> DataFrame:
+                          documents_path: str | None = None, extractor=None,
+                          date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Stack the card tables read off document pages (``documents_path``, with an optional
     page extractor; else the stacked table in ``base_dir``), repair and clean them, and
     write ``dim_card_details``."""
@@ -67,13 +65,13 @@ def load_dim_card_details(spark: SparkSession, base_dir: str, out_dir: str | Non
         raw = conform_raw(read_document_tables(spark, documents_path, extractor or text_page_tables), "raw_cards")
     else:
         raw = read_raw(spark, base_dir, "raw_cards")
-    df = loads.clean_cards(raw)
+    df = loads.clean_cards(raw, date_layouts=date_layouts)
     return _load(df, out_dir, "dim_card_details")
 
 
 def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            endpoint: str | None = None, count_endpoint: str | None = None,
-                           headers: dict | None = None) -> DataFrame:
+                           headers: dict | None = None, date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Fetch the store records from the API (``endpoint``), or take the response log in
     ``base_dir``; clean them and write ``dim_store_details``."""
     if endpoint:
@@ -81,12 +79,12 @@ def load_dim_store_details(spark: SparkSession, base_dir: str, out_dir: str | No
         log = fetch_store_log(spark, endpoint, count_endpoint=count_endpoint, headers=headers)
     else:
         log = read_raw(spark, base_dir, "store_responses")
-    df = loads.clean_stores(log)
+    df = loads.clean_stores(log, date_layouts=date_layouts)
     return _load(df, out_dir, "dim_store_details")
 
 
 def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      csv_path: str | None = None) -> DataFrame:
+                      csv_path: str | None = None, date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Clean the product extract (CSV at ``csv_path``, else ``base_dir``), convert prices and
     weights, and write ``dim_products``."""
     if csv_path:
@@ -94,7 +92,7 @@ def load_dim_products(spark: SparkSession, base_dir: str, out_dir: str | None =
         raw = conform_raw(read_csv_text(spark, csv_path, integer_columns=("unnamed_0",)), "raw_products")
     else:
         raw = read_raw(spark, base_dir, "raw_products")
-    return _load(loads.clean_products(raw), out_dir, "dim_products")
+    return _load(loads.clean_products(raw, date_layouts=date_layouts), out_dir, "dim_products")
 
 
 def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None = None,

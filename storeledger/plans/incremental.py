@@ -1,11 +1,9 @@
 """Appending deliveries of raw orders to an existing fact, exactly once.
 
-The fact is a folder of batch folders, ``<fact>/batch=<id>``. A batch counts as
-applied when its folder carries the ``_SUCCESS`` marker that Spark's output
-committer writes after every task has committed, so the rows and the record of the
-batch become visible in the same commit. Applying a batch that is already recorded
-does nothing; a batch interrupted part-way (folder without marker) is rewritten
-whole. Old batches are never rewritten.
+The fact is a folder of batch folders, ``<fact>/batch=<id>``. Readers see a batch once it is
+recorded as complete, so its rows and its record become visible in the same commit. Applying
+a batch that is already recorded does nothing; a batch interrupted part-way (folder without
+record) is rewritten whole. Old batches are never rewritten.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import orphan_keys
 from ..schemas import FOREIGN_KEYS, ORDERS_TABLE
-from ..streaming.tables import _fs
+from ..sources.commits import commit, committed, is_committed
 from . import loads
 
 
@@ -32,22 +30,10 @@ def batch_fingerprint(raw: DataFrame) -> str:
     return hashlib.sha256(str(tuple(raw.agg(F.count(F.lit(1)), *sums).first())).encode()).hexdigest()[:16]
 
 
-def applied_batches(spark: SparkSession, fact_root: str) -> dict[str, str]:
-    fs, root, jvm = _fs(spark, fact_root)
-    if not fs.exists(root):
-        return {}
-    out = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out[name.split("=", 1)[1]] = status.getPath().toString()
-    return out
-
-
 def read_fact_batches(spark: SparkSession, fact_root: str) -> DataFrame:
     """The fact: every applied batch, nothing from interrupted ones."""
-    paths = sorted(applied_batches(spark, fact_root).values())
+    root = fact_root.rstrip("/")
+    paths = [f"{root}/{name}" for name in committed(spark, root)]
     if not paths:
         return spark.createDataFrame([], ORDERS_TABLE)
     return spark.read.schema(ORDERS_TABLE).parquet(*paths)
@@ -64,19 +50,16 @@ def append_batch(raw_orders: DataFrame, fact_root: str, batch_id: str,
     """
     spark = raw_orders.sparkSession
     root = fact_root.rstrip("/")
-    target, report_path = f"{root}/batch={batch_id}", f"{root}/_orphans/batch={batch_id}"
-    if not _is_written(spark, target):
-        loads.clean_orders(raw_orders).write.mode("overwrite").parquet(target)
-    if not dims or _is_written(spark, report_path):
+    name, reports = f"batch={batch_id}", f"{root}/_orphans"
+    if not is_committed(spark, root, name):
+        loads.clean_orders(raw_orders).write.mode("overwrite").parquet(f"{root}/{name}")
+        commit(spark, root, name)
+    if not dims or is_committed(spark, reports, name):
         return None
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(f"{root}/{name}")
     frames = [orphan_keys(written, key, dims[dim]).selectExpr(
         f"'{key}' AS key_column", "CAST(key_value AS string) AS key_value", "fact_rows")
         for key, dim in FOREIGN_KEYS.items()]
-    reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
-
-
-def _is_written(spark: SparkSession, folder: str) -> bool:
-    fs, marker, _ = _fs(spark, f"{folder}/_SUCCESS")
-    return fs.exists(marker)
+    reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(f"{reports}/{name}")
+    commit(spark, reports, name)
+    return spark.read.parquet(f"{reports}/{name}")

@@ -3,7 +3,8 @@
 Each loader is a lazy plan of narrow steps (filters and projections), plus a
 ``distinct`` where identical rows must be kept once. ``on_error`` decides what an
 unconvertible value does: ``"fail"`` stops the job (naming the column, never the
-value) and ``"null"`` leaves NULL for ``quality.conform_failures`` to count.
+value) and ``"null"`` leaves NULL for ``quality.conform_failures`` to count. ``date_layouts``
+names the accepted forms of dates, see ``functions.dates``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cards import clean_card_number
-from ..functions.dates import assemble_timestamp, parse_mixed_dates
+from ..functions.dates import DATE_LAYOUTS, assemble_timestamp, parse_mixed_dates
 from ..functions.errors import with_checked
 from ..functions.measures import availability, classify_weight, parse_price, weight_to_kg
 from ..functions.phones import normalize_phone
@@ -42,23 +43,30 @@ def keep_good_rows(df: DataFrame, tests) -> DataFrame:
     return filter_null_text_rows(filter_scrambled_rows(df, scrambled), null_text)
 
 
-def clean_users(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+def clean_users(raw: DataFrame, on_error: str = "fail", date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Customer dimension: drop junk rows, parse dates, fix codes and phones, canonical ids."""
     require_columns(raw, REQUIRED_COLUMNS["raw_users"], "raw_users")
     df = keep_good_rows(raw, USER_ROW_TESTS)
     code = fix_country_code("country", "country_code")
     return df.select(
         "first_name", "last_name",
-        parse_mixed_dates("date_of_birth").alias("date_of_birth"),
+        parse_mixed_dates("date_of_birth", date_layouts).alias("date_of_birth"),
         "company", "email_address", "address", "country",
         code.alias("country_code"),
         normalize_phone("phone_number", code).alias("phone_number"),
-        parse_mixed_dates("join_date").alias("join_date"),
+        parse_mixed_dates("join_date", date_layouts).alias("join_date"),
         canonical_uuid("user_uuid").alias("user_uuid"),
     ).distinct()
 
 
-def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns: bool = False) -> DataFrame:
+def customer_dates(raw: DataFrame, date_layouts=DATE_LAYOUTS) -> DataFrame:
+    """Dates of birth and of joining per customer row label (``index``), in the accepted forms."""
+    return raw.dropDuplicates(["index"]).select(
+        "index", *[parse_mixed_dates(c, date_layouts).alias(c) for c in ("date_of_birth", "join_date")])
+
+
+def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns: bool = False,
+                date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Card dimension: repair merged number/expiry cells and marked numbers, drop junk rows.
 
     The output holds the four declared card columns only, so page columns that the
@@ -79,11 +87,11 @@ def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns:
         "dim_card_details.card_number: a card number has characters other than digits")}, on_error)
     return df.select(
         "card_number", "expiry_date", "card_provider",
-        parse_mixed_dates("date_payment_confirmed").alias("date_payment_confirmed"),
+        parse_mixed_dates("date_payment_confirmed", date_layouts).alias("date_payment_confirmed"),
     ).distinct()
 
 
-def clean_store_records(records: DataFrame, on_error: str = "fail") -> DataFrame:
+def clean_store_records(records: DataFrame, on_error: str = "fail", date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Store dimension from decoded store records (one row per store number)."""
     df = keep_good_rows(records, STORE_ROW_TESTS)
     web = F.col("store_type") == WEB_PORTAL
@@ -103,19 +111,19 @@ def clean_store_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     return df.select(
         nullify(flatten_lines("address")).alias("address"),
         "longitude", "locality", "store_code", "staff_numbers",
-        parse_mixed_dates("opening_date").alias("opening_date"),
+        parse_mixed_dates("opening_date", date_layouts).alias("opening_date"),
         "store_type", "latitude", "country_code",
         strip_prefix("continent").alias("continent"),
     )
 
 
-def clean_stores(responses: DataFrame, on_error: str = "fail") -> DataFrame:
+def clean_stores(responses: DataFrame, on_error: str = "fail", date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Store dimension from the store API response log."""
     require_columns(responses, REQUIRED_COLUMNS["store_responses"], "store_responses")
-    return clean_store_records(parse_store_records(latest_successful(responses)), on_error)
+    return clean_store_records(parse_store_records(latest_successful(responses)), on_error, date_layouts)
 
 
-def clean_products(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+def clean_products(raw: DataFrame, on_error: str = "fail", date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Product dimension: drop the leaked row label and junk rows, convert price and weight."""
     require_columns(raw, REQUIRED_COLUMNS["raw_products"], "raw_products")
     df = raw.drop(PRODUCT_LABEL_COLUMN, "_c0", "Unnamed: 0")
@@ -127,7 +135,7 @@ def clean_products(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     return (df.select(
         "product_name", "product_price", "weight", "category",
         F.col("ean").alias("EAN"),
-        parse_mixed_dates("date_added").alias("date_added"),
+        parse_mixed_dates("date_added", date_layouts).alias("date_added"),
         canonical_uuid("uuid").alias("uuid"),
         availability("removed").alias("still_available"),
         "product_code",

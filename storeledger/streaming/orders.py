@@ -20,6 +20,7 @@ from ..plans.reports import channel_of
 from ..plans.star import revenue
 from ..schemas import ORDERS_TABLE, RAW_ORDERS, STORE_RESPONSES
 from ..session import table_path
+from ..sources.commits import file_system
 from ..sources.store_api import OK
 from . import tables
 
@@ -38,7 +39,7 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
     """The table ``<base_dir>/<name>.parquet`` as a stream, be it one file or a folder of part files."""
     path = table_path(base_dir, name)
-    fs, place, _ = tables._fs(spark, path)
+    fs, place = file_system(spark, path)
     if fs.getFileStatus(place).isDirectory():
         return read_stream(spark, path, schema)
     return read_stream(spark, base_dir, schema, file_glob=f"{name}.parquet")
@@ -64,8 +65,9 @@ def read_fact(spark: SparkSession, fact_root: str) -> DataFrame:
 
 
 def _keyed_sink(aggregated: DataFrame, root: str, keys: list[str], checkpoint: str, once: bool):
+    written = []
     writer = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: tables.upsert_keyed_batch(df, root, batch_id, keys)))
+              .foreachBatch(lambda df, batch_id: tables.upsert_keyed_batch(df, root, batch_id, keys, written)))
     return _run(writer, once)
 
 

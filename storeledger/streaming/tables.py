@@ -1,14 +1,15 @@
 """Idempotent table writes for micro-batches, on plain Parquet folders.
 
-Two layouts, both safe to replay after a restart (a replayed batch id rewrites the
-same folder with the same rows, so nothing is lost or counted twice):
+Two layouts, both safe to replay after a restart (a batch that is recorded as complete is
+not written again, and one that was stopped part-way is written anew):
 
 * **append tables** - every batch writes ``<table>/batch_id=<n>``; the table is the
-  union of the batch folders whose commit marker (``_SUCCESS``) exists.
+  union of the recorded batches.
 * **keyed tables** - every batch writes a full snapshot ``<table>/version=<n>``:
-  the previous complete snapshot without the batch's keys, plus the batch's rows.
-  Readers take the newest complete snapshot. Keyed tables hold aggregates (one row
-  per month, day, channel or store), so a snapshot is small.
+  the previous snapshot without the batch's keys, plus the batch's rows. Readers take the
+  newest recorded snapshot. Keyed tables hold aggregates (one row per month, day,
+  channel or store), so a snapshot is small, and a running stream removes the snapshots
+  that it has replaced itself.
 """
 
 from __future__ import annotations
@@ -19,53 +20,46 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.commits import commit, committed, file_system, is_committed
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def _numbered(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of the recorded ``<root>/<prefix>=<number>`` folders."""
+    names = [n for n in committed(spark, root) if n.startswith(prefix + "=")]
+    return sorted((int(n.split("=", 1)[1]), f"{root}/{n}") for n in names)
 
-def complete_subfolders(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
-    """``(number, path)`` of ``<root>/<prefix>=<number>`` folders holding a ``_SUCCESS`` marker."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            try:
-                number = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((number, status.getPath().toString()))
-    return sorted(found)
 
-
-def write_append_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def write_append_batch(batch: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    spark, name = batch.sparkSession, f"batch_id={batch_id}"
+    if not is_committed(spark, root, name):
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/{name}")
+        commit(spark, root, name)
 
 
 def read_append_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    paths = [p for _, p in complete_subfolders(spark, root, "batch_id")]
+    paths = [p for _, p in _numbered(spark, root, "batch_id")]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def read_keyed_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    versions = complete_subfolders(spark, root, "version")
+    versions = _numbered(spark, root, "version")
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(versions[-1][1])
 
 
-def upsert_keyed_batch(batch: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
-    """Write snapshot ``batch_id``: the latest earlier snapshot with the batch's keys replaced."""
-    spark = batch.sparkSession
-    earlier = [v for v in complete_subfolders(spark, root, "version") if v[0] < batch_id]
+def upsert_keyed_batch(batch: DataFrame, root: str, batch_id: int, keys: list[str],
+                       written: list[str] | None = None) -> None:
+    """Write snapshot ``batch_id``: the latest earlier snapshot with the batch's keys replaced.
+
+    ``written`` lists the snapshots that this run has written; all but its last two are removed.
+    """
+    spark, name = batch.sparkSession, f"version={batch_id}"
+    if is_committed(spark, root, name):
+        return
+    earlier = [v for v in _numbered(spark, root, "version") if v[0] < batch_id]
     if earlier:
         previous = spark.read.schema(batch.schema).parquet(earlier[-1][1])
         new = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
@@ -73,4 +67,12 @@ def upsert_keyed_batch(batch: DataFrame, root: str, batch_id: int, keys: list[st
         merged = previous.join(new, same, "left_anti").unionByName(batch)
     else:
         merged = batch
-    merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+    merged.write.mode("overwrite").parquet(f"{root}/{name}")
+    commit(spark, root, name)
+    if written is not None:
+        written.append(name)
+        while len(written) > 2:
+            old = written.pop(0)
+            for path in (f"{root}/_committed/{old}", f"{root}/{old}"):
+                fs, place = file_system(spark, path)
+                fs.delete(place, True)
