@@ -17,7 +17,7 @@ from .functions.dates import DATE_LAYOUTS
 from .functions.text import fix_country_code
 from .operators import quality
 from .operators.sequence import gaps_to_next
-from .plans import analytics, loads, reports
+from .plans import analytics, loads, payments, reports
 from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
 from .schemas import MAX_LENGTHS, RAW_SOURCES, STORE_RECORD_FIELDS
@@ -287,6 +287,38 @@ approx_top_products = _over_star(analytics.approx_top_products)
 resolve_duplicate_customers = _over_star(analytics.resolve_duplicate_customers)
 card_reissue_history = _over_star(analytics.card_reissue_history)
 store_catchment_overlap = _over_star(analytics.store_catchment_overlap)
+store_catchment_overlap_by_country = _over_star(analytics.store_catchment_overlap_by_country)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For each product the products that most of its customers also bought."""
+    return analytics.products_bought_together(read_raw(spark, base_dir, "raw_orders"), k)
+
+
+# --- card payments -------------------------------------------------------------------
+
+def card_provider_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card numbers of another length than their provider label states."""
+    return payments.card_provider_mismatch(read_raw(spark, base_dir, "raw_cards"),
+                                           spark.read.parquet(table_path(base_dir, "card_payments")))
+
+
+def cards_in_two_places(spark: SparkSession, base_dir: str, max_kmh: float = 900.0) -> DataFrame:
+    """Payments too far from their card's payment before to travel between in the time."""
+    return payments.cards_in_two_places(spark.read.parquet(table_path(base_dir, "card_payments")),
+                                        build_star(spark, base_dir).dim_store_details, max_kmh)
+
+
+def stream_double_charges(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          within_seconds: int = 600) -> DataFrame:
+    """Payments charged twice within ten minutes, from the stream of payments."""
+    from .schemas import CARD_PAYMENTS
+    from .streaming.orders import read_table_stream
+    from .streaming.payments import double_charges, read_double_charges
+    root = out_dir or scratch_path(spark, "double-charges")
+    double_charges(read_table_stream(spark, base_dir, "card_payments", CARD_PAYMENTS), root, f"{root}/_checkpoint",
+                   within_seconds)
+    return read_double_charges(spark, root)
 
 
 def late_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,3 +82,21 @@ def gaps_to_next(events: DataFrame, group: list[str], order: str, chunk: int = 1
     timed = rows.select(*group, order, gap.alias("next_gap"))
     untimed = events.filter(F.col(order).isNull())
     return timed.union(untimed.select(*group, order, (F.col(order) - F.col(order)).alias("next_gap")))
+
+
+def with_previous(rows: DataFrame, group: list[str], order: list[str], columns: list[str],
+                  slice_by: Column) -> DataFrame:
+    """Add ``previous``: a struct of ``columns`` of the row before, by ``order`` within ``group``.
+
+    ``slice_by`` cuts a group's order into successive slices, such as hours. Each slice is sorted
+    by itself, and its first row takes the last row of the slice before, so a group that
+    holds a large share of all rows is spread over many tasks.
+    """
+    own = F.struct(*columns)
+    sliced = rows.withColumn("__slice", slice_by)
+    lasts = sliced.groupBy(*group, "__slice").agg(F.max_by(own, F.struct(*order)).alias("__last"))
+    before = F.lag("__last").over(Window.partitionBy(*group).orderBy("__slice"))
+    earlier = lasts.select(*group, "__slice", before.alias("__before")).filter("__before is not null")
+    within = Window.partitionBy(*group, "__slice").orderBy(*order)
+    return (sliced.withColumn("__own", F.lag(own).over(within)).join(earlier, [*group, "__slice"], "left")
+            .withColumn("previous", F.coalesce("__own", "__before")).drop("__slice", "__own", "__before"))

@@ -26,26 +26,35 @@ def haversine_km(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def pairs_within(points: DataFrame, key: str, lat: str, lon: str, radius_km: float) -> DataFrame:
+def pairs_within(points: DataFrame, key: str, lat: str, lon: str, radius_km: float,
+                 same: str | None = None, reach: str | None = None) -> DataFrame:
     """``(key_a, key_b, distance_km)`` for every pair of points within ``radius_km``,
-    each pair once with ``key_a < key_b``. Points without coordinates are skipped."""
-    side = 2 * math.sin(min(math.pi, radius_km / EARTH_RADIUS_KM) / 2)
+    each pair once with ``key_a < key_b``. Points without coordinates are skipped.
+
+    With ``same``, only points that agree in that column are paired, and it is returned too.
+    With ``reach``, a column of distances of at most ``radius_km``, a pair may be as far apart
+    as the larger reach of the two.
+    """
+    side = max(2 * math.sin(min(math.pi, radius_km / EARTH_RADIUS_KM) / 2), 1e-9)
     la, lo = F.radians(F.col("lat")), F.radians(F.col("lon"))
     unit = {"x": F.cos(la) * F.cos(lo), "y": F.cos(la) * F.sin(lo), "z": F.sin(la)}
     located = (points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull() & F.col(key).isNotNull())
-               .select(F.col(key).alias("k"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+               .select(F.col(key).alias("k"), F.col(lat).alias("lat"), F.col(lon).alias("lon"),
+                       (F.col(same) if same else F.lit(0)).alias("same"),
+                       (F.col(reach) if reach else F.lit(radius_km)).alias("reach"))
                .withColumns({f"c{a}": F.floor(e / F.lit(side)).cast("long") for a, e in unit.items()}))
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     probe = (located
              .withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
              .withColumn("dz", F.explode(offsets))
-             .select(F.col("k").alias("key_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                     (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
-                     (F.col("cz") + F.col("dz")).alias("cz")))
-    build = located.select(F.col("k").alias("key_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
-                           "cx", "cy", "cz")
+             .select(F.col("k").alias("key_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "same",
+                     F.col("reach").alias("reach_a"), (F.col("cx") + F.col("dx")).alias("cx"),
+                     (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz")))
+    build = located.select(F.col("k").alias("key_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "same",
+                           F.col("reach").alias("reach_b"), "cx", "cy", "cz")
     distance = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
-    return (probe.join(build, ["cx", "cy", "cz"])
+    return (probe.join(build, ["same", "cx", "cy", "cz"])
             .filter(F.col("key_a") < F.col("key_b"))
-            .select("key_a", "key_b", distance.alias("distance_km"))
-            .filter(F.col("distance_km") <= F.lit(radius_km)))
+            .withColumn("distance_km", distance)
+            .filter(F.col("distance_km") <= F.greatest("reach_a", "reach_b"))
+            .select(*([F.col("same").alias(same)] if same else []), "key_a", "key_b", "distance_km"))

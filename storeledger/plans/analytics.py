@@ -17,6 +17,7 @@ from ..operators.graph import connected_components
 from ..operators.rows import (empty_condition, null_text_condition, scrambled_condition,
                               split_merged_column)
 from ..operators.sketches import heavy_hitters
+from ..operators.spatial import pairs_within
 from ..schemas import RAW_SOURCES, STORE_RECORD_FIELDS
 from ..sources.store_api import latest_successful, parse_store_records
 from . import loads
@@ -242,7 +243,6 @@ def card_reissue_history(star) -> DataFrame:
 
 def store_catchment_overlap(star, radius_km: float = 25.0) -> DataFrame:
     """Pairs of physical stores within ``radius_km`` of each other, for closure planning."""
-    from ..operators.spatial import pairs_within
     stores = star.dim_store_details.filter(~F.col("store_type").eqNullSafe(loads.WEB_PORTAL))
     pairs = pairs_within(stores, "store_code", "latitude", "longitude", radius_km)
     info = stores.select("store_code", "store_type", "country_code")
@@ -255,6 +255,45 @@ def store_catchment_overlap(star, radius_km: float = 25.0) -> DataFrame:
             .orderBy("distance_km", "store_a", "store_b"))
 
 
+def store_catchment_overlap_by_country(star, radii: dict[str, float] | None = None, country: str | None = None,
+                                       radius_km: float = 25.0) -> DataFrame:
+    """Pairs of physical stores of one country that lie within the larger of their two radii.
+
+    ``radii`` gives the radius of a store type, ``radius_km`` that of all others. ``country``
+    keeps the pairs of one country code.
+    """
+    stores = star.dim_store_details.filter(
+        ~F.col("store_type").eqNullSafe(loads.WEB_PORTAL) & F.col("country_code").isNotNull()
+        & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    if country is not None:
+        stores = stores.filter(F.col("country_code") == country)
+    reach = F.lit(float(radius_km))
+    for store_type, own in (radii or {}).items():
+        reach = F.when(F.col("store_type") == store_type, float(own)).otherwise(reach)
+    pairs = pairs_within(stores.withColumn("reach", reach), "store_code", "latitude", "longitude",
+                         max([radius_km, *(radii or {}).values()]), same="country_code", reach="reach")
+    return pairs.withColumnsRenamed({"key_a": "store_code_a", "key_b": "store_code_b"})
+
+
+def products_bought_together(raw_orders: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the ``k`` others that most of its customers also bought.
+
+    A customer's purchases count once per product, so the pairs grow with the number of
+    different products a customer bought and not with the number of sales.
+    """
+    bought = (raw_orders.select(F.lower("user_uuid").alias("customer"), "product_code")
+              .dropna().distinct())
+    pairs = (bought.join(bought.withColumnRenamed("product_code", "also_bought"), "customer")
+             .filter(F.col("product_code") < F.col("also_bought"))
+             .groupBy("product_code", "also_bought").agg(F.count(F.lit(1)).alias("customers")))
+    both = pairs.select(F.explode(F.array(F.struct("product_code", "also_bought", "customers"), F.struct(
+        F.col("also_bought").alias("product_code"), F.col("product_code").alias("also_bought"), "customers")))
+        .alias("pair")).select("pair.*")
+    order = Window.partitionBy("product_code").orderBy(F.desc("customers"), "also_bought")
+    return (both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("product_code", "rank", "also_bought", "customers"))
+
+
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

@@ -47,6 +47,17 @@ STORE_RESPONSES = T.StructType([
     T.StructField("body", S),
 ])
 
+CARD_PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("card_number", S),
+    T.StructField("card_provider", S),
+    T.StructField("store_code", S),
+    T.StructField("amount_pence", T.LongType()),
+    T.StructField("status", S),
+])
+
 # Fields of one store record returned by the store API, in the API's order.
 STORE_RECORD_FIELDS = ["index", "address", "longitude", "lat", "locality", "store_code",
                        "staff_numbers", "opening_date", "store_type", "latitude",

@@ -40,7 +40,7 @@ def read_append_table(spark: SparkSession, root: str, schema) -> DataFrame:
     paths = [p for _, p in _numbered(spark, root, "batch_id")]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("batch_id")
 
 
 def read_keyed_table(spark: SparkSession, root: str, schema) -> DataFrame:

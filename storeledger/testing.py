@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ["raw_orders", "raw_date_times", "raw_users", "raw_cards", "raw_products", "store_responses"]
+RAW_TABLES = ["raw_orders", "raw_date_times", "raw_users", "raw_cards", "raw_products", "store_responses",
+              "card_payments"]
 
 
 def duckdb_rows(sql: str, base_dir: str, tables=RAW_TABLES) -> tuple[list[str], list[tuple]]:
