@@ -38,7 +38,8 @@ def test_gaps_to_next_matches_sorting_with_ties_and_a_hot_instant(spark, seed):
     events += [("2020", hot)] * 2500 + [("2021", None)] * 5 + [("2022", base)]
     df = spark.createDataFrame(events, "g string, t timestamp_ntz")
     got = Counter((r.g, r.t, r.next_gap) for r in gaps_to_next(df, ["g"], "t", chunk=300).collect())
-    assert got == brute_force_gaps(events)
+    untimed = Counter((g, t, None) for g, t in events if t is None)  # they stay, without a gap
+    assert got == brute_force_gaps(events) + untimed
 
 
 def test_mean_gap_equals_mean_of_consecutive_gaps(spark):
