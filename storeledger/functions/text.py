@@ -13,7 +13,7 @@ NULL_TEXT = "NULL"
 NOT_APPLICABLE = "N/A"
 
 _UUID_CANONICAL = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
-_UUID_INPUT = r"^\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?\z"
+_UUID_INPUT = r"^\{?(?:-*[0-9a-f]){32}-*\}?\z"
 
 
 def col_of(c) -> Column:
@@ -37,7 +37,7 @@ def is_null_text(c) -> Column:
 def canonical_uuid(c) -> Column:
     """Lower-case, hyphenated 8-4-4-4-12 form of a UUID; NULL if the text is not one.
 
-    Accepts upper case, surrounding braces and missing hyphens.
+    Accepts upper case, surrounding braces and any placing of hyphens.
     """
     low = F.lower(col_of(c))
     hexes = F.regexp_replace(low, r"[{}\-]", "")

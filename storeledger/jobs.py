@@ -17,7 +17,7 @@ from .functions.dates import DATE_LAYOUTS
 from .functions.text import fix_country_code
 from .operators import quality
 from .operators.sequence import gaps_to_next
-from .plans import analytics, loads, payments, reports
+from .plans import analytics, loads, payments, rejects, reports
 from .plans import star as star_plans
 from .plans.star import build_star, read_star, write_star
 from .schemas import MAX_LENGTHS, RAW_SOURCES, STORE_RECORD_FIELDS
@@ -138,6 +138,16 @@ def build_star_schema(spark: SparkSession, base_dir: str, out_root: str | None =
     return spark.read.parquet(f"{target}/_checks")
 
 
+def load_star_with_rejects(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                           build_id: str | None = None) -> DataFrame:
+    """Build and write the star from all usable rows; the others are written beside it as table
+    ``rejected_rows``, with the columns at fault and why. Return what became of each table's rows."""
+    marked = rejects.mark_rows({n: read_raw(spark, base_dir, n) for n in RAW_SOURCES})
+    target = write_star(rejects.split_star(marked), out_root or scratch_path(spark, "star"),
+                        build_id or uuid.uuid4().hex[:12], checks=lambda written: rejects.load_counts(marked, written))
+    return spark.read.parquet(f"{target}/_checks")
+
+
 # --- checks --------------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 -- A common-table-expression list: queries prepend "WITH" and append their own CTEs.
 orders_table AS (
   SELECT
-    CASE WHEN regexp_full_match(lower(date_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')
+    CASE WHEN regexp_full_match(lower(date_uuid), '\{?(-*[0-9a-f]){32}-*\}?')
          THEN regexp_replace(regexp_replace(lower(date_uuid), '[{}-]', '', 'g'), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') END AS date_uuid,
-    CASE WHEN regexp_full_match(lower(user_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')
+    CASE WHEN regexp_full_match(lower(user_uuid), '\{?(-*[0-9a-f]){32}-*\}?')
          THEN regexp_replace(regexp_replace(lower(user_uuid), '[{}-]', '', 'g'), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') END AS user_uuid,
     card_number, store_code, product_code,
     CAST(product_quantity AS SMALLINT) AS product_quantity
@@ -80,7 +80,7 @@ dim_users AS (
     code AS country_code,
     phone AS phone_number,
     CAST(try_strptime(join_date, ['%Y-%m-%d', '%Y/%m/%d', '%Y %B %d', '%B %Y %d']) AS DATE) AS join_date,
-    CASE WHEN regexp_full_match(lower(user_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')
+    CASE WHEN regexp_full_match(lower(user_uuid), '\{?(-*[0-9a-f]){32}-*\}?')
          THEN regexp_replace(regexp_replace(lower(user_uuid), '[{}-]', '', 'g'), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') END AS user_uuid
   FROM u_ph4
 ),
@@ -178,7 +178,7 @@ dim_products AS (
     category,
     ean AS "EAN",
     CAST(try_strptime(date_added, ['%Y-%m-%d', '%Y/%m/%d', '%Y %B %d', '%B %Y %d']) AS DATE) AS date_added,
-    CASE WHEN regexp_full_match(lower(uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')
+    CASE WHEN regexp_full_match(lower(uuid), '\{?(-*[0-9a-f]){32}-*\}?')
          THEN regexp_replace(regexp_replace(lower(uuid), '[{}-]', '', 'g'), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') END AS uuid,
     CASE removed WHEN 'Still_avaliable' THEN true WHEN 'Removed' THEN false END AS still_available,
     product_code,

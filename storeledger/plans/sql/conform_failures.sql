@@ -32,6 +32,6 @@ UNION ALL SELECT 'dim_date_times', 'datetime',
 UNION ALL SELECT 'orders_table', 'product_quantity',
   count(*) FILTER (WHERE product_quantity IS NOT NULL AND product_quantity NOT BETWEEN -32768 AND 32767) FROM raw_orders
 UNION ALL SELECT 'orders_table', 'date_uuid',
-  count(*) FILTER (WHERE date_uuid IS NOT NULL AND NOT regexp_full_match(lower(date_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')) FROM raw_orders
+  count(*) FILTER (WHERE date_uuid IS NOT NULL AND NOT regexp_full_match(lower(date_uuid), '\{?(-*[0-9a-f]){32}-*\}?')) FROM raw_orders
 UNION ALL SELECT 'orders_table', 'user_uuid',
-  count(*) FILTER (WHERE user_uuid IS NOT NULL AND NOT regexp_full_match(lower(user_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')) FROM raw_orders
+  count(*) FILTER (WHERE user_uuid IS NOT NULL AND NOT regexp_full_match(lower(user_uuid), '\{?(-*[0-9a-f]){32}-*\}?')) FROM raw_orders

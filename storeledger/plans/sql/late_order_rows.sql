@@ -1,6 +1,6 @@
 , lr_rows AS (
   SELECT o.level_0,
-         CASE WHEN regexp_full_match(lower(o.date_uuid), '\{?[0-9a-f]{8}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{4}-?[0-9a-f]{12}\}?')
+         CASE WHEN regexp_full_match(lower(o.date_uuid), '\{?(-*[0-9a-f]){32}-*\}?')
               THEN regexp_replace(regexp_replace(lower(o.date_uuid), '[{}-]', '', 'g'), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') END AS date_uuid
   FROM raw_orders o
 ),
