@@ -19,17 +19,40 @@ from pyspark.sql import functions as F
 # How the vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINES = rb"\n"
+LONG_RUN = 100_000
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_RUN)
 
 
 def load_encoding(rank_file: str, split: str = SPLIT):
     """The tokenizer of a rank file, and the byte length of each id."""
-    import tiktoken
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={}), lengths
+    return TextEncoder(ranks, split), lengths
+
+
+class TextEncoder:
+    """Token ids of texts, very long runs of white space included.
+
+    The split's search fails on a run of about a million characters. All of a run but the
+    character before the next word is one piece, so long runs are merged on their own. Another
+    ``split`` than the default must cut white space in the same way.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], split: str):
+        from tiktoken import Encoding
+        self.words, self.runs = (Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                 for name, pattern in (("words", split), ("runs", "(?s:.+)")))
+
+    def encode(self, text: str) -> list[int]:
+        ids, last = [], 0
+        for m in WHITE_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            end = m.end() - (m.end() < len(text))
+            ids += self.words.encode_ordinary(text[last:m.start()]) + self.runs.encode_ordinary(text[m.start():end])
+            last = end
+        return ids + self.words.encode_ordinary(text[last:])
 
 
 def section_limits(text: bytes, boundary: re.Pattern) -> np.ndarray:
@@ -57,7 +80,7 @@ def count_section_tokens(docs: DataFrame, rank_file: str, id_column: str = "doc_
                 for text in part.column(1).to_pylist():
                     text = text or ""
                     edges = section_limits(text.encode(), pattern) if text else np.zeros(2, np.int64)
-                    size = lengths[np.array(encoding.encode_ordinary(text), np.int64)]
+                    size = lengths[np.array(encoding.encode(text), np.int64)]
                     starts = np.cumsum(size) - size
                     counts.append(np.diff(np.searchsorted(starts, edges)))
                     limits.append(edges)
