@@ -168,13 +168,15 @@ def _judged(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray, powers:
     return 1 - clean, owner, inside, p
 
 
-def _located(data: np.ndarray, a: int, b: int, at: int) -> tuple[int, int]:
-    """Code points within text ``data[a:b]`` of the sentence around byte ``at``."""
-    before, after = np.flatnonzero(STOPS[data[a:at]]), np.flatnonzero(STOPS[data[at:b]])
-    start = a + int(before[-1]) + 1 if len(before) else a
-    end = at + int(after[0]) + 1 if len(after) else b
-    skipped = len(data[a:start].tobytes().decode())
-    return skipped, skipped + len(data[start:end].tobytes().decode())
+def _located(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, inside: np.ndarray):
+    """Start and end, in code points of their texts, of the sentences around the bytes ``inside``."""
+    stops = np.flatnonzero(STOPS[data]) + 1
+    limits = np.concatenate([[0], stops, [len(data)]])
+    after = np.searchsorted(stops, inside, "right") + 1
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    first = characters[offsets[owner]]
+    return (characters[np.maximum(limits[after - 1], offsets[owner])] - first,
+            characters[np.minimum(limits[after], offsets[owner + 1])] - first)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text",
@@ -192,11 +194,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
             for first, data, offsets in text_blocks(batch.column(1)):
                 n = len(offsets) - 1
                 scores, owner, inside, p = _judged(model, data, offsets, powers, bits)
-                found = [[] for _ in range(n)]
-                for i in np.flatnonzero(p >= least_sentence):
-                    text = int(owner[i])
-                    start, end = _located(data, int(offsets[text]), int(offsets[text + 1]), int(inside[i]))
-                    found[text].append({"start": start, "end": end, "score": float(p[i])})
+                found, bad = [[] for _ in range(n)], p >= least_sentence
+                places = _located(data, offsets, owner[bad], inside[bad])
+                for text, start, end, score in zip(*(x.tolist() for x in (owner[bad], *places, p[bad])), strict=True):
+                    found[text].append({"start": start, "end": end, "score": score})
                 one = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
                 yield pa.record_batch([batch.column(0).slice(first, n), pa.array(scores),
                                        pa.array(found, pa.list_(one))], ["doc_id", "score", "sentences"])
