@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,7 @@ RARE_DIGIT_WORDS = [w for w in DIGIT_WORDS if w not in ("one", "oh")]
 DIGITS = re.compile(rf"\b(?:plus\s+)?(?:{WORD})(?:[\s,-]+(?:(?:dot|point|dash)[\s,-]+)?(?:{WORD}))+\b", re.I)
 MANY_DIGITS = re.compile(rf"\b(?:{WORD})(?:[\s,-]+(?:(?:dot|point|dash)[\s,-]+)?(?:{WORD})){{3}}", re.I)
 DIGIT_PART = re.compile(rf"\b(plus|dot|point|dash|{WORD})\b", re.I)
-BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.)\s*[\])}>]\s*", re.I)
-IN_BRACKETS = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]", re.I)
+BRACKETED = re.compile(r"[\[({<]\s*(at|@|dot|\.)\s*[\])}>]", re.I)
 SPOKEN = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}"
                     r"|(?<=@)[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)+", re.I)
 SPOKEN_MARK = re.compile(r"\s+(at|dot)\s+", re.I)
@@ -117,6 +117,18 @@ def _spelled(words: str) -> str:
     return "".join({**DIGIT_WORDS, **marks}[w.lower()] for w in DIGIT_PART.findall(words))
 
 
+def _bracketed(text: str) -> list[tuple[int, int, str]]:
+    """Bracketed "at" and "dot" with the white space around them, and what they stand for."""
+    parts, last = [], 0
+    for m in BRACKETED.finditer(text):
+        start, end = last + len(text[last:m.start()].rstrip()), m.end()
+        while end < len(text) and text[end].isspace():
+            end += 1
+        parts.append((start, end, "@" if m[1].lower() in ("at", "@") else "."))
+        last = end
+    return parts
+
+
 def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     """Finds that only show once disguises are undone, as ``plain_spans`` gives them."""
     new, low = Rewritten(text), text.lower()
@@ -125,9 +137,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     # A number spelled with ones alone is no find, so one of the other words must be there.
     if any(w in low for w in RARE_DIGIT_WORDS) and MANY_DIGITS.search(new.text):
         new.replace([(m.start(), m.end(), _spelled(m[0])) for m in DIGITS.finditer(new.text)])
-    if IN_BRACKETS.search(new.text):
-        new.replace([(m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".")
-                     for m in BRACKETED.finditer(new.text)])
+    new.replace(_bracketed(new.text))
     if "dot" in low and SPOKEN.search(new.text):
         new.replace([(m.start() + x.start(), m.start() + x.end(), "@" if x[1].lower() == "at" else ".")
                      for m in SPOKEN.finditer(new.text) for x in SPOKEN_MARK.finditer(m[0])])
@@ -139,9 +149,13 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 def private_spans(text: str) -> tuple[list, list]:
     """The plain finds, and those that undoing disguises adds; the latter never overlap the
     plain finds of their kind."""
-    plain = plain_spans(text)
-    return plain, [x for x in disguised_spans(text)
-                   if not any(x[1] == y[1] and x[0] < y[2] and y[0] < x[2] for y in plain)]
+    plain, added = plain_spans(text), []
+    starts, ends = ([[x[at] for x in plain if x[1] == kind] for kind in range(len(KINDS))] for at in (0, 2))
+    for a, kind, b in disguised_spans(text):
+        near = bisect_right(ends[kind], a)  # the first plain find that ends behind a
+        if near == len(ends[kind]) or starts[kind][near] >= b:
+            added.append((a, kind, b))
+    return plain, added
 
 
 def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

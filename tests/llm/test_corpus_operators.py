@@ -103,6 +103,13 @@ def test_private_data_is_found_in_place(text, kind, found):
     assert [(private_data.KINDS[k], text[a:b]) for a, k, b in plain + added] == [(kind, found)]
 
 
+def test_long_texts_full_of_finds_or_white_space_take_no_long():
+    """Both would take minutes if the work grew with the square of the text."""
+    plain, added = private_data.private_spans("é９ " + "10.0.0.1 x " * 50_000 + "10.0.0.２")
+    assert (len(plain), len(added)) == (50_000, 1)
+    assert private_data.private_spans("jo [at] x.example.com" + " " * 500_000 + "x")[1] == [(0, 0, 21)]
+
+
 def test_private_data_is_masked(spark):
     docs = make_docs(spark, ["a jo@x.example.com b", None, "", "1.2.3.999 and one at the two", "c 10.0.0.1"])
     masked = private_data.mask_private_data(docs)
@@ -137,7 +144,14 @@ def test_section_counts_add_up(spark, texts):
     found = (token_counts.count_section_tokens(docs.fillna(3, ["doc_id"]), path).groupBy("doc_id")
              .agg(F.sum("n_tokens").alias("n"), F.max("end").alias("end")).collect())
     assert {r.doc_id: (r.n, r.end) for r in found} == {
-        i: (len(encoding.encode_ordinary(t or "")), len((t or "").encode())) for i, t in enumerate(texts)}
+        i: (len(encoding.encode(t or "")), len((t or "").encode())) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("text", [" " * 150_000 + "word", "a\n" + "\n \t" * 50_000, "a" + "\n" * 120_000 + " b" + " " * 110_000])
+def test_long_white_space_has_the_same_tokens(text):
+    encoding, _ = token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert encoding.encode(text) == encoding.words.encode_ordinary(text)
+    assert encoding.words.decode(encoding.encode(text * 10)) == text * 10  # too long for the plain way
 
 
 def test_packing_is_an_exact_round_trip(spark, texts):
