@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ def load_encoding(rank_file: str, split: str = SPLIT):
     return TextEncoder(ranks, split), lengths
 
 
+def _encoding(ranks: dict[bytes, int], split: str):
+    from tiktoken import Encoding
+    return Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
 class TextEncoder:
     """Token ids of texts, very long runs of white space included.
 
@@ -42,9 +48,11 @@ class TextEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], split: str):
-        from tiktoken import Encoding
-        self.words, self.runs = (Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-                                 for name, pattern in (("words", split), ("runs", "(?s:.+)")))
+        self.ranks, self.words = ranks, _encoding(ranks, split)
+
+    @cached_property
+    def runs(self):
+        return _encoding(self.ranks, "(?s:.+)")
 
     def encode(self, text: str) -> list[int]:
         ids, last = [], 0
