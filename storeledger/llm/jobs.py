@@ -103,6 +103,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's counts of form, its likeness to well-rated documents and the verdict."""
     docs = _read(spark, base_dir, "documents")
-    trusted = labelled_texts(docs, _read(spark, base_dir, "labels"), "quality", "quality = 1")
+    well_rated = _read(spark, base_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    # The ids grow with the corpus, so they are dealt by id; hashing them spares sorting the texts.
+    trusted = docs.select("doc_id", "text").join(well_rated.hint("shuffle_hash"), "doc_id", "left_semi")
     ratios = quality_rules.log_ratios(quality_rules.bucket_counts(trusted), quality_rules.bucket_counts(docs))
     return quality_rules.judge_quality(docs, ratios)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.llm import (near_duplicates, packing, private_data, quality_classifier, quality_rules,
+from storeledger.llm import (jobs, near_duplicates, packing, private_data, quality_classifier, quality_rules,
                              repeated_passages, source_mixing, token_counts, toxicity, vector_search)
 from storeledger.llm.labelled import labelled_texts
 
@@ -206,6 +206,15 @@ def test_quality_models_tell_junk_from_prose(spark, texts):
     assert all(r.kept == (r.doc_id is None or r.doc_id % 4 != 0) for r in quality_rules.judge_quality(docs, ratios).collect())
 
 
+def test_likeness_counts_every_well_rated_text(spark, tmp_path):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat('stone ', repeat('river ', int(id % 7)), 'w', id % 90) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    counts = quality_rules.bucket_counts(docs)
+    want = quality_rules.judge_quality(docs, quality_rules.log_ratios(counts, counts))
+    assert jobs.rule_quality(spark, str(tmp_path)).exceptAll(want).count() == 0
+
+
 def test_form_counts_match_plain_python(spark, texts):
     texts = [*texts, "a b\na b\n\n \na b \n*|*\r\n" + "x y z p q r s t u " * 3, "\n", "a\n", prose(1, 9) + " " + prose(1, 9)]
     ratios = np.zeros(1 << quality_rules.BUCKET_BITS)
