@@ -39,10 +39,10 @@ LOOKALIKES = {"а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i",
 ODD_CHARACTER = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "⁰-₎①-⑳﹒-﹫"
                            "！-～٠-٩۰-۹०-९\U0001d400-\U0001d7ff]")
 WORD = "|".join(DIGIT_WORDS)
-RARE_DIGIT_WORDS = [w for w in DIGIT_WORDS if w not in ("one", "oh")]
-DIGITS = re.compile(rf"\b(?:plus\s+)?(?:{WORD})(?:[\s,-]+(?:(?:dot|point|dash)[\s,-]+)?(?:{WORD}))+\b", re.I)
-MANY_DIGITS = re.compile(rf"\b(?:{WORD})(?:[\s,-]+(?:(?:dot|point|dash)[\s,-]+)?(?:{WORD})){{3}}", re.I)
-DIGIT_PART = re.compile(rf"\b(plus|dot|point|dash|{WORD})\b", re.I)
+# What may stand between two digits of a number, spelled or not.
+BETWEEN = r"(?:[\s,()-]+(?:(?:dot|point|dash)[\s,-]+)?|\.)"
+DIGITS = re.compile(rf"(?:\bplus\s+)?(?:\b(?:{WORD})\b|(?<![0-9])[0-9]+)(?:{BETWEEN}(?:(?:{WORD})\b|[0-9]+))*", re.I)
+DIGIT_PART = re.compile(rf"plus|dot|point|dash|{WORD}|[0-9]+", re.I)
 BRACKETED = re.compile(r"[\[({<]\s*(at|@|dot|\.)\s*[\])}>]", re.I)
 SPOKEN = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}"
                     r"|(?<=@)[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)+", re.I)
@@ -112,9 +112,31 @@ def _plain_character(c: str) -> str:
     return str(unicodedata.digit(c)) if unicodedata.digit(c, None) is not None else unicodedata.normalize("NFKC", c)
 
 
-def _spelled(words: str) -> str:
-    marks = {"plus": "+", "dot": ".", "point": ".", "dash": "-"}
-    return "".join({**DIGIT_WORDS, **marks}[w.lower()] for w in DIGIT_PART.findall(words))
+def _spelled(text: str) -> list[tuple[int, int, str]]:
+    """Numbers with spelled digits or marks, and what they stand for.
+
+    A digit word alone is none. Numerals stay apart from what is beside them, spelled digits are joined.
+    """
+    marks, parts = {"plus": "+", "dot": ".", "point": ".", "dash": "-"}, []
+    for m in DIGITS.finditer(text):
+        whole = m[0]
+        if not any(c.isalpha() for c in whole):
+            continue
+        new, last, digits, numeral = [], 0, 0, False
+        for x in DIGIT_PART.finditer(whole):
+            word = x[0].lower()
+            if word in marks:
+                new.append(marks[word])
+            else:
+                if digits and new[-1] not in (".", "-"):
+                    gap, beside = whole[last:x.start()], numeral + word.isdigit()
+                    new.append(gap if gap == "." or beside == 2 else " " * beside)
+                new.append(DIGIT_WORDS.get(word, word))
+                digits, numeral = digits + 1, word.isdigit()
+            last = x.end()
+        if digits > 1 or whole[:4].lower() == "plus":
+            parts.append((m.start(), m.end(), "".join(new)))
+    return parts
 
 
 def _bracketed(text: str) -> list[tuple[int, int, str]]:
@@ -129,33 +151,43 @@ def _bracketed(text: str) -> list[tuple[int, int, str]]:
     return parts
 
 
+def _apart(finds: list, more: list) -> list:
+    """Those of ``more`` that overlap none of ``finds`` of their kind."""
+    starts, ends = ([[x[at] for x in finds if x[1] == kind] for kind in range(len(KINDS))] for at in (0, 2))
+    added = []
+    for a, kind, b in more:
+        near = bisect_right(ends[kind], a)  # the first find that ends behind a
+        if near == len(ends[kind]) or starts[kind][near] >= b:
+            added.append((a, kind, b))
+    return added
+
+
 def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     """Finds that only show once disguises are undone, as ``plain_spans`` gives them."""
-    new, low = Rewritten(text), text.lower()
+    new, low, early = Rewritten(text), text.lower(), []
+
+    def finds() -> list[tuple[int, int, int]]:
+        return [(new.starts[a], kind, new.ends[b - 1]) for a, kind, b in plain_spans(new.text)]
+
     if not text.isascii() and ODD_CHARACTER.search(text):
         new.replace([(m.start(), m.end(), _plain_character(m[0])) for m in ODD_CHARACTER.finditer(text)])
-    # A number spelled with ones alone is no find, so one of the other words must be there.
-    if any(w in low for w in RARE_DIGIT_WORDS) and MANY_DIGITS.search(new.text):
-        new.replace([(m.start(), m.end(), _spelled(m[0])) for m in DIGITS.finditer(new.text)])
+        early = finds()  # a digit word behind a number would spoil it below
+    new.replace(_spelled(new.text))
     new.replace(_bracketed(new.text))
     if "dot" in low and SPOKEN.search(new.text):
         new.replace([(m.start() + x.start(), m.start() + x.end(), "@" if x[1].lower() == "at" else ".")
                      for m in SPOKEN.finditer(new.text) for x in SPOKEN_MARK.finditer(m[0])])
     if new.starts is None:
         return []
-    return [(new.starts[a], kind, new.ends[b - 1]) for a, kind, b in plain_spans(new.text)]
+    late = finds()
+    return sorted(late + _apart(late, early))
 
 
 def private_spans(text: str) -> tuple[list, list]:
     """The plain finds, and those that undoing disguises adds; the latter never overlap the
     plain finds of their kind."""
-    plain, added = plain_spans(text), []
-    starts, ends = ([[x[at] for x in plain if x[1] == kind] for kind in range(len(KINDS))] for at in (0, 2))
-    for a, kind, b in disguised_spans(text):
-        near = bisect_right(ends[kind], a)  # the first plain find that ends behind a
-        if near == len(ends[kind]) or starts[kind][near] >= b:
-            added.append((a, kind, b))
-    return plain, added
+    plain = plain_spans(text)
+    return plain, _apart(plain, disguised_spans(text))
 
 
 def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
