@@ -44,9 +44,12 @@ BETWEEN = r"(?:[\s,()-]+(?:(?:dot|point|dash)[\s,-]+)?|\.)"
 DIGITS = re.compile(rf"(?:\bplus\s+)?(?:\b(?:{WORD})\b|(?<![0-9])[0-9]+)(?:{BETWEEN}(?:(?:{WORD})\b|[0-9]+))*", re.I)
 DIGIT_PART = re.compile(rf"plus|dot|point|dash|{WORD}|[0-9]+", re.I)
 BRACKETED = re.compile(r"[\[({<]\s*(at|@|dot|\.)\s*[\])}>]", re.I)
-SPOKEN = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}"
+SPOKEN = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*"
+                    r"(?:\s+dot\s+|\.)[A-Za-z]{2,}"
                     r"|(?<=@)[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)+", re.I)
 SPOKEN_MARK = re.compile(r"\s+(at|dot)\s+", re.I)
+# Names that are no ordinary words, so "at" behind them is not the one of "look at example.com".
+MAIL_NAME = re.compile(r"[A-Za-z0-9%+-]*[A-Za-z][A-Za-z0-9%+-]*[._+][A-Za-z0-9._%+-]*|[A-Za-z]{2,}[0-9]+")
 
 
 def _luhn(digits: str) -> bool:
@@ -151,6 +154,38 @@ def _bracketed(text: str) -> list[tuple[int, int, str]]:
     return parts
 
 
+def _spoken(text: str) -> list[tuple[int, int, str]]:
+    """Spoken "at" and "dot" of e-mail addresses, and what they stand for."""
+    parts, last = [], 0
+    for m in SPOKEN.finditer(text):
+        end, at = m.end(), m.start() - (text[m.start() - 1] == "@")
+        while end < len(text) and text[end] in LOCAL_CHARACTERS:
+            end += 1
+        if at == m.start() and (text[end:end + 1] == "@" or SPOKEN.match(text, end)):
+            continue  # as in "me at jane dot doe at example dot com": the name of the next one
+        dots, start = [], at
+        while True:
+            while start > last and text[start - 1] in LOCAL_CHARACTERS:
+                start -= 1
+            dot = start
+            while dot > last and text[dot - 1].isspace():
+                dot -= 1
+            before = dot - 3
+            while before > last and text[before - 1].isspace():
+                before -= 1
+            if not (last < before < dot - 3 and dot < start and text[dot - 3:dot].lower() == "dot"
+                    and text[before - 1] in LOCAL_CHARACTERS):
+                break
+            dots.append((before, start, "."))
+            start = before
+        marks = [(m.start() + x.start(), m.start() + x.end(), "@" if x[1].lower() == "at" else ".")
+                 for x in SPOKEN_MARK.finditer(m[0])]
+        if at < m.start() or dots or len(marks) > 1 or MAIL_NAME.fullmatch(text, start, at):
+            parts += dots[::-1] + marks
+            last = m.end()
+    return parts
+
+
 def _apart(finds: list, more: list) -> list:
     """Those of ``more`` that overlap none of ``finds`` of their kind."""
     starts, ends = ([[x[at] for x in finds if x[1] == kind] for kind in range(len(KINDS))] for at in (0, 2))
@@ -164,7 +199,7 @@ def _apart(finds: list, more: list) -> list:
 
 def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     """Finds that only show once disguises are undone, as ``plain_spans`` gives them."""
-    new, low, early = Rewritten(text), text.lower(), []
+    new, early = Rewritten(text), []
 
     def finds() -> list[tuple[int, int, int]]:
         return [(new.starts[a], kind, new.ends[b - 1]) for a, kind, b in plain_spans(new.text)]
@@ -174,9 +209,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
         early = finds()  # a digit word behind a number would spoil it below
     new.replace(_spelled(new.text))
     new.replace(_bracketed(new.text))
-    if "dot" in low and SPOKEN.search(new.text):
-        new.replace([(m.start() + x.start(), m.start() + x.end(), "@" if x[1].lower() == "at" else ".")
-                     for m in SPOKEN.finditer(new.text) for x in SPOKEN_MARK.finditer(m[0])])
+    new.replace(_spoken(new.text))
     if new.starts is None:
         return []
     late = finds()

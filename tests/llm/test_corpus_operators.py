@@ -101,7 +101,10 @@ def test_mix_reaches_its_targets(spark, texts):
     ("call +1 415 five five five 2671 ok", "phone", "+1 415 five five five 2671"),
     ("call +1 415 five 5 five 2671 ok", "phone", "+1 415 five 5 five 2671"),
     ("card 4111 1111 1111 one one one one ok", "card", "4111 1111 1111 one one one one"),
-    ("card ４111 1111 1111 1111 one of two", "card", "４111 1111 1111 1111")])
+    ("card ４111 1111 1111 1111 one of two", "card", "４111 1111 1111 1111"),
+    ("mail jane.doe at example.com, or look at example.org", "email", "jane.doe at example.com"),
+    ("me at jane dot doe at example dot com", "email", "jane dot doe at example dot com"),
+    ("mail jane at example d\u043et com", "email", "jane at example d\u043et com")])
 def test_private_data_is_found_in_place(text, kind, found):
     plain, added = private_data.private_spans(text)
     assert [(private_data.KINDS[k], text[a:b]) for a, k, b in plain + added] == [(kind, found)]
@@ -111,7 +114,7 @@ def test_long_texts_full_of_finds_or_white_space_take_no_long():
     """Both would take minutes if the work grew with the square of the text."""
     plain, added = private_data.private_spans("é９ " + "10.0.0.1 x " * 50_000 + "10.0.0.２")
     assert (len(plain), len(added)) == (50_000, 1)
-    assert private_data.private_spans("one " * 200_000) == ([], [])
+    assert private_data.private_spans("one " * 200_000 + "a dot " * 200_000) == ([], [])
     assert private_data.private_spans("jo [at] x.example.com" + " " * 500_000 + "x")[1] == [(0, 0, 21)]
 
 
