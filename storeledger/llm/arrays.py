@@ -131,6 +131,18 @@ def token_spans(data: np.ndarray, offsets: np.ndarray):
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1, kinds[starts]
 
 
+def spans_column(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """The bytes of spans that follow one another, as an Arrow column of binary values."""
+    import pyarrow as pa
+    step = np.zeros(len(data) + 1, np.int8)
+    step[starts] += 1
+    step[ends] -= 1
+    values = data[np.cumsum(step[:-1], dtype=np.int8).astype(bool)]
+    limits = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=limits[1:])
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(limits), pa.py_buffer(values)])
+
+
 def window_hashes(words: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words, by the run's first word."""
     n = len(words) - size + 1

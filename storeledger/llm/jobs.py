@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from . import (near_duplicates, packing, private_data, quality_classifier, quality_rules, repeated_passages,
-               source_mixing, token_counts, toxicity, vector_search)
+from . import (near_duplicates, packing, private_data, quality_classifier, quality_rules, repeated_lines,
+               repeated_passages, source_mixing, target_resampling, token_counts, toxicity, vector_search)
 from .labelled import labelled_texts
+from .source_divergence import source_divergence as diverging_sources
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -108,3 +109,20 @@ def rule_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     trusted = docs.select("doc_id", "text").join(well_rated.hint("shuffle_hash"), "doc_id", "left_semi")
     ratios = quality_rules.log_ratios(quality_rules.bucket_counts(trusted), quality_rules.bucket_counts(docs))
     return quality_rules.judge_quality(docs, ratios)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each source differs from the others of its language, and by which terms."""
+    return diverging_sources(_read(spark, base_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    drawn = target_resampling.resample_documents(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def unrepeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier document holds too."""
+    left = repeated_lines.drop_repeated_lines(_read(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
