@@ -11,14 +11,19 @@ first dealt out such that equal strings of ``length`` bytes meet:
    counting, with combination before the shuffle.
 3. Different contexts of one seed may still share strings. One of each goes to a shard,
    whose suffix array shows which strings occur twice.
-4. A seed with very many different contexts is spread over shards. For those alone, each shard
-   also reports its distinct strings by hash, and a count over shards finds the rest.
+4. A seed with very many different contexts, as in a notice that countless texts quote, tells
+   little. Each of its strings takes the rarest seed within it instead, going by a sample of
+   the contexts, and steps 2 to 4 run again on the new rows. Any sample gives the same result.
+5. Where seeds stay too common after ``ROUNDS`` rounds, their contexts are spread over shards,
+   each shard reports its distinct strings by hash, and a count over shards finds the rest.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -28,7 +33,9 @@ from .suffix_arrays import END, SEPARATOR, SHIFT, repeated_starts
 LENGTH = 400
 SEED_BYTES = 40
 SHARD_CONTEXTS = 1000
-SEED_CONTEXTS = 4000
+SEED_CONTEXTS = 1000
+SAMPLED_CONTEXTS = 500
+ROUNDS = 4
 
 
 def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -43,14 +50,18 @@ def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, seed_bytes: int, powers: Powers):
-    """``(seed, context, text, start, n)``: runs of ``n`` neighbouring strings that share a seed."""
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, seed_bytes: int, powers: Powers,
+               ranks=lambda seeds: seeds):
+    """``(seed, context, text, start, n)``: runs of ``n`` neighbouring strings that share a seed.
+
+    A string's seed is the one of lowest rank within it; ``ranks`` gives the ranks of hashes.
+    """
     if len(data) < length:
         return [np.zeros(0, np.int64)] * 5
     sums = prefix_sums(data, powers)
     at = np.arange(len(data) - seed_bytes + 1)
     seeds = span_hashes(sums, at, at + seed_bytes, powers)
-    place = _lowest(seeds, length - seed_bytes + 1)
+    place = _lowest(ranks(seeds), length - seed_bytes + 1)
     starts = np.arange(len(place))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(place)]
     whole = starts + length <= offsets[text + 1]
@@ -79,8 +90,8 @@ def _stretch_rows(length: int, seed_bytes: int):
     return run
 
 
-def _cut_contexts(length: int):
-    """The bytes of each wanted context of a text."""
+def _cut_contexts(length: int, fields: list[str]):
+    """The bytes of each wanted context of a text, with ``fields`` of what is wanted."""
     def run(batches):
         import pyarrow as pa
         for batch in batches:
@@ -95,17 +106,69 @@ def _cut_contexts(length: int):
                 pieces.append(texts[i][start:start + n + length - 1])
             own = pa.array(owner)
             yield pa.record_batch([batch.column("hash").take(own), batch.column("pick").take(own),
-                                   *(rows.field(f) for f in ("start", "n", "single", "spread", "shard")),
-                                   pa.array(pieces, pa.binary())],
-                                  ["hash", "pick", "start", "n", "single", "spread", "shard", "bytes"])
+                                   *(rows.field(f) for f in ("start", "n", *fields)), pa.array(pieces, pa.binary())],
+                                  ["hash", "pick", "start", "n", *fields, "bytes"])
+    return run
+
+
+def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Byte strings end to end, and their limits."""
+    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
+
+
+def _common_seeds(seed_bytes: int):
+    """For one seed, the other seeds that occur in several of its sampled contexts, and in how many."""
+    powers = Powers()
+
+    def run(key, table):
+        import pyarrow as pa
+        data, offsets = _joined(table.column("bytes").to_pylist())
+        at = np.arange(len(data) - seed_bytes + 1)
+        owner = np.searchsorted(offsets, at, "right") - 1
+        at, owner = at[at + seed_bytes <= offsets[owner + 1]], owner[at + seed_bytes <= offsets[owner + 1]]
+        seeds = span_hashes(prefix_sums(data, powers), at, at + seed_bytes, powers)
+        order = np.lexsort((owner, seeds))
+        seeds, owner = seeds[order], owner[order]
+        new = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1])])
+        seeds, contexts = np.unique(seeds[new], return_counts=True)
+        seeds, contexts = seeds[contexts > 1], contexts[contexts > 1]
+        return pa.table([pa.array([key[0].as_py()]), pa.array([seeds.astype(np.int64)], pa.list_(pa.int64())),
+                         pa.array([contexts], pa.list_(pa.int64()))], ["seed", "seeds", "found"])
+    return run
+
+
+def _rarer_seeds(length: int, seed_bytes: int):
+    """Stretches of one seed's contexts by the rarest seed of each string."""
+    powers = Powers()
+
+    def run(key, table, common):
+        import pyarrow as pa
+        known, found = (common.column(c).combine_chunks().flatten().to_numpy() for c in ("seeds", "found"))
+        known = known.astype(np.uint64)
+
+        def ranks(seeds):
+            if not len(known):
+                return seeds
+            at = np.minimum(np.searchsorted(known, seeds), len(known) - 1)
+            times = np.where(known[at] == seeds, np.minimum(found[at], 1023), 1).astype(np.uint64)
+            return (times << np.uint64(54)) | (seeds >> np.uint64(10))
+
+        seed, context, own, start, n = _stretches(*_joined(table.column("bytes").to_pylist()), length, seed_bytes,
+                                                  powers, ranks)
+        seed = mix(seed.astype(np.uint64) + np.uint64(key[0].as_py() % (1 << 64))).astype(np.int64)
+        start = np.asarray(table.column("start"))[own] + start
+        return pa.table([table.column("hash").take(pa.array(own)), table.column("pick").take(pa.array(own)), pa.array(seed),
+                         pa.array(context), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
+                        ["hash", "pick", "seed", "context", "start", "n"])
     return run
 
 
 def _search_shard(length: int):
     """Strings of a shard's contexts that occur twice in it, as runs, and those to be counted further."""
+    powers = Powers()
+
     def run(table):
         import pyarrow as pa
-        powers = Powers()
         pieces = table.column("bytes").to_pylist()
         text = np.frombuffer(b"\xff".join([*pieces, b""])[:-1] + b"\xfe", np.uint8) + np.uint8(SHIFT)
         assert text[-1] == END and (len(pieces) < 2 or text[len(pieces[0])] == SEPARATOR)
@@ -146,41 +209,66 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     spark = docs.sparkSession
     texts = _keyed(docs, id_column, text_column)
-    path = scratch_path(spark, "stretches")
-    (texts.mapInArrow(_stretch_rows(length, seed_bytes),
-                      "hash long, pick long, seed long, context long, start int, n int").write.parquet(path))
-    stretches = spark.read.parquet(path)
-    contexts = stretches.groupBy("seed", "context").agg(F.count(F.lit(1)).alias("copies"))
-    seeds = (contexts.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts"), F.max("copies").alias("most"))
-             .filter("contexts > 1 or most > 1"))
-    path = scratch_path(spark, "contexts")
-    (contexts.join(seeds.drop("most"), "seed").filter("contexts > 1 or copies > 1").write.parquet(path))
-    contexts = spark.read.parquet(path)
-    path = scratch_path(spark, "candidates")
-    stretches.join(contexts, ["seed", "context"]).write.parquet(path)
-    candidates = spark.read.parquet(path)
-
-    whole = candidates.filter("copies > 1").select("hash", "pick", "start", "n")
-    n_shards = max(1, -(-contexts.filter("contexts > 1").count() // shard_contexts))
-    part = F.pmod("context", F.ceil(F.col("contexts") / seed_contexts))
+    stretches, repeats = texts.mapInArrow(_stretch_rows(length, seed_bytes), STRETCHES), []
+    for left in reversed(range(ROUNDS)):
+        stretches = _stored(stretches, "stretches")
+        contexts = stretches.groupBy("seed", "context").agg(F.count(F.lit(1)).alias("copies"))
+        seeds = (contexts.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts"), F.max("copies").alias("most"))
+                 .filter("contexts > 1 or most > 1"))
+        contexts = _stored(contexts.join(seeds.drop("most"), "seed").filter("contexts > 1 or copies > 1"), "contexts")
+        candidates = _stored(stretches.join(contexts, ["seed", "context"]), "candidates")
+        repeats.append(candidates.filter("copies > 1").select("hash", "pick", "start", "n"))
+
+        common = F.col("contexts") > (seed_contexts if left else float("inf"))
+        n_searched, n_common = contexts.filter("contexts > 1").agg(F.count_if(~common), F.count_if(common)).first()
+        if n_searched:
+            n_shards = -(-n_searched // shard_contexts)
+            part = F.pmod("context", F.ceil(F.col("contexts") / seed_contexts))
+            searched = _with_bytes(texts, candidates.filter(~common), length, {
+                "single": F.col("copies") == 1, "spread": F.col("contexts") > seed_contexts,
+                "shard": F.pmod(F.xxhash64("seed", part), F.lit(n_shards)).cast("int")})
+            found = _stored(searched.groupBy("shard").applyInArrow(
+                _search_shard(length), "hash long, pick long, start int, n int, string long"), "repeats")
+            strings = found.filter("string is not null")
+            shared = strings.groupBy("string").agg(F.count(F.lit(1)).alias("shards")).filter("shards > 1").select("string")
+            repeats += [found.filter("string is null").drop("string"),
+                        strings.join(shared, "string").select("hash", "pick", "start", "n")]
+        if not n_common:
+            break
+        parts = F.ceil(F.col("contexts") / seed_contexts).cast("int")
+        crowd = _stored(_with_bytes(texts, candidates.filter(common), length, {
+            "seed": F.col("seed"), "parts": parts, "part": F.pmod("context", parts).cast("int"),
+            "sampled": F.pmod(F.xxhash64("context"), F.ceil(F.col("contexts") / SAMPLED_CONTEXTS)) == 0}), "crowd")
+        others = (crowd.filter("sampled").groupBy("seed")
+                  .applyInArrow(_common_seeds(seed_bytes), "seed long, seeds array<long>, found array<long>")
+                  .join(crowd.groupBy("seed").agg(F.max("parts").alias("parts")), "seed")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+        stretches = (crowd.groupBy("seed", "part").cogroup(others.groupBy("seed", "part"))
+                     .applyInArrow(_rarer_seeds(length, seed_bytes), STRETCHES))
+    return reduce(DataFrame.union, repeats)
+
+
+STRETCHES = "hash long, pick long, seed long, context long, start int, n int"
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _with_bytes(texts: DataFrame, candidates: DataFrame, length: int, fields: dict[str, Column]) -> DataFrame:
+    """One row for each different context with more than one beside it, its bytes and ``fields``."""
     wanted = (candidates.filter("contexts > 1").groupBy("seed", "context", "contexts", "copies")
               .agg(F.min(F.struct("hash", "pick", "start", "n")).alias("one"))
               .select("one.hash", "one.pick", F.struct(
-                  "one.start", "one.n", (F.col("copies") == 1).alias("single"),
-                  (F.col("contexts") > seed_contexts).alias("spread"),
-                  F.pmod(F.xxhash64("seed", part), F.lit(n_shards)).cast("int").alias("shard")).alias("one")))
+                  "one.start", "one.n", *[c.alias(name) for name, c in fields.items()]).alias("one")))
+    kinds = wanted.schema["one"].dataType
     wanted = wanted.groupBy("hash", "pick").agg(F.collect_list("one").alias("wanted"))  # a text's own rows
-    found = (texts.join(wanted, ["hash", "pick"]).dropDuplicates(["hash", "pick"]).select("hash", "pick", "text", "wanted")
-             .mapInArrow(_cut_contexts(length), "hash long, pick long, start int, n int, single boolean, spread boolean,"
-                                                " shard int, bytes binary")
-             .groupBy("shard").applyInArrow(_search_shard(length), "hash long, pick long, start int, n int, string long"))
-    path = scratch_path(spark, "repeats")
-    found.write.parquet(path)
-    found = spark.read.parquet(path)
-    strings = found.filter("string is not null")
-    shared = strings.groupBy("string").agg(F.count(F.lit(1)).alias("shards")).filter("shards > 1").select("string")
-    return (whole.union(found.filter("string is null").drop("string"))
-            .union(strings.join(shared, "string").select("hash", "pick", "start", "n")))
+    return (texts.join(wanted, ["hash", "pick"]).dropDuplicates(["hash", "pick"]).select("hash", "pick", "text", "wanted")
+            .mapInArrow(_cut_contexts(length, list(fields)), ", ".join(
+                ["hash long", "pick long", *(f"{f.name} {f.dataType.simpleString()}" for f in kinds), "bytes binary"])))
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
