@@ -6,8 +6,9 @@ and is handled in blocks of about two megabytes of whole texts, so memory follow
 block (or the longest single text), not the batch.
 
 Words are maximal runs of characters other than space and the controls 9 to 13.
-Hashes are 64-bit: a word's hash is the sum of a random number per byte times a power
-of an odd base, which prefix sums give for all words at once.
+A word's hash is the sum of a random number per byte times a power of a base, modulo the prime
+2^31 - 1 and for two bases, 62 bits in all. Prefix sums give it for all words at once. Modulo a
+power of two that would be cheaper, but there are words that share a hash for every base.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_BYTES = 1 << 21
-MASK = (1 << 64) - 1
-BASE = 0x9E3779B97F4A7C15 | 1
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+PRIME = (1 << 31) - 1
+BASES = (1_342_177_283, 817_504_253)
 
 
 def random_words(seed: int, n: int) -> np.ndarray:
@@ -59,35 +59,53 @@ def text_blocks(column, block_bytes: int = BLOCK_BYTES):
         first = last
 
 
+def _rest(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo ``PRIME``; numpy divides by a constant faster than it takes remainders."""
+    return x - x // np.uint64(PRIME) * np.uint64(PRIME)
+
+
 class Powers:
-    """Powers of the hash base and of its inverse, kept for texts of growing length."""
+    """Powers of the hash bases and of their inverses, kept for texts of growing length."""
 
     def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
+        self.up = self.down = np.ones((2, 1), np.uint64)
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            n = max(n, BLOCK_BYTES + 1)
-            for name, base in (("up", BASE), ("down", BASE_INVERSE)):
-                steps = np.full(n, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+        if self.up.shape[1] < n:
+            n = max(n, 2 * self.up.shape[1])
+            self.up = np.stack([self._of(base, n) for base in BASES])
+            self.down = np.stack([self._of(pow(base, -1, PRIME), n) for base in BASES])
         return self.up, self.down
 
+    @staticmethod
+    def _of(base: int, n: int) -> np.ndarray:
+        out = np.ones(n, np.uint64)
+        done = 1
+        while done < n:
+            more = min(done, n - done)
+            out[done:done + more] = _rest(out[:more] * np.uint64(pow(base, done, PRIME)))
+            done += more
+        return out
+
 
-BYTE_CODES = random_words(1, 256)
+BYTE_CODES = random_words(1, 256) % np.uint64(PRIME)
 
 
 def prefix_sums(data: np.ndarray, powers: Powers) -> np.ndarray:
-    """Running sums from which ``span_hashes`` takes the hash of any span of ``data``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers.get(len(data) + 1)[0][:len(data)], dtype=np.uint64, out=sums[1:])
+    """Running sums, one row per base, from which ``span_hashes`` takes the hash of any span of ``data``."""
+    sums = np.zeros((2, len(data) + 1), np.uint64)
+    codes = BYTE_CODES[data]
+    for row, up in zip(sums, powers.get(len(data) + 1)[0], strict=True):
+        terms = codes * up[:len(data)]
+        np.cumsum((terms & np.uint64(PRIME)) + (terms >> np.uint64(31)), dtype=np.uint64, out=row[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: Powers) -> np.ndarray:
     """Hashes of the spans; equal bytes give equal hashes wherever they lie."""
-    return mix((sums[ends] - sums[starts]) * powers.get(len(sums))[1][starts])
+    first, second = (_rest(_rest(row[ends] - row[starts]) * down[starts])
+                     for row, down in zip(sums, powers.get(sums.shape[1])[1], strict=True))
+    return mix((first << np.uint64(32)) | second)
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,12 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import Powers, prefix_sums, span_hashes, text_blocks, word_spans
+from .arrays import spans_column, text_blocks, word_spans
 
 CAPACITY = 4096
 END_ID = 2
 LEAST_FILL = 0.98
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -34,43 +34,34 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
-        self.tokenizer, self.powers = Tokenizer.from_file(path), Powers()
+        self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        codes = [np.array(e.ids, np.uint32) for e in
-                 self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.array([len(c) for c in codes], np.int64)
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.known: dict[bytes, int] = {}
+        self.limits, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, words: list[bytes]) -> None:
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        codes = [np.array(e.ids, np.uint32) for e in codes]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum([len(c) for c in codes])])
         self.ids = np.concatenate([self.ids, *codes])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and where each text's ids end."""
         starts, ends, owner = word_spans(data, offsets)
-        hashes = span_hashes(prefix_sums(data, self.powers), starts, ends, self.powers)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        words = spans_column(data, starts, ends).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.forget()
-        at = np.searchsorted(self.known, distinct)
-        new = at == len(self.known)
-        new[~new] = self.known[at[~new]] != distinct[~new]
-        if new.any():
-            raw = data.tobytes()
-            self.learn(distinct[new], [raw[a:b].decode() for a, b in zip(
-                starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
-            at = np.searchsorted(self.known, distinct)
-        lengths = self.lengths[at][which]
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            self.learn(new)
+        word = np.array([self.known[w] for w in distinct], np.int64)[np.asarray(words.indices)]
+        lengths = self.limits[word + 1] - self.limits[word]
         total = np.cumsum(lengths)
-        place = np.repeat(self.starts[at][which] - total + lengths, lengths)
+        place = np.repeat(self.limits[word] - total + lengths, lengths)
         ids = self.ids[place + np.arange(len(place))]
         total = np.concatenate([[0], total])
         return ids, total[np.searchsorted(owner, np.arange(len(offsets) - 1), "right")]
