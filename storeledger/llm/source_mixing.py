@@ -3,18 +3,21 @@
 Sizes are summed per source and turned into target sizes; a source's target over its
 size is its repetition rate. Each document is emitted as often as the whole part of the
 rate says, and once more with the remaining fraction as probability, drawn from a hash of
-the document, so reruns give the same mix. All steps are DataFrame expressions.
+the document, so reruns give the same mix. The draws that get a copy are cut off where they
+hold the fraction of the source's words, so small sources come near their targets too. All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.numbering import number_rows
 from ..session import checkpoint_root
 
 BROADCAST_SOURCES = 50_000
+DRAW_BINS = 4096  # what the 12 highest bits of a hash tell apart
 
 
 def word_count(text: Column | str) -> Column:
@@ -52,6 +55,23 @@ def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[float, .
                           F.least("cap", F.col("weight") * F.lit(level)).alias("target"))
 
 
+def _with_cuts(targets: DataFrame, bins: DataFrame) -> DataFrame:
+    """``targets`` with every document's ``whole`` copies, and the ``cut`` below which its draw gets one more.
+
+    The cut is the bin after which the words drawn come nearest to the rest of the target.
+    """
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = targets.withColumn("whole", whole)
+    up_to = Window.partitionBy("of").orderBy("bin")  # at most DRAW_BINS rows a source
+    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    missed = F.struct(F.abs(F.col("drawn") - F.col("rest")).alias("by"), (F.col("bin") + 1).alias("cut"))
+    cuts = (targets.join(bins.select(F.col("source").alias("of"), "bin", "size"), F.col("source").eqNullSafe(F.col("of")))
+            .select("source", "source_size", "target", "whole", "bin", rest.alias("rest"), F.sum("size").over(up_to).alias("drawn"))
+            .groupBy("source", "source_size", "target", "whole", "rest").agg(F.min(missed).alias("best")))
+    return cuts.select("source", "source_size", "target", "whole",
+                       F.when(F.col("best.by") < F.col("rest"), F.col("best.cut")).otherwise(0).alias("cut"))
+
+
 def with_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", seed: int = 17, name: str = "mix", **targets) -> DataFrame:
     """``docs`` with a struct column ``name`` of ``size``, ``source_size``, ``target`` and ``copies``.
@@ -61,14 +81,16 @@ def with_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ``source_targets``. An empty table gives an empty result.
     """
     size = word_count(text_column)
-    shares = source_targets(docs.select(F.col(source_column).alias("source"), size.alias("size")), **targets)
-    shares = shares.select(F.struct("source", "source_size", "target").alias(f"{name}__of"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 52)
+    checkpoint_root(docs.sparkSession)
+    bins = (docs.select(F.col(source_column).alias("source"), size.alias("size"), draw.alias("bin"))
+            .groupBy("source", "bin").agg(F.sum("size").alias("size")).checkpoint())
+    shares = _with_cuts(source_targets(bins, **targets), bins)
+    shares = shares.select(F.struct("source", "source_size", "target", "whole", "cut").alias(f"{name}__of"))
     if shares.count() <= BROADCAST_SOURCES:  # beyond that, the join is planned by measured sizes
         shares = F.broadcast(shares)
     of = F.col(f"{name}__of")
-    rate = F.when(of["source_size"] > 0, of["target"] / of["source_size"]).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
+    copies = of["whole"] + F.when(draw < of["cut"], 1).otherwise(0)
     return (docs.join(shares, docs[source_column].eqNullSafe(of["source"]))
             .withColumn(name, F.struct(size.alias("size"), of["source_size"].alias("source_size"),
                                        of["target"].alias("target"), copies.cast("int").alias("copies")))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.llm import (jobs, near_duplicates, packing, private_data, quality_classifier, quality_rules,
+from storeledger.llm import (arrays, jobs, near_duplicates, packing, private_data, quality_classifier, quality_rules,
                              repeated_passages, source_mixing, token_counts, toxicity, vector_search)
 from storeledger.llm.labelled import labelled_texts
 
@@ -81,7 +81,7 @@ def test_mix_reaches_its_targets(spark, texts):
     got = {r.source: (r.taken, r.target, r.size) for r in rows.collect()}
     # Weights 5, 2, 1, 5 share 1.5 times the whole; two sources stop at twice their size.
     assert [round(got[s][1] / got[s][2], 3) for s in ("a", "b", "c", None)] == [2.0, 1.333, 0.667, 2.0]
-    assert all(abs(taken / target - 1) < 0.08 for taken, target, _ in got.values())
+    assert all(abs(taken - target) <= 40 for taken, target, _ in got.values())  # two documents of 20 words
     emitted = source_mixing.mix_sources(docs)
     assert emitted.columns == docs.columns
     assert emitted.count() == mixed.agg(F.sum("mix.copies")).first()[0]
@@ -89,6 +89,15 @@ def test_mix_reaches_its_targets(spark, texts):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, prose(i, 5 + i * 37 % 200), f"s{i % 19}", 1, "x", "y") for i in range(600)]
+    mixed = source_mixing.with_copies(spark.createDataFrame(rows, SCHEMA)).select("source", "mix.*")
+    assert mixed.filter("copies > 2").count() == 0
+    for r in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"),
+                                         F.max("size").alias("longest")).collect():
+        assert abs(r.taken - r.target) <= r.longest
+
+
 @pytest.mark.parametrize(("text", "kind", "found"), [
     ("mail jo.x@mail.example.com now", "email", "jo.x@mail.example.com"),
     ("mail jo (at) mail [dot] example [dot] com now", "email", "jo (at) mail [dot] example [dot] com"),
@@ -138,7 +147,7 @@ def test_repeats_are_removed_as_by_brute_force(spark, texts):
                 gone[k:k + length] = b"\1" * length
         want[i if i != 3 else None, len(t), bytes(b for b, g in zip(t, gone, strict=True) if not g)] += 1
     docs = make_docs(spark, texts)
-    for seed_contexts in (4000, 1):  # seeds kept in one shard, and spread over several
+    for seed_contexts in (1000, 6):  # all seeds kept, and rarer ones sought for those of several contexts
         found = repeated_passages.remove_repeats(docs, length=length, seed_bytes=12, shard_contexts=3,
                                                  seed_contexts=seed_contexts).collect()
         assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == want
@@ -180,6 +189,20 @@ def test_packing_is_an_exact_round_trip(spark, texts):
     assert max(sequences.values()) <= 256 and padding <= 0.03 * sum(sequences.values())
 
 
+def test_words_that_polynomial_hashes_confuse_get_their_own_tokens():
+    """The Thue-Morse word and its complement share every hash modulo a power of two."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    words = [word, word.translate({97: "b", 98: "a"})]
+    data, offsets = np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, 2049])
+    ids, _ = packing.WordEncoder(path).encode(data, offsets)
+    assert ids.tolist() == Tokenizer.from_file(path).encode(" ".join(words), add_special_tokens=False).ids
+    powers = arrays.Powers()
+    first, second = arrays.span_hashes(arrays.prefix_sums(data, powers), np.array([0, 1025]), np.array([1024, 2049]), powers)
+    assert first != second
+
+
 def test_toxicity_finds_texts_and_sentences(spark):
     insults = ["grumblewort", "snivelpox"]  # made-up insults
     texts, labels = [], []
