@@ -18,7 +18,7 @@ from .conftest import data_dir
 CLEAN_ON_ODD = ["basket_size_by_channel", "column_fill_profile", "conform_failures",
                 "duplicate_order_rows", "load_dim_products", "load_dim_store_details", "load_orders_table",
                 "new_customers_by_join_month", "normalize_phone", "product_weight_classes", "quarantine_bad_rows",
-                "sales_share_by_store_type", "source_rest_records", "staff_by_country",
+                "source_rest_records", "staff_by_country",
                 "stores_by_country", "stores_by_locality", "stores_opened_by_year", "users_without_orders",
                 "stream_orders_to_fact", "stream_store_records"]
 

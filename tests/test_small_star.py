@@ -63,6 +63,24 @@ def test_business_questions(star, name):
     assert [tuple(r) for r in reports.BUSINESS_QUESTIONS[name](star).collect()] == EXPECTED[name]
 
 
+def test_revenue_runs_up_and_grows_over_the_years(spark, star):
+    """Two years and three months; one sale has no time and one no price."""
+    at = dt.datetime
+    times = [("d1", "11", "2019", at(2019, 11, 1)), ("d2", "1", "2020", at(2020, 1, 1)), ("d3", "2", "2020", at(2020, 2, 1))]
+    changed = Star(**{**star.tables(), "dim_date_times": spark.createDataFrame(times, star.dim_date_times.schema)})
+    # 2019: 2 + 1 of p1 at 10.00. 2020: 1 of p1, then 4 of p2 at 2.50, which is listed twice.
+    assert {tuple(r) for r in reports.monthly_running_total(changed).collect()} == {
+        (2019, 11, D("30.00"), D("30.00")), (2020, 1, D("10.00"), D("10.00")), (2020, 2, D("20.00"), D("30.00"))}
+    assert {tuple(r) for r in reports.revenue_year_over_year(changed).collect()} == {
+        (2019, D("30.00"), None, None), (2020, D("30.00"), D("30.00"), 0.0)}
+
+
+def test_streamed_months_equal_the_report(spark):
+    base = data_dir("sf0.001")
+    streamed = {r.month: round(r.total_sales, 2) for r in jobs.stream_sales_by_month(spark, base).collect()}
+    assert streamed == {r.month: r.total_sales for r in jobs.sales_by_month(spark, base).collect()}
+
+
 def test_unread_dimensions_change_no_rows(star):
     twice = Star(**{**star.tables(), "dim_users": star.dim_users.union(star.dim_users)})
     whole = enrich_sales(twice).select("date_uuid", "store_code", "revenue")
