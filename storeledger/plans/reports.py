@@ -56,9 +56,14 @@ def stores_by_locality(star) -> DataFrame:
             .orderBy(F.desc("total_no_stores"), F.asc_nulls_last("locality")))
 
 
-def sales_by_month(star) -> DataFrame:
-    """Rounded revenue per calendar month, all years pooled, largest first."""
-    return (sales_with(star, date_cols=("month",)).groupBy("month")
+def sales_by_month(star, sales: DataFrame | None = None) -> DataFrame:
+    """Rounded revenue per calendar month, all years pooled, largest first.
+
+    Here and below, ``sales`` may give rows with the columns to group by and their ``revenue``,
+    single or summed, in place of the star's.
+    """
+    sales = sales or sales_with(star, date_cols=("month",))
+    return (sales.groupBy("month")
             .agg(F.sum("revenue").alias("_total"))
             .select(round_money("_total").alias("total_sales"), "month", "_total")
             .orderBy(F.desc_nulls_first("_total"), F.asc_nulls_last("month")).drop("_total"))
@@ -78,9 +83,10 @@ def sales_by_channel(star) -> DataFrame:
             .orderBy("numbers_of_sales", "location"))
 
 
-def sales_share_by_store_type(star) -> DataFrame:
+def sales_share_by_store_type(star, sales: DataFrame | None = None) -> DataFrame:
     """Rounded revenue per store type and its percentage of all revenue."""
-    grouped = (sales_with(star, store_cols=("store_type",)).groupBy("store_type")
+    sales = sales or sales_with(star, store_cols=("store_type",))
+    grouped = (sales.groupBy("store_type")
                .agg(F.sum("revenue").cast("decimal(20,2)").alias("_total")))
     # The window runs over one row per store type, not over sales. At this precision the
     # quotient keeps 15 places, so rounding it to two is the only rounding.
@@ -90,9 +96,10 @@ def sales_share_by_store_type(star) -> DataFrame:
             .orderBy(F.desc_nulls_first("_total"), F.asc_nulls_last("store_type")).drop("_total"))
 
 
-def sales_by_year_month(star) -> DataFrame:
+def sales_by_year_month(star, sales: DataFrame | None = None) -> DataFrame:
     """Unrounded revenue for every year and month, largest first."""
-    return (sales_with(star, date_cols=("year", "month")).groupBy("year", "month")
+    sales = sales or sales_with(star, date_cols=("year", "month"))
+    return (sales.groupBy("year", "month")
             .agg(_sum_money().alias("total_sales"))
             .select("total_sales", "year", "month")
             .orderBy(F.desc_nulls_first("total_sales"), "year", "month"))
@@ -106,13 +113,14 @@ def staff_by_country(star) -> DataFrame:
             .orderBy(F.desc_nulls_first("total_staff_numbers"), F.asc_nulls_last("country_code")))
 
 
-def country_sales_by_store_type(star, country: str = "DE") -> DataFrame:
+def country_sales_by_store_type(star, country: str = "DE", sales: DataFrame | None = None) -> DataFrame:
     """Rounded revenue per store type within one country, smallest first."""
-    stores = star.dim_store_details.filter(F.col("country_code") == country).select("store_code", "store_type")
-    return (star.orders_table.join(stores, "store_code", "inner")
-            .join(star.dim_products.select("product_code", "product_price"), "product_code", "left")
-            .withColumn("revenue", revenue())
-            .groupBy("store_type").agg(F.sum("revenue").alias("_total"))
+    if sales is None:
+        stores = star.dim_store_details.filter(F.col("country_code") == country).select("store_code", "store_type")
+        sales = (star.orders_table.join(stores, "store_code", "inner")
+                 .join(star.dim_products.select("product_code", "product_price"), "product_code", "left")
+                 .withColumn("revenue", revenue()))
+    return (sales.groupBy("store_type").agg(F.sum("revenue").alias("_total"))
             .select(round_money("_total").alias("total_sales"), "store_type",
                     F.lit(country).alias("country_code"), "_total")
             .orderBy(F.asc_nulls_last("_total"), "store_type").drop("_total"))
