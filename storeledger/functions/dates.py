@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col_of
@@ -28,6 +28,8 @@ OTHER_DATE_LAYOUTS = (
     ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
 )
 
+MONTH_FIRST, DAY_FIRST = OTHER_DATE_LAYOUTS[:2]
+
 _TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
@@ -49,6 +51,39 @@ def parse_mixed_dates(c, layouts=DATE_LAYOUTS) -> Column:
     return F.coalesce(*([out] if by_shape else []), *bare) if bare else out
 
 
+def infer_date_layouts(df: DataFrame, columns: list[str],
+                       layouts=DATE_LAYOUTS + OTHER_DATE_LAYOUTS) -> tuple[dict[str, tuple], DataFrame]:
+    """Find out whether day or month comes first in columns whose form nobody has stated.
+
+    Of two numbers before a year, the day is first if some value is a real date only that way
+    and none only the other way, else the month. One pass over ``df`` tells for all columns.
+    Returns the layouts to read each column with, and a report ``(column_name, first, form,
+    found)`` of the order chosen and the values in each form; a form of NULL counts the texts
+    that are no date in any form.
+    """
+    spark, counts = df.sparkSession, []
+    for i, c in enumerate(columns):
+        month, day = (F.when(F.col(c).rlike(shape), F.try_to_date(F.col(c), form)) for form, shape in (MONTH_FIRST, DAY_FIRST))
+        counts += [F.count_if(month.isNull() & day.isNotNull()).alias(f"day{i}"),
+                   F.count_if(month.isNotNull() & day.isNull()).alias(f"month{i}")]
+        form = F.coalesce(*[F.when(F.col(c).rlike(shape) & F.try_to_date(F.col(c), form).isNotNull(), form)
+                            for form, shape in layouts])
+        counts += [F.count_if(form == name).alias(f"form{i}_{k}") for k, (name, _) in enumerate(layouts)]
+        counts.append(F.count_if(F.col(c).isNotNull() & form.isNull()).alias(f"none{i}"))
+    found = df.agg(*counts).first()
+    others = tuple(x for x in layouts if x not in (MONTH_FIRST, DAY_FIRST))
+    chosen, report = {}, []
+    for i, c in enumerate(columns):
+        day_first = found[f"day{i}"] > 0 and not found[f"month{i}"]
+        chosen[c] = (*others, *((DAY_FIRST, MONTH_FIRST) if day_first else (MONTH_FIRST, DAY_FIRST)))
+        by_form = {name: found[f"form{i}_{k}"] for k, (name, _) in enumerate(layouts)}
+        if day_first:  # all values between slashes are read in the order chosen
+            by_form[DAY_FIRST[0]] += by_form.pop(MONTH_FIRST[0])
+        by_form[None] = found[f"none{i}"]
+        report += [(c, "day" if day_first else "month", form, n) for form, n in by_form.items() if n]
+    return chosen, spark.createDataFrame(report, "column_name string, first string, form string, found long")
+
+
 def parse_time_of_day(c) -> tuple[Column, Column, Column]:
     """Hours, minutes and seconds of an ``H:M:S`` text, each NULL when out of range."""
     c = col_of(c)

@@ -101,8 +101,8 @@ def load_dim_date_times(spark: SparkSession, base_dir: str, out_dir: str | None
     assemble timestamps, and write ``dim_date_times``."""
     if json_path:
         from .schemas import RAW_DATE_TIMES
-        from .sources.files import read_json_documents
-        raw = conform_raw(read_json_documents(spark, json_path, RAW_DATE_TIMES.fieldNames())
+        from .sources.large_json import read_large_json
+        raw = conform_raw(read_large_json(spark, json_path, RAW_DATE_TIMES.fieldNames())
                           .select(*RAW_DATE_TIMES.fieldNames()), "raw_date_times")
     else:
         raw = read_raw(spark, base_dir, "raw_date_times")

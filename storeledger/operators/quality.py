@@ -49,12 +49,17 @@ def orphan_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None =
 
 def check_foreign_key(tables: dict[str, DataFrame], fact: str = "orders_table",
                       keys: dict[str, str] = FOREIGN_KEYS) -> DataFrame:
-    """One row per (fact key column, key value) with no matching dimension row."""
-    return _union([
-        orphan_keys(tables[fact], k, tables[d]).select(
-            F.lit(k).alias("key_column"), F.col("key_value").cast("string"), F.col("fact_rows").cast("bigint"))
-        for k, d in keys.items()
-    ])
+    """One row per (fact key column, key value) with no matching dimension row.
+
+    All keys are counted in one pass over the fact, and combined before they are shuffled.
+    """
+    def entry(column: str):
+        return F.struct(F.lit(column).alias("key_column"), F.col(column).cast("string").alias("key_value"))
+
+    carried = (tables[fact].select(F.explode(F.array(*map(entry, keys))).alias("k")).select("k.*")
+               .filter("key_value IS NOT NULL").groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("fact_rows")))
+    known = _union([tables[d].select(entry(k).alias("k")).select("k.*") for k, d in keys.items()])
+    return carried.join(known.filter("key_value IS NOT NULL").distinct(), ["key_column", "key_value"], "left_anti")
 
 
 def key_violation_counts(tables: dict[str, DataFrame], fact: str = "orders_table") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cards import clean_card_number
-from ..functions.dates import DATE_LAYOUTS, assemble_timestamp, parse_mixed_dates
+from ..functions.dates import DATE_LAYOUTS, assemble_timestamp, infer_date_layouts, parse_mixed_dates
 from ..functions.errors import with_checked
 from ..functions.measures import availability, classify_weight, parse_price, weight_to_kg
 from ..functions.phones import normalize_phone
@@ -65,6 +65,18 @@ def customer_dates(raw: DataFrame, date_layouts=DATE_LAYOUTS) -> DataFrame:
         "index", *[parse_mixed_dates(c, date_layouts).alias(c) for c in ("date_of_birth", "join_date")])
 
 
+def customer_dates_of_any_form(raw: DataFrame, report_path: str | None = None) -> DataFrame:
+    """``customer_dates`` for columns whose form nobody has stated, see ``infer_date_layouts``.
+
+    Its report is written to ``report_path`` if one is given.
+    """
+    customers, columns = raw.dropDuplicates(["index"]), ["date_of_birth", "join_date"]
+    layouts, report = infer_date_layouts(customers, columns)
+    if report_path:
+        report.write.parquet(report_path)
+    return customers.select("index", *[parse_mixed_dates(c, layouts[c]).alias(c) for c in columns])
+
+
 def clean_cards(raw: DataFrame, on_error: str = "fail", drop_empty_page_columns: bool = False,
                 date_layouts=DATE_LAYOUTS) -> DataFrame:
     """Card dimension: repair merged number/expiry cells and marked numbers, drop junk rows.

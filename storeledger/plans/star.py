@@ -14,6 +14,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.commits import file_system
 from ..sources.raw import read_raw
 from . import loads
 
@@ -27,6 +28,9 @@ class Star:
     dim_store_details: DataFrame
     dim_products: DataFrame
 
+    # Per dimension, its keys listed more than once; set for stored builds.
+    repeated_keys = None
+
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
@@ -80,8 +84,17 @@ def build_star(spark: SparkSession, base_dir: str, on_error: str = "fail") -> La
 
 
 def read_star(spark: SparkSession, star_dir: str) -> Star:
-    """A star written by ``write_star``."""
-    return Star(**{f.name: spark.read.parquet(f"{star_dir}/{f.name}") for f in fields(Star)})
+    """A star written by ``write_star``.
+
+    The build knows which keys its dimensions repeat, so reports over it need not look first.
+    """
+    star = Star(**{f.name: spark.read.parquet(f"{star_dir}/{f.name}") for f in fields(Star)})
+    fs, place = file_system(spark, f"{star_dir}/_repeats")
+    if fs.exists(place):
+        star.repeated_keys = {
+            table: spark.read.schema(f"{key} string, __matches int").parquet(f"{star_dir}/_repeats/{table}")
+            for table, key in DIMENSION_KEYS.items()}
+    return star
 
 
 def revenue(price="product_price", quantity="product_quantity"):
@@ -99,20 +112,27 @@ DIMENSION_KEYS = {"dim_date_times": "date_uuid", "dim_users": "user_uuid", "dim_
 GATHERED_REPEATS = 100_000
 
 
-def repeat_for_matches(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def repeated_keys(dimension: DataFrame, key: str) -> DataFrame:
+    """Keys listed more than once, with the number of their rows as ``__matches``."""
+    return (dimension.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).cast("int").alias("__matches")).filter("__matches > 1"))
+
+
+def repeat_for_matches(sales: DataFrame, dimension: DataFrame, key: str, repeats: DataFrame | None = None) -> DataFrame:
     """Repeat each sale as often as a left join with ``dimension`` would, without that join.
 
-    Only keys listed more than once matter. They are few as a rule; up to ``GATHERED_REPEATS``
-    of them become a table of known size, which the planner sends to the sales if it is under
-    the session's broadcast threshold, so that these do not move.
+    Only keys listed more than once matter. Stored ``repeats`` are joined as they are. Without
+    them the dimension is looked through now: up to ``GATHERED_REPEATS`` keys become a table of
+    known size. Either way the planner sends a table under the session's broadcast threshold to
+    the sales, so that these do not move.
     """
-    repeats = (dimension.filter(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.count(F.lit(1)).cast("int").alias("__matches")).filter("__matches > 1"))
-    found = repeats.limit(GATHERED_REPEATS + 1).toArrow()
-    if not found.num_rows:
-        return sales
-    if found.num_rows <= GATHERED_REPEATS:
-        repeats = sales.sparkSession.createDataFrame(found)
+    if repeats is None:
+        repeats = repeated_keys(dimension, key)
+        found = repeats.limit(GATHERED_REPEATS + 1).toArrow()
+        if not found.num_rows:
+            return sales
+        if found.num_rows <= GATHERED_REPEATS:
+            repeats = sales.sparkSession.createDataFrame(found)
     times = F.array_repeat(F.lit(True), F.coalesce("__matches", F.lit(1)))
     return sales.join(repeats, key, "left").withColumn("__match", F.explode(times)).drop("__matches", "__match")
 
@@ -150,7 +170,8 @@ def enrich_sales(star, extra: dict[str, list[str]] | None = None, reads: tuple[s
         if reads is None or table in reads:
             wide = wide.join(dim(table, key, cols).withColumnsRenamed(names), key, "left")
         else:
-            wide = repeat_for_matches(wide, getattr(star, table).select(key), key)
+            stored = getattr(star, "repeated_keys", None) or {}
+            wide = repeat_for_matches(wide, getattr(star, table).select(key), key, stored.get(table))
     if "product_price" in wide.columns:
         wide = wide.withColumn("revenue", revenue())
     extras = [c for cols in extra.values() for c in cols if c not in ENRICHED_COLUMNS]
@@ -206,6 +227,8 @@ def write_star(star, out_root: str, build_id: str, checks=None, validate: bool =
         if too_long:
             raise ValueError("declared text lengths exceeded: " +
                              ", ".join(f"{r['table_name']}.{r['column_name']} ({r['too_long']})" for r in too_long))
+    for table, key in DIMENSION_KEYS.items():
+        repeated_keys(written[table], key).write.mode("overwrite").parquet(f"{target}/_repeats/{table}")
     if checks is not None:
         (checks(written) if callable(checks) else checks).write.mode("overwrite").parquet(f"{target}/_checks")
     marker = spark.createDataFrame([(build_id, json.dumps(sorted(tables)))], "build_id string, tables string")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from storeledger.functions import dates
 from storeledger.functions import (assemble_timestamp, availability, canonical_uuid, classify_weight,
                                    clean_card_number, expiry_end, fix_country_code, flatten_lines,
                                    full_match, is_null_text, normalize_phone, nullify, parse_mixed_dates,
@@ -151,3 +152,16 @@ def test_age_in_whole_years(spark):
     df = spark.createDataFrame([(dt.date(2000, 3, 9), dt.date(2020, 3, 9)), (dt.date(2000, 3, 9), dt.date(2020, 3, 8)),
                                 (dt.date(2000, 2, 29), dt.date(2021, 2, 28))], "b date, s date")
     assert [r[0] for r in df.select(whole_years_between("b", "s")).collect()] == [20, 19, 20]
+
+
+@pytest.mark.parametrize(("values", "first", "read"), [
+    (["31/12/2020", "03/04/2020", None, "x"], "day", ["2020-12-31", "2020-04-03", None, None]),
+    (["12/31/2020", "03/04/2020", "31/12/2020", "31/31/2020"], "month", ["2020-12-31", "2020-03-04", "2020-12-31", None]),
+    (["03/04/2020", "2020-05-06", "07 Jan 2020", "20200809"], "month", ["2020-03-04", "2020-05-06", "2020-01-07", "2020-08-09"])])
+def test_date_order_is_found_from_the_values(spark, values, first, read):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, d string").repartition(3)
+    layouts, report = dates.infer_date_layouts(df, ["d"])
+    found = df.select("i", dates.parse_mixed_dates("d", layouts["d"]).cast("string").alias("d")).orderBy("i").collect()
+    assert [r.d for r in found] == read
+    rows = report.collect()
+    assert {r["first"] for r in rows} == {first} and sum(r.found for r in rows) == sum(v is not None for v in values)
