@@ -97,7 +97,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, held_out = _read(spark, base_dir, "documents"), _held_out(4, 2)
     model = toxicity.fit_toxicity(labelled_texts(docs, _read(spark, base_dir, "labels"), "toxic", ~held_out))
     return (toxicity.score_toxicity(docs, model)
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
                     "sentences"))
 
 

@@ -22,6 +22,7 @@ from .arrays import LOWER, Powers, prefix_sums, span_hashes, text_blocks, token_
 
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)
+TOXIC_SCORE = 0.3
 LEAST_Z = 5.0
 LEAST_TEXTS = 5
 LEAST_LIFT = 3.0  # long texts hold more of every word and are toxic more often
@@ -207,7 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
         run, f"doc_id {kind}, score double, sentences array<struct<start: long, end: long, score: double>>")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5, text_column: str = "text",
+def drop_toxic(docs: DataFrame, model: ToxicityModel, most: float = TOXIC_SCORE, text_column: str = "text",
                bits: int = FEATURE_BITS) -> DataFrame:
     """``docs`` without the rows whose text scores ``most`` or higher; all columns stay."""
     place = docs.columns.index(text_column)
