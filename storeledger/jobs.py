@@ -7,6 +7,7 @@ checkpoint folder unless given an output folder, and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -319,6 +320,12 @@ def cards_in_two_places(spark: SparkSession, base_dir: str, max_kmh: float = 900
                                         build_star(spark, base_dir).dim_store_details, max_kmh)
 
 
+def repair_miskeyed_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments with an unknown card number and the known card they were meant for."""
+    return payments.repair_miskeyed_cards(read_raw(spark, base_dir, "raw_cards"),
+                                          spark.read.parquet(table_path(base_dir, "card_payments")))
+
+
 def stream_double_charges(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           within_seconds: int = 600) -> DataFrame:
     """Payments charged twice within ten minutes, from the stream of payments."""
@@ -414,6 +421,18 @@ def stream_store_records(spark: SparkSession, base_dir: str, out_dir: str | None
     return st.read_result(spark, f"{root}/result", st.STORE_RECORD_SCHEMA)
 
 
+def stream_sales_with_times(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order with the time of its sale, from the streams of orders and of sale times."""
+    from .schemas import RAW_DATE_TIMES, RAW_ORDERS
+    from .streaming.orders import read_table_stream
+    from .streaming.sale_times import read_sales, sales_with_times
+    root = out_dir or scratch_path(spark, "timed-sales")
+    sales_with_times(read_table_stream(spark, base_dir, "raw_orders", RAW_ORDERS),
+                     read_table_stream(spark, base_dir, "raw_date_times", RAW_DATE_TIMES), f"{root}/sales",
+                     f"{root}/_checkpoint")
+    return read_sales(spark, f"{root}/sales")
+
+
 def append_orders_batch(spark: SparkSession, base_dir: str, fact_root: str | None = None,
                         batch_id: str | None = None) -> DataFrame:
     """Append the raw orders delivery to the fact exactly once and return the fact.
@@ -444,6 +463,18 @@ def predict_product_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.predict_product_removal(build_star(spark, base_dir))
 
 
+def predict_customer_return(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2022, 1, 1),
+                            out_dir: str | None = None) -> DataFrame:
+    """Every customer's estimated probability of buying again within a year of ``cutoff``.
+
+    The trained model and its error on held-out customers are kept in ``out_dir``.
+    """
+    from .plans import customer_return
+    star = rejects.split_star(rejects.mark_rows({n: read_raw(spark, base_dir, n) for n in RAW_SOURCES}))
+    return customer_return.predict_customer_return(customer_return.customer_sales(star), cutoff,
+                                                   out_dir or scratch_path(spark, "customer-return"))
+
+
 def forecast_monthly_revenue(spark: SparkSession, base_dir: str, horizon: int = 12) -> DataFrame:
     """Monthly revenue history with a trend-and-season forecast for the coming months."""
     from .plans import models

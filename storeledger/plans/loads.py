@@ -155,7 +155,12 @@ def clean_products(raw: DataFrame, on_error: str = "fail", date_layouts=DATE_LAY
 
 
 def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
-    """Sale-time dimension: drop junk rows, unpad date parts, assemble each sale's timestamp.
+    """Sale-time dimension: the ``sale_times`` without repeated rows."""
+    return sale_times(raw, on_error).distinct()
+
+
+def sale_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Drop junk rows of the sale times, unpad date parts, assemble each sale's timestamp.
 
     ``date_uuid`` is only lower-cased: the sale-time feed delivers hyphenated ids.
     """
@@ -177,7 +182,7 @@ def clean_date_times(raw: DataFrame, on_error: str = "fail") -> DataFrame:
         "time_period",
         F.lower("date_uuid").alias("date_uuid"),
         "datetime",
-    ).distinct()
+    )
 
 
 def clean_orders(raw: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -49,3 +49,46 @@ def cards_in_two_places(payments: DataFrame, stores: DataFrame, max_kmh: float =
             .filter(F.col("distance_km") > F.lit(float(max_kmh)) * F.col("hours"))
             .select("payment_id", F.col("previous.payment_id").alias("previous_payment_id"), "distance_km",
                     (F.col("paid_at") - F.col("previous.paid_at")).alias("gap")))
+
+
+def repair_miskeyed_cards(raw_cards: DataFrame, payments: DataFrame) -> DataFrame:
+    """For each payment with an unknown card number, the known card it was meant for.
+
+    A known number is a candidate if one slip makes it the payment's: a digit left out, added,
+    wrong, or swapped with its neighbour. ``card_number`` is filled where there is just one.
+    Both sides are joined on what a slip leaves unchanged, so the work is a few dozen keys a
+    number and no pair is compared that doesn't match.
+    """
+    cards = split_merged_column(raw_cards, MERGED_CARD_COLUMN, ("card_number", "expiry_date"))
+    known = cards.select(digits_only("card_number").alias("known")).filter("known <> ''").distinct()
+    paid = (payments.dropDuplicates(["payment_id"]).select("payment_id", digits_only("card_number").alias("typed"))
+            .filter("typed <> ''").join(known, F.col("typed") == F.col("known"), "left_anti"))
+
+    def without(number, place):
+        return F.concat(F.substring(number, F.lit(1), place - 1), F.substr(number, place + 1))
+
+    def swapped(number, place):
+        return F.concat(F.substring(number, F.lit(1), place - 1), F.substring(number, place + 1, F.lit(1)),
+                        F.substring(number, place, F.lit(1)), F.substr(number, place + 2))
+
+    def each(number, places, key):
+        return F.transform(places, lambda place: key(F.col(number), place))
+
+    def keys(number, *more):
+        places = F.sequence(F.lit(1), F.length(number))
+        wrong = each(number, places, lambda n, p: F.concat(p.cast("string"), F.lit(":"), without(n, p)))
+        return F.explode(F.array_distinct(F.concat(wrong, *more))).alias("key")
+
+    def marked(mark, number, key=without, last=0):
+        places = F.filter(F.sequence(F.lit(1), F.length(number)), lambda p: p <= F.length(number) - last)
+        return each(number, places, lambda n, p: F.concat(F.lit(mark), key(n, p)))
+
+    # "-" marks known numbers short of a digit, "=" whole ones.
+    typed = paid.select("typed").distinct().select("typed", keys(
+        "typed", F.array(F.concat(F.lit("-"), "typed")), marked("=", "typed"), marked("=", "typed", swapped, 1)))
+    meant = known.select("known", keys("known", F.array(F.concat(F.lit("="), "known")), marked("-", "known")))
+    found = (typed.join(meant, "key").groupBy("typed")
+             .agg(F.count_distinct("known").alias("candidates"), F.max("known").alias("known")))
+    return (paid.join(found, "typed", "left")
+            .select("payment_id", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"),
+                    F.when(F.col("candidates") == 1, F.col("known")).alias("card_number")))

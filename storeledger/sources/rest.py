@@ -32,6 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOG_SCHEMA = "store_index bigint, status int, fetched_at timestamp_ntz, body string"
+ANSWER_SCHEMA = "store_index bigint, requests bigint, status int, fetched_at timestamp_ntz, body string"
 
 
 def _get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
@@ -49,6 +50,17 @@ def _get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
             {"message": type(err).__name__})
 
 
+def _responses(url: str, headers: dict, retries: int, timeout: float, time_limit: float):
+    """``(status, fetched_at, body)`` of every request for ``url``, until one succeeds or none is left."""
+    deadline = time.monotonic() + time_limit
+    for attempt in range(retries + 1):
+        status, body = _get(url, headers, timeout)
+        yield status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body
+        if status == 200 or time.monotonic() >= deadline:
+            break
+        time.sleep(min(2 ** attempt * 0.1, max(0.0, deadline - time.monotonic())))
+
+
 class StoreRange(InputPartition):
     def __init__(self, start: int, end: int):
         self.start, self.end = start, end
@@ -76,13 +88,9 @@ class StoreApiReader(DataSourceReader):
 
     def read(self, partition: StoreRange):
         for index in range(partition.start, partition.end):
-            deadline = time.monotonic() + self.time_limit
-            for attempt in range(self.retries + 1):
-                status, body = _get(f"{self.endpoint}{index}", self.headers, self.timeout)
-                yield (index, status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
-                if status == 200 or time.monotonic() >= deadline:
-                    break
-                time.sleep(min(2 ** attempt * 0.1, max(0.0, deadline - time.monotonic())))
+            for response in _responses(f"{self.endpoint}{index}", self.headers, self.retries, self.timeout,
+                                       self.time_limit):
+                yield index, *response
 
 
 class StoreApiDataSource(DataSource):
@@ -113,3 +121,23 @@ def fetch_store_log(spark: SparkSession, endpoint: str, count_endpoint: str | No
     for name, value in options.items():
         reader = reader.option(name, str(value))
     return reader.load()
+
+
+def web_api(endpoint: str, headers: dict | None = None, parallel: int = 64, retries: int = 3, timeout: float = 10,
+            time_limit: float = 60):
+    """The function with which ``store_fetch.fetch_stores`` asks the web API, ``parallel`` stores at a time.
+
+    Each store is requested until it answers 200, at most ``retries`` times more than once.
+    """
+    def fetch(batches):
+        import pyarrow as pa
+        kinds = pa.schema([("store_index", pa.int64()), ("requests", pa.int64()), ("status", pa.int32()),
+                           ("fetched_at", pa.timestamp("us")), ("body", pa.string())])
+        for batch in batches:
+            for index in batch.column(0).to_pylist():
+                got = list(_responses(f"{endpoint.rstrip('/')}/{index}", headers or {}, retries, timeout, time_limit))
+                yield pa.record_batch([[value] for value in (index, len(got), *got[-1])], schema=kinds)
+
+    def ask(stores: DataFrame) -> DataFrame:
+        return stores.repartition(parallel, "store_index").mapInArrow(fetch, ANSWER_SCHEMA)
+    return ask

@@ -4,9 +4,12 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from storeledger.plans import models
+from storeledger.plans.customer_return import predict_customer_return
 from storeledger.plans.star import Star
 from storeledger.schemas import (DIM_CARD_DETAILS, DIM_DATE_TIMES, DIM_PRODUCTS, DIM_STORE_DETAILS, DIM_USERS,
                                  ORDERS_TABLE)
@@ -75,3 +78,33 @@ def test_removal_score_ranks_held_out_products(spark):
     neg = [r.removal_score for r in test if r.still_available]
     pairs = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert pairs / (len(pos) * len(neg)) > 0.9
+
+
+def test_customer_return_is_learnt_from_earlier_years_only(spark, tmp_path):
+    rng, cutoff, sales = random.Random(3), dt.datetime(2020, 1, 1), []
+    for i in range(300):  # a third buys often, the others hardly ever
+        for _ in range(30 if i % 3 == 0 else 2):
+            sales.append((f"u{i}", dt.datetime(2012, 1, 1) + dt.timedelta(hours=rng.randrange(10 * 365 * 24))))
+    sales += [("new", cutoff), ("edge", cutoff - dt.timedelta(seconds=1)), ("edge", dt.datetime(2021, 1, 1))]
+    rows = spark.createDataFrame(sales, "user_uuid string, datetime timestamp_ntz")
+    whole = predict_customer_return(rows, cutoff, str(tmp_path / "whole")).collect()
+    want = {u: (sum(t < cutoff for v, t in sales if v == u),
+                any(cutoff <= t < dt.datetime(2021, 1, 1) for v, t in sales if v == u)) for u, _ in sales}
+    assert {r.user_uuid: (r.sales, r.returned) for r in whole} == {u: w for u, w in want.items() if w[0]}
+
+    past = predict_customer_return(rows.filter(F.col("datetime") < F.lit("2020-01-01").cast("timestamp_ntz")),
+                                   cutoff, str(tmp_path / "past")).collect()
+    chance = {r.user_uuid: r.probability for r in whole}
+    assert {r.user_uuid: pytest.approx(r.probability, abs=1e-6) for r in past} == chance
+    assert not any(r.returned for r in past)
+    found = spark.read.parquet(str(tmp_path / "whole" / "held_out_error")).first()
+    assert found.customers > 30 and found.error < 0.8 * found.error_of_share
+    assert PipelineModel.load(str(tmp_path / "whole" / "model")).stages
+
+
+def test_customer_return_without_a_past(spark, tmp_path):
+    day = dt.datetime(2020, 1, 1)
+    rows = spark.createDataFrame([("a", day - dt.timedelta(days=9)), ("a", day)], "user_uuid string, datetime timestamp_ntz")
+    found = predict_customer_return(rows, day, str(tmp_path / "new")).collect()
+    assert [tuple(r) for r in found] == [("a", 1, True, 0.5)]
+    assert predict_customer_return(rows.limit(0), day, str(tmp_path / "none")).count() == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.dates import DATE_LAYOUTS, OTHER_DATE_LAYOUTS, parse_mixed_dates
 from storeledger.operators.sequence import with_previous
 from storeledger.plans.history import apply_snapshot, read_history
+from storeledger.plans.payments import repair_miskeyed_cards
 from storeledger.schemas import CARD_PAYMENTS
 from storeledger.sources.named_tables import read_table, save_table
 from storeledger.streaming.orders import read_stream
@@ -92,3 +93,28 @@ def test_other_date_forms_are_read_when_named(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", parse_mixed_dates("t", DATE_LAYOUTS + OTHER_DATE_LAYOUTS).alias("d")).collect()
     assert {r.t: r.d for r in got} == {t: dt.date(*d) if d else None for t, d in texts.items()}
+
+
+def test_miskeyed_cards_match_every_single_slip(spark):
+    """Short numbers of few digits, so that many lie one slip apart."""
+    def slips(number):
+        cut = [(number[:i], number[i:]) for i in range(len(number) + 1)]
+        return ({a + b[1:] for a, b in cut if b} | {a + d + b[1:] for a, b in cut if b for d in "0123456789"}
+                | {a + d + b for a, b in cut for d in "0123456789"}
+                | {a + b[1] + b[0] + b[2:] for a, b in cut if len(b) > 1})
+
+    known = ["0121", "121", "1122", "20", "7", "01-2 1"]
+    typed = ["0112", "211", "12", "1", "", None, "02", "0121", "1212", "11-22", "99999", "0 1 2 2"]
+    cards = spark.createDataFrame([(n, None, None) for n in known] + [(None, None, "2 09/22"), (None, None, None)],
+                                  "card_number string, expiry_date string, card_number_expiry_date string")
+    paid = spark.createDataFrame([*enumerate(typed), (0, typed[0])], "payment_id long, card_number string")
+    digits = {"".join(c for c in n if c.isdigit()) for n in known} | {"2"}
+    want = set()
+    for i, number in enumerate(typed):
+        number = "".join(c for c in number or "" if c.isdigit())
+        if number and number not in digits:
+            found = slips(number) & digits
+            want.add((i, len(found), min(found) if len(found) == 1 else None))
+    assert {n for _, n, _ in want} >= {0, 1, 2}
+    found = repair_miskeyed_cards(cards, paid).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want

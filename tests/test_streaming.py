@@ -11,6 +11,7 @@ from storeledger.plans.star import build_star
 from storeledger.schemas import RAW_ORDERS, STORE_RESPONSES
 from storeledger.sources.raw import read_raw
 from storeledger.streaming import orders as st
+from storeledger.streaming.sale_times import read_sales, sales_with_times
 
 from .conftest import data_dir
 
@@ -117,3 +118,31 @@ def test_daily_revenue_stream_counts_late_sales_once_across_restarts(spark, tmp_
                   F.sum((F.col("product_price") * F.col("product_quantity")).cast("decimal(18,2)"))
                   .cast("decimal(38,2)").alias("t")))
     assert got == {r.d: (r.n, r.t) for r in batch.collect()}
+
+
+def test_sale_times_reach_their_orders_whichever_comes_first(spark, tmp_path):
+    ids = [f"{i:08d}-0000-0000-0000-00000000000a" for i in range(4)]  # made up for the test
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    orders_schema, times_schema = "level_0 long, date_uuid string", ("timestamp string, month string, year string, "
+                                                                     "day string, time_period string, date_uuid string")
+    for name, schema in (("orders", orders_schema), ("times", times_schema)):
+        spark.createDataFrame([], schema).write.parquet(f"{inbox}/{name}")
+
+    def deliver(name, schema, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{inbox}/{name}")
+        sales_with_times(st.read_stream(spark, f"{inbox}/orders", orders_schema),
+                         st.read_stream(spark, f"{inbox}/times", times_schema), out, ckpt)
+        return {r.level_0: (r.date_uuid, r.datetime and r.datetime.hour) for r in read_sales(spark, out).collect()}
+
+    def at(hour, sale):
+        return f"{hour}:00:00", "3", "2020", "5", "Morning", sale
+
+    first = [(1, ids[0].upper()), (1, ids[0].upper()), (2, ids[1].replace("-", "")), (3, None), (4, "no id")]
+    found = deliver("orders", orders_schema, first)
+    assert found == {level: (sale, None) for level, sale in first}
+    found = deliver("times", times_schema, [at("09", ids[0]), at("08", ids[0]), at("11", ids[2]), at("99", ids[1])])
+    assert found[1] == (ids[0].upper(), 8) and found[2][1] is None
+    found = deliver("orders", orders_schema, [(5, ids[2]), (6, ids[0])])
+    assert (found[5][1], found[6][1]) == (11, 8)
+    found = deliver("times", times_schema, [at("07", ids[0]), at("10", ids[1])])
+    assert {level: hour for level, (_, hour) in found.items()} == {1: 7, 2: 10, 3: None, 4: None, 5: 11, 6: 7}
