@@ -1,14 +1,4 @@
-"""Frequent items in one pass with bounded memory.
-
-Each partition keeps a Misra-Gries summary of at most ``k`` counters, fed a batch
-at a time: batch counts are added in, and when more than ``k`` items are held the
-(k+1)-th largest count is subtracted from all and non-positive counters dropped.
-A summary undercounts every item by at most ``rows / (k + 1)`` and such summaries
-merge by addition, so with ``k = ceil(10 / support)`` the merged estimate of every
-item is within ``support * n / 10`` of its true count. The per-partition work runs
-in ``mapInPandas`` (vectorised value counts per Arrow batch); the merge is an
-ordinary aggregation over at most ``k`` rows per partition.
-"""
+"""Frequent items in one pass with bounded memory."""
 
 from __future__ import annotations
 
@@ -17,48 +7,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
-
-def _summarize(column: str, k: int):
-    def run(batches):
-        import pandas as pd
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[column].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"item": pd.Series(summary.index, dtype="object").astype(str),
-                            "estimated_count": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"item": pd.Series([None], dtype="object"), "estimated_count": [0], "rows": [rows]})
-    return run
-
-
-def frequent_items_summary(df: DataFrame, column: str, support: float) -> DataFrame:
-    """Merged summary ``(item, estimated_count)`` plus one NULL-item row with the total ``rows``."""
-    k = math.ceil(10.0 / support)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarize(column, k), "item string, estimated_count long, rows long")
-    return parts.groupBy("item").agg(F.sum("estimated_count").alias("estimated_count"),
-                                     F.sum("rows").alias("rows"))
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.002) -> DataFrame:
     """Items on at least ``support * n`` rows (and none under half that), with estimates.
 
-    ``n`` counts all rows, NULL items included; NULL items are never reported.
+    ``n`` counts all rows, NULL items included; NULL items are never reported. Spark's
+    ``approx_top_k`` errs by at most 3.5 n over the items it tracks, so enough are tracked to
+    keep every estimate within ``support * n / 10``. ``support`` can't be below 0.000035.
     """
-    # The merged summary is small (at most k rows per partition); a reliable
-    # checkpoint keeps it through executor loss and lets both uses read it once.
-    checkpoint_root(df.sparkSession)
-    summary = frequent_items_summary(df, column, support).checkpoint()
-    n = summary.filter(F.col("item").isNull()).select("rows").first()
-    n = int(n[0]) if n else 0
-    threshold = 0.9 * support * n
-    return (summary.filter(F.col("item").isNotNull() & (F.col("estimated_count") >= F.lit(threshold)))
-            .select(F.col("item").alias(column), "estimated_count"))
+    tracked, most = math.ceil(35 / support), math.ceil(2 / support)
+    item = F.col(column).cast("string")
+    found = df.select(item.alias("item")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(item, {most}, {tracked}) FILTER (WHERE item IS NOT NULL)").alias("top"))
+    return (found.select("n", F.inline("top"))
+            .filter(F.col("count") >= F.lit(0.9 * support) * F.col("n"))
+            .select(F.col("item").alias(column), F.col("count").alias("estimated_count")))

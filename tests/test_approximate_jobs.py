@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger import jobs
+from storeledger.operators.sketches import heavy_hitters
 from storeledger.plans.star import build_star, enrich_sales
 
 from .conftest import data_dir
@@ -99,3 +100,17 @@ def test_late_order_rows_match_block_quartile_fences(spark):
         q1, q3 = np.percentile([m[2] for m in members], [25, 75])
         expected.update((m[0], m[1]) for m in members if m[2] < q1 - 3 * (q3 - q1))
     assert got == expected and sum(expected.values()) > 0
+
+
+def test_frequent_items_among_more_than_are_tracked(spark):
+    """A quarter of a million rare items, beside some on 0.5 to 3 times the wanted share of rows."""
+    shares = {f"p{i}": 300 * i for i in range(1, 12)}
+    common = [(code,) for code, rows in shares.items() for _ in range(rows)]
+    rows = (spark.range(250_000).selectExpr("concat('rare ', id) code")
+            .union(spark.createDataFrame(common, "code string")).orderBy(F.xxhash64("code", F.rand(1))))
+    n, support = 250_000 + len(common), 0.004
+    found = {r.code: r.estimated_count for r in heavy_hitters(rows, "code", support).collect()}
+    assert {c for c, k in shares.items() if k >= support * n} <= set(found)
+    assert all(abs(k - shares[c]) <= support * n / 10 and shares[c] >= support * n / 2 for c, k in found.items())
+    for nothing in (rows.limit(0), rows.limit(3).selectExpr("string(null) code")):
+        assert heavy_hitters(nothing, "code").count() == 0
