@@ -3,7 +3,8 @@
 Spark's text reader deals the document out in splits, cut at commas. Whether a split starts
 within a string, and in which column or record, depends on all text before it. So a first pass
 sums up each split for both cases, inside a string and outside; the sums are chained in order,
-and a second pass parses every split from its true start. Only one row per split is gathered.
+and a second pass parses every split from its true start. Only one short row per split is gathered,
+and the rest of a string that a split starts within.
 """
 
 from __future__ import annotations
@@ -66,34 +67,65 @@ def _splits(batches):
 def _survey(batches):
     """Each split's effect on the place, if it starts outside and if it starts within a string.
 
-    ``head`` is the text up to the first comma outside strings in the second case, and ``own``
-    whether more follows.
+    ``own`` is whether it has a comma outside strings in the second case, see ``_heads``.
     """
     import pyarrow as pa
     for (file, start, file_size), lists in _splits(batches):
-        places, head, inside, own, size, form = [Place(), Place(inside=True)], [], True, False, 0, None
+        places, inside, own, size, form = [Place(), Place(inside=True)], True, False, 0, None
         for texts in lists:
             form = form or texts[0].lstrip()[:1]
             size += sum(len(t.encode()) + 1 for t in texts)
             places = [p.after(*_scan(",".join(texts), p.inside)) for p in places]
-            while texts and inside:
-                head.append(texts.pop(0))
-                inside = _scan(head[-1], True)[0]
-            own = own or bool(texts)
+            for text in texts:
+                if not inside:
+                    own = True
+                    break
+                inside = _scan(text, True)[0]
         yield pa.record_batch([[json.dumps({
-            "file": file, "start": start, "file_size": file_size, "size": size, "form": form, "head": ",".join(head), "own": own,
+            "file": file, "start": start, "file_size": file_size, "size": size, "form": form, "own": own,
             "places": [{"inside": p.inside, "depth": p.depth, "records": p.records, "name": p.column} for p in places]})]],
             ["survey"])
 
 
-def _starts(surveys: list[dict]) -> dict[int, tuple[Place, str, bool]]:
+def _heads(batches):
+    """The text of splits that start within a string, up to their first comma outside strings.
+
+    Between two such commas a document opens at most three strings: a column's name, a row's
+    label and a value. Where more follow, it is broken, and the text could be of any length.
+    """
+    import pyarrow as pa
+    for (file, start, _), lists in _splits(batches):
+        head, inside, ended = [], True, 0
+        for text in (t for texts in lists for t in texts):
+            if inside:
+                head.append(text)
+                ended += bool(STRING_END.match(text))
+                inside = _scan(text, True)[0]
+                if ended > 3:
+                    raise ValueError("no valid JSON document: a comma or quotation mark is missing")
+        yield pa.record_batch([[file], [start], [",".join(head)]], ["file", "start", "head"])
+
+
+def _within_strings(surveys: list[dict]) -> list[int]:
+    """The splits that start within a string."""
+    place, found = Place(), []
+    for survey in sorted(surveys, key=lambda s: s["start"]):
+        if place.inside:
+            found.append(survey["start"])
+        place = place.after(**survey["places"][place.inside])
+    if place.inside:
+        raise ValueError("no valid JSON document: it ends within a string")
+    return found
+
+
+def _starts(surveys: list[dict], heads: dict[int, str]) -> dict[int, tuple[Place, str, bool]]:
     """Per split with text of its own: its place, what ends its last string, and whether it is the last."""
     if sum(s["size"] for s in surveys) != surveys[0]["file_size"] + 1:
         raise ValueError("no valid JSON document: it ends with a comma")
     place, starts = Place(), {}
     for survey in sorted(surveys, key=lambda s: s["start"]):
         if place.inside:  # its first text belongs to a string, and so to the split, before
-            starts[next(reversed(starts))][1].append("," + survey["head"])
+            starts[next(reversed(starts))][1].append("," + heads[survey["start"]])
         if survey["own"] or not place.inside:
             starts[survey["start"]] = (place, [])
         place = place.after(**survey["places"][place.inside])
@@ -193,7 +225,15 @@ def read_large_json(spark: SparkSession, path: str, columns: list[str]) -> DataF
     for row in pieces.mapInArrow(_survey, "survey string").collect():
         survey = json.loads(row.survey)
         by_file.setdefault(survey["file"], []).append(survey)
-    starts = {file: _starts(surveys) for file, surveys in by_file.items()}
+    within = {file: _within_strings(surveys) for file, surveys in by_file.items()}
+    heads: dict[str, dict[int, str]] = {file: {} for file in by_file}
+    if any(within.values()):
+        places = [F.struct(F.lit(file).alias("file_path"), F.lit(start).cast("long").alias("file_block_start"))
+                  for file, found in within.items() for start in found]
+        cut = pieces.filter(F.struct("file_path", "file_block_start").isin(places))
+        for row in cut.mapInArrow(_heads, "file string, start long, head string").toLocalIterator():
+            heads[row.file][row.start] = row.head
+    starts = {file: _starts(surveys, heads[file]) for file, surveys in by_file.items()}
     forms = {s["file"]: s["form"] for surveys in by_file.values() for s in surveys if s["start"] == 0}
     cells = pieces.mapInArrow(_read_cells(starts, forms), "document string, row string, column string, value string")
     return (cells.groupBy("document", "row").pivot("column", list(columns)).agg(F.first("value"))

@@ -59,3 +59,14 @@ def test_a_fault_anywhere_fails(spark, small_splits, tmp_path, spoil):
     (tmp_path / "one.json").write_text(spoil(good))
     with pytest.raises(Exception, match="JSON|Expecting|Extra data|delimiter|no text|property name|no object"):
         large_json.read_large_json(spark, str(tmp_path), COLUMNS).collect()
+
+
+def test_what_is_gathered_does_not_grow_with_the_document():
+    pa = pytest.importorskip("pyarrow")
+
+    def survey(rows: int) -> int:
+        texts = json.dumps({"a": {str(i): "x" for i in range(rows)}}).split(",")
+        batch = pa.record_batch([["f"] * rows, [0] * rows, [1] * rows, texts], ["file", "start", "size", "value"])
+        return sum(len(row) for found in large_json._survey([batch]) for row in found.column(0).to_pylist())
+
+    assert survey(10_000) < survey(10) + 50
