@@ -57,12 +57,13 @@ def repair_miskeyed_cards(raw_cards: DataFrame, payments: DataFrame) -> DataFram
     A known number is a candidate if one slip makes it the payment's: a digit left out, added,
     wrong, or swapped with its neighbour. ``card_number`` is filled where there is just one.
     Both sides are joined on what a slip leaves unchanged, so the work is a few dozen keys a
-    number and no pair is compared that doesn't match.
+    number and no pair is compared that doesn't match. The planner doesn't count those keys and
+    would gather them to send them to every task, so the joins are told to shuffle.
     """
     cards = split_merged_column(raw_cards, MERGED_CARD_COLUMN, ("card_number", "expiry_date"))
     known = cards.select(digits_only("card_number").alias("known")).filter("known <> ''").distinct()
     paid = (payments.dropDuplicates(["payment_id"]).select("payment_id", digits_only("card_number").alias("typed"))
-            .filter("typed <> ''").join(known, F.col("typed") == F.col("known"), "left_anti"))
+            .filter("typed <> ''").join(known.hint("merge"), F.col("typed") == F.col("known"), "left_anti"))
 
     def without(number, place):
         return F.concat(F.substring(number, F.lit(1), place - 1), F.substr(number, place + 1))
@@ -87,7 +88,7 @@ def repair_miskeyed_cards(raw_cards: DataFrame, payments: DataFrame) -> DataFram
     typed = paid.select("typed").distinct().select("typed", keys(
         "typed", F.array(F.concat(F.lit("-"), "typed")), marked("=", "typed"), marked("=", "typed", swapped, 1)))
     meant = known.select("known", keys("known", F.array(F.concat(F.lit("="), "known")), marked("-", "known")))
-    found = (typed.join(meant, "key").groupBy("typed")
+    found = (typed.join(meant.hint("merge"), "key").groupBy("typed")
              .agg(F.count_distinct("known").alias("candidates"), F.max("known").alias("known")))
     return (paid.join(found, "typed", "left")
             .select("payment_id", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"),

@@ -118,3 +118,13 @@ def test_miskeyed_cards_match_every_single_slip(spark):
     assert {n for _, n, _ in want} >= {0, 1, 2}
     found = repair_miskeyed_cards(cards, paid).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_the_keys_of_card_numbers_are_not_gathered(spark, tmp_folder):
+    card = "card_number string, expiry_date string, card_number_expiry_date string"
+    spark.createDataFrame([("4000", None, None)], card).write.parquet(f"{tmp_folder}/cards")  # made up for the test
+    spark.createDataFrame([(1, "4001")], "payment_id long, card_number string").write.parquet(f"{tmp_folder}/paid")
+    found = repair_miskeyed_cards(spark.read.parquet(f"{tmp_folder}/cards"), spark.read.parquet(f"{tmp_folder}/paid"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and ("key#" in line or "LeftAnti" in line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)
