@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .star import revenue
 
 EARTH_RADIUS_KM = 6371.0
@@ -129,7 +130,10 @@ def forecast_monthly_revenue(star, horizon: int = 12) -> DataFrame:
     Columns: year, month, total_sales (NULL for future months), forecast, kind
     (``history`` or ``forecast``).
     """
-    history = monthly_revenue(star).withColumn("kind", F.lit("history"))
+    revenues = monthly_revenue(star)
+    checkpoint_root(revenues.sparkSession)
+    # One row per month, read several times below: the sales are joined only once.
+    history = revenues.withColumn("kind", F.lit("history")).checkpoint()
     index = F.col("year") * 12 + F.col("month") - 1
     last = history.agg(F.max(index).alias("last"))
     future = (last.select(F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("i"))

@@ -60,6 +60,15 @@ def test_forecast_recovers_trend_and_season(spark):
         assert abs(r.forecast - (10 + i + season[r.month - 1])) < 1e-6
 
 
+def test_forecast_joins_the_sales_only_once(spark):
+    sale = "00000000-0000-0000-0000-000000000001"
+    dates = [("12:00:00", str(m), "2020", "15", "Midday", sale[:-1] + str(m), dt.datetime(2020, m, 15, 12)) for m in (1, 2, 3)]
+    orders = [(date[5], None, None, None, "P", 1) for date in dates]
+    products = [("thing", Decimal("1.00"), 1.0, "c", "1", None, None, True, "P", "Light")]
+    out = models.forecast_monthly_revenue(star_of(spark, orders, dates, products))
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_removal_score_ranks_held_out_products(spark):
     rng = random.Random(5)
     products, orders = [], []
