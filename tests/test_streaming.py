@@ -146,3 +146,15 @@ def test_sale_times_reach_their_orders_whichever_comes_first(spark, tmp_path):
     assert (found[5][1], found[6][1]) == (11, 8)
     found = deliver("times", times_schema, [at("07", ids[0]), at("10", ids[1])])
     assert {level: hour for level, (_, hour) in found.items()} == {1: 7, 2: 10, 3: None, 4: None, 5: 11, 6: 7}
+
+
+def test_sales_with_times_hold_no_join_state(spark, tmp_path):
+    times_schema = "timestamp string, month string, year string, day string, time_period string, date_uuid string"
+    sale = "00000001-0000-0000-0000-00000000000a"  # made up for the test
+    spark.createDataFrame([(1, sale), (2, "no id")], "level_0 long, date_uuid string").write.parquet(f"{tmp_path}/orders")
+    (spark.createDataFrame([("09:00:00", "3", "2020", "5", "Morning", sale)], times_schema)
+     .write.parquet(f"{tmp_path}/times"))
+    query = sales_with_times(st.read_stream(spark, f"{tmp_path}/orders", "level_0 long, date_uuid string"),
+                             st.read_stream(spark, f"{tmp_path}/times", times_schema), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+    assert {r.level_0: r.datetime and r.datetime.hour for r in read_sales(spark, f"{tmp_path}/out").collect()} == {1: 9, 2: None}
