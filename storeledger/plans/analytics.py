@@ -14,11 +14,13 @@ from ..functions.measures import classify_weight, parse_price, weight_to_kg
 from ..functions.text import canonical_uuid, whole_number
 from ..operators import quality
 from ..operators.graph import connected_components
+from ..operators.numbering import number_rows
 from ..operators.rows import (empty_condition, null_text_condition, scrambled_condition,
                               split_merged_column)
 from ..operators.sketches import heavy_hitters
 from ..operators.spatial import pairs_within
 from ..schemas import RAW_SOURCES, STORE_RECORD_FIELDS
+from ..session import checkpoint_root
 from ..sources.store_api import latest_successful, parse_store_records
 from . import loads
 from .star import enrich_sales
@@ -275,22 +277,40 @@ def store_catchment_overlap_by_country(star, radii: dict[str, float] | None = No
     return pairs.withColumnsRenamed({"key_a": "store_code_a", "key_b": "store_code_b"})
 
 
+PAIRS_PER_TASK = 4_000_000
+
+
 def products_bought_together(raw_orders: DataFrame, k: int = 5) -> DataFrame:
     """For each product the ``k`` others that most of its customers also bought.
 
-    A customer's purchases count once per product, so the pairs grow with the number of
-    different products a customer bought and not with the number of sales.
+    Products are numbered in the order of their codes. Each product gets the baskets of its
+    customers as lists of numbers, so that its pairs are made, counted and ranked where they are,
+    and are not moved one by one. A basket is what a customer bought, each product once. For a
+    product with very many pairs the lists are split by the other product over several tasks.
     """
-    bought = (raw_orders.select(F.lower("user_uuid").alias("customer"), "product_code")
-              .dropna().distinct())
-    pairs = (bought.join(bought.withColumnRenamed("product_code", "also_bought"), "customer")
-             .filter(F.col("product_code") < F.col("also_bought"))
-             .groupBy("product_code", "also_bought").agg(F.count(F.lit(1)).alias("customers")))
-    both = pairs.select(F.explode(F.array(F.struct("product_code", "also_bought", "customers"), F.struct(
-        F.col("also_bought").alias("product_code"), F.col("product_code").alias("also_bought"), "customers")))
-        .alias("pair")).select("pair.*")
-    order = Window.partitionBy("product_code").orderBy(F.desc("customers"), "also_bought")
-    return (both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    checkpoint_root(raw_orders.sparkSession)
+    sales = raw_orders.select(F.lower("user_uuid").alias("customer"), "product_code").dropna()
+    products = number_rows(sales.select("product_code").distinct().orderBy("product_code").checkpoint(), "product")
+    products = products.withColumn("product", F.col("product").cast("int")).checkpoint()
+    baskets = (sales.join(products, "product_code").select("customer", "product").distinct()
+               .groupBy("customer").agg(F.collect_list("product").alias("basket"))
+               .select("basket").filter(F.size("basket") > 1).checkpoint())
+    pairs = baskets.agg(F.sum(F.size("basket").cast("long") * F.size("basket"))).first()[0] or 0
+    tasks = max(pairs // PAIRS_PER_TASK + 1, baskets.sparkSession.sparkContext.defaultParallelism)
+    lists = baskets.select(F.explode("basket").alias("product"), "basket")
+    # Fewer products than tasks can be this busy, so the table is small at any input size.
+    busy = (lists.groupBy("product").agg(F.ceil(F.sum(F.size("basket")) / PAIRS_PER_TASK).cast("int").alias("parts"))
+            .filter("parts > 1"))
+    lists = (lists.join(F.broadcast(busy), "product", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.explode(F.expr("array_distinct(transform(basket, x -> x % parts))")))
+             .withColumn("basket", F.expr("if(parts = 1, basket, filter(basket, x -> x % parts = part))")))
+    counted = (lists.select("product", "part", "basket").repartition(tasks, "product", "part")
+               .select("product", "part", F.explode("basket").alias("other")).filter("product <> other")
+               .groupBy("product", "part", "other").agg(F.count(F.lit(1)).alias("customers")))
+    order = Window.partitionBy("product").orderBy(F.desc("customers"), "other")
+    top = counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (top.join(products, "product")
+            .join(products.select(F.col("product").alias("other"), F.col("product_code").alias("also_bought")), "other")
             .select("product_code", "rank", "also_bought", "customers"))
 
 

@@ -1,6 +1,8 @@
 """The nine business questions and their edge cases on a star small enough to work out by hand."""
 
 import datetime as dt
+import re
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -150,3 +152,21 @@ def test_a_long_chain_is_one_component(spark):
 def test_rows_are_numbered_in_order(spark):
     rows = number_rows(spark.range(0, 1000, 1, 7), "n")
     assert rows.filter("n <> id").count() == 0 and rows.count() == 1000
+
+
+@pytest.mark.parametrize("pairs_per_task", [4, 4_000_000])
+def test_products_bought_together_moves_baskets_and_not_pairs(spark, monkeypatch, pairs_per_task):
+    monkeypatch.setattr(analytics, "PAIRS_PER_TASK", pairs_per_task, raising=False)
+    sales = [(f"{'Uu'[n % 2]}{n % 13}", f"p{n * n % 17}") for n in range(150)] + [(None, "p1"), ("u1", None), ("u99", "p3")]
+    found = analytics.products_bought_together(spark.createDataFrame(sales, "user_uuid string, product_code string"), 3)
+    baskets = {}
+    for customer, product in sales:
+        if customer and product:
+            baskets.setdefault(customer.lower(), set()).add(product)
+    counts = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a != b)
+    expected = {(a, rank, b, n) for a in {a for a, _ in counts} for rank, (n, b) in enumerate(
+        sorted(((n, b) for (x, b), n in counts.items() if x == a), key=lambda row: (-row[0], row[1]))[:3], 1)}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(product\w*#\d+, (also_bought|other)#", plan)
