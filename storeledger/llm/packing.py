@@ -10,7 +10,9 @@ sequences whose length is a power of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,17 @@ CAPACITY = 4096
 END_ID = 2
 LEAST_FILL = 0.98
 CACHED_WORDS = 1_000_000
+WORDS_TOGETHER = 1000
+BLOCK_BYTES = 1 << 22
+
+
+def _never_lengthens(settings: dict) -> bool:
+    """Whether a tokenizer's tokens never hold more characters than the ASCII text they stand for."""
+    model, normalizer = settings["model"], settings["normalizer"]
+    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    return (model["type"] == "BPE" and not any(model.get(k) for k in ("unk_token", "continuing_subword_prefix", "byte_fallback"))
+            and all(s["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
+                    or s["type"] == "Replace" and len(s["content"]) <= 1 for s in steps))
 
 
 class WordEncoder:
@@ -35,30 +48,75 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        settings = json.loads(self.tokenizer.to_str())
+        suffix = settings["model"].get("end_of_word_suffix") or ""
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(suffix))
+        self.measurable = _never_lengthens(settings)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        import pyarrow as pa
+        self.known = pa.array([], pa.large_binary())
         self.limits, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def learn(self, words: list[bytes]) -> None:
-        codes = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        codes = [np.array(e.ids, np.uint32) for e in codes]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum([len(c) for c in codes])])
-        self.ids = np.concatenate([self.ids, *codes])
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of ASCII words encoded as one text, and the number of each word's ids.
+
+        No token is longer than what it stands for. So if all of them together are as long as all
+        words, each word's tokens are as long as the word, which tells where they end. Otherwise
+        there is no result.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends, reached = np.cumsum([len(w) for w in words]), np.cumsum(self.sizes[ids])
+        last = np.searchsorted(reached, ends)
+        if not len(ids) or reached[-1] != ends[-1] or (reached[last] != ends).any():
+            return None
+        return ids, np.diff(last, prepend=-1)
+
+    def _codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in turn, and their number for each word."""
+        together = self._together(words) if self.measurable and words[0].isascii() else None
+        if together:
+            return together
+        codes = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for c in codes for i in c], np.uint32), np.array([len(c) for c in codes], np.int64)
+
+    def learn(self, words) -> np.ndarray:
+        """Add an Arrow column of new words and return their numbers."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        texts, ids, counts = words.cast(pa.large_string()), [self.ids], []
+        plain = np.asarray(pc.string_is_ascii(texts))
+        order = np.argsort(~plain, kind="stable")  # the ASCII words first
+        texts = texts.take(pa.array(order))
+        limits = [*range(0, plain.sum(), WORDS_TOGETHER), *range(plain.sum(), len(texts), WORDS_TOGETHER), len(texts)]
+        for first, last in pairwise(limits):
+            codes = self._codes(texts.slice(first, last - first).to_pylist())
+            ids.append(codes[0])
+            counts.append(codes[1])
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = len(self.known) + np.arange(len(order))
+        self.known = pa.concat_arrays([self.known, texts.cast(pa.large_binary())])
+        self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum(np.concatenate(counts))])
+        self.ids = np.concatenate(ids)
+        return numbers
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and where each text's ids end."""
+        import pyarrow.compute as pc
         starts, ends, owner = word_spans(data, offsets)
         words = spans_column(data, starts, ends).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            self.learn(new)
-        word = np.array([self.known[w] for w in distinct], np.int64)[np.asarray(words.indices)]
+        number = pc.fill_null(pc.index_in(distinct, self.known), -1).to_numpy().astype(np.int64)
+        new = number < 0
+        if new.any():
+            number[new] = self.learn(distinct.filter(new))
+        word = number[np.asarray(words.indices)]
         lengths = self.limits[word + 1] - self.limits[word]
         total = np.cumsum(lengths)
         place = np.repeat(self.limits[word] - total + lengths, lengths)
@@ -105,7 +163,7 @@ def _pack(path: str, capacity: int, end_id: int, least_fill: float):
         kind = pa.int64()
         for batch in batches:
             kind = batch.column(0).type
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids, ends = encoder.encode(data, offsets)
                 docs = batch.column(0).slice(first, len(ends)).to_pylist()
                 for doc, a, b in zip(docs, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):

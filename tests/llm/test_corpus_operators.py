@@ -189,6 +189,30 @@ def test_packing_is_an_exact_round_trip(spark, texts):
     assert max(sequences.values()) <= 256 and padding <= 0.03 * sum(sequences.values())
 
 
+def test_packing_encodes_many_words_in_one_text():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    class Counting:
+        texts = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            Counting.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words = [f"Word{i},x<|endoftext|>'s" for i in range(3000)] + ["\u0130i", "e\u0301t\u00e9", "\x00\x1c", "\u00a0", "don't"]
+    text = " ".join(words + words[::-1])
+    encoder = packing.WordEncoder(path)
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, ends = encoder.encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert ends.tolist() == [len(ids)] and Counting.texts < 1100
+
+
 def test_words_that_polynomial_hashes_confuse_get_their_own_tokens():
     """The Thue-Morse word and its complement share every hash modulo a power of two."""
     from tokenizers import Tokenizer
