@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_uuid
+from ..session import scratch_path
+from ..sources.commits import file_system
 from ..sources.named_tables import read_table, remove_old_versions, save_table
 
 # Where each table names the customer. Rejected rows hold their source row as JSON text.
@@ -26,6 +28,13 @@ def _marked(table: DataFrame, customer: Column, customers: DataFrame) -> DataFra
             .withColumn("__erase", F.coalesce("__erase", F.lit(False))))
 
 
+def _stored_list(customers: DataFrame, path: str) -> DataFrame:
+    """The customers' ids, written to ``path``: the planner then knows how short the list is, sends
+    it to the tables and doesn't shuffle them."""
+    customers.select(canonical_uuid("user_uuid").alias("__customer")).dropna().distinct().write.parquet(path)
+    return customers.sparkSession.read.parquet(path)
+
+
 def erase_customers(customers: DataFrame, tables: list[str], root: str | None = None) -> tuple[DataFrame, list[str]]:
     """Erase every ``user_uuid`` of ``customers`` from the named ``tables``.
 
@@ -35,18 +44,23 @@ def erase_customers(customers: DataFrame, tables: list[str], root: str | None =
     UUID are left out. Tables without personal data are only counted.
     """
     spark = customers.sparkSession
-    wanted = customers.select(canonical_uuid("user_uuid").alias("__customer")).dropna().distinct().checkpoint()
+    listed = scratch_path(spark, "customers-to-erase")
+    wanted = _stored_list(customers, listed)
     counts, left = [], []
-    for name in tables:
-        erased = 0
-        if name in CUSTOMER_OF:
-            table = read_table(spark, name, root)
-            marked = _marked(table, CUSTOMER_OF[name]("row" if name == "rejected_rows" else "user_uuid"), wanted)
-            erased = marked.filter("__erase").count()
-            if erased:
-                blank = {c: F.when(~F.col("__erase"), F.col(c)) for c in BLANKED.get(name, [])}
-                rest = marked.withColumns(blank) if blank else marked.filter("not __erase")
-                save_table(rest.select(*table.columns), name, root=root)
-            left += remove_old_versions(spark, name, 0, root=root)
-        counts.append((name, erased, read_table(spark, name, root).count()))
+    try:
+        for name in tables:
+            erased = 0
+            if name in CUSTOMER_OF:
+                table = read_table(spark, name, root)
+                marked = _marked(table, CUSTOMER_OF[name]("row" if name == "rejected_rows" else "user_uuid"), wanted)
+                erased = marked.filter("__erase").count()
+                if erased:
+                    blank = {c: F.when(~F.col("__erase"), F.col(c)) for c in BLANKED.get(name, [])}
+                    rest = marked.withColumns(blank) if blank else marked.filter("not __erase")
+                    save_table(rest.select(*table.columns), name, root=root)
+                left += remove_old_versions(spark, name, 0, root=root)
+            counts.append((name, erased, read_table(spark, name, root).count()))
+    finally:
+        fs, place = file_system(spark, listed)
+        fs.delete(place, True)
     return spark.createDataFrame(counts, "table_name string, erased long, row_count long"), left

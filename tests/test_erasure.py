@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from storeledger.plans import erasure
 from storeledger.plans.erasure import erase_customers
 from storeledger.sources.named_tables import read_table, save_table
 
@@ -36,3 +39,20 @@ def test_erased_customers_leave_no_trace_but_their_sales(spark, tmp_path):
     files = [os.path.join(folder, f) for folder, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
     stored = [r for f in files for r in spark.read.parquet(f).collect()]
     assert stored and not any(A in str(r).lower() or "Ann" in str(r) for r in stored)
+
+
+def test_a_short_list_picked_from_many_customers_leaves_the_tables_in_place(spark, tmp_folder):
+    every = spark.range(2_000_000).select("id", F.format_string("00000000-0000-4000-8000-%012d", "id").alias("user_uuid"))
+    listed = erasure._stored_list(every.filter("id % 1000000 = 0"), f"{tmp_folder}/listed")
+    marked = erasure._marked(every, F.col("user_uuid"), listed)
+    assert "SortMergeJoin" not in marked._jdf.queryExecution().sparkPlan().toString()
+    assert marked.filter("__erase").count() == 2
+
+
+def test_no_list_of_erased_customers_is_left(spark, tmp_folder):
+    one = spark.createDataFrame([("00000000-0000-4000-8000-000000000001",)], "user_uuid string")
+    save_table(one, "dim_users", root=tmp_folder)
+    counts, _ = erasure.erase_customers(one, ["dim_users"], tmp_folder)
+    assert [tuple(r) for r in counts.collect()] == [("dim_users", 1, 0)]
+    scratch = f"{spark.conf.get('spark.checkpoint.dir')}/storeledger"
+    assert not [name for name in os.listdir(scratch) if name.startswith("customers-to-erase")]
