@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from storeledger.operators.quality import key_violation_counts
 from storeledger.plans import refresh, reports, running_reports, star
 from storeledger.plans.rejects import usable_orders
 from storeledger.plans.loads import clean_orders
-from storeledger.schemas import RAW_SOURCES
+from storeledger.schemas import FOREIGN_KEYS, RAW_SOURCES
 from storeledger.sources.named_tables import read_table, remove_old_versions, save_table
 from storeledger.sources.raw import read_raw
 
@@ -34,6 +35,20 @@ def test_only_tables_of_changed_sources_are_written(spark, raw, tmp_path, monkey
     assert refresh.read_refreshed_star(spark, root).dim_products.count() < 60
 
 
+def test_keys_are_checked_without_a_join(spark):
+    sales = [("a", "x"), ("a", None), ("c", "y"), ("c", "y"), (None, "z")]
+    tables = {"orders_table": spark.createDataFrame([(a, a, a, b, b) for a, b in sales], ", ".join(
+        f"{key} string" for key in FOREIGN_KEYS))}
+    for key, table in FOREIGN_KEYS.items():
+        tables[table] = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("x",)], f"{key} string")
+    counts = key_violation_counts(tables)
+    assert "Join" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.table_name, r.check_name, r.key_column): r.violations for r in counts.collect()}
+    expected = {(table, "primary_key", key): 3 for key, table in FOREIGN_KEYS.items()}
+    orphans = dict(zip(FOREIGN_KEYS, (2, 2, 2, 3, 3), strict=True))
+    assert found == expected | {("orders_table", "foreign_key", key): n for key, n in orphans.items()}
+
+
 def test_a_value_moved_to_another_column_is_a_change(spark):
     one, two = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
     assert refresh.content_fingerprint(one) != refresh.content_fingerprint(two)
