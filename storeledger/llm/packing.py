@@ -26,6 +26,12 @@ LEAST_FILL = 0.98
 CACHED_WORDS = 1_000_000
 WORDS_TOGETHER = 1000
 BLOCK_BYTES = 1 << 22
+# Contractions, letters, single digits and runs of marks: the pre-tokenizer of CLIP.
+LETTERS_OR_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BYTES = np.arange(256)
+CAPITALS = (BYTES >= 65) & (BYTES <= 90)
+PLAIN = CAPITALS | (BYTES >= 97) & (BYTES <= 122) | (BYTES >= 48) & (BYTES <= 57)
+MARKS = (BYTES > 32) & (BYTES < 127) & ~PLAIN
 
 
 def _never_lengthens(settings: dict) -> bool:
@@ -37,11 +43,35 @@ def _never_lengthens(settings: dict) -> bool:
                     or s["type"] == "Replace" and len(s["content"]) <= 1 for s in steps))
 
 
+def _folds_words(settings: dict) -> bool:
+    """Whether a tokenizer ignores case and parts a word from the marks at its end."""
+    normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    split, *rest = splitter.get("pretokenizers", [splitter])
+    return (any(s.get("type") == "Lowercase" for s in steps)
+            and all(s["type"] in ("NFC", "Lowercase") or s["type"] == "Replace" and s["pattern"] == {"Regex": r"\s+"} for s in steps)
+            and split.get("type") == "Split" and split["pattern"] == {"Regex": LETTERS_OR_MARKS}
+            and split["behavior"] == "Removed" and split["invert"]
+            and rest and all(s["type"] == "ByteLevel" and not s["use_regex"] and not s["add_prefix_space"] for s in rest))
+
+
+def _part_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray):
+    """The words, with the ASCII marks that follow a word's last letter or digit as words of their own."""
+    if not len(starts):
+        return starts, ends, owner
+    cut = np.maximum.accumulate(np.where(MARKS[data], 0, np.arange(1, len(data) + 1)))[ends - 1]
+    word = np.flatnonzero((cut > starts) & (cut < ends))
+    word = word[PLAIN[data[cut[word] - 1]]]
+    return np.insert(starts, word + 1, cut[word]), np.insert(ends, word, cut[word]), np.insert(owner, word, owner[word])
+
+
 class WordEncoder:
     """Token ids of texts, by encoding each distinct word once.
 
     Right for tokenizers that split at white space and drop it, so that a text's ids are
     those of its words in turn. At most ``CACHED_WORDS`` words are remembered at a time.
+    Where the tokenizer makes no difference between ``House,`` and ``house`` with ``,`` after it,
+    only the latter two are encoded.
     """
 
     def __init__(self, path: str):
@@ -54,7 +84,8 @@ class WordEncoder:
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.sizes[i] = len(token.removesuffix(suffix))
-        self.measurable = _never_lengthens(settings)
+        self.measurable, self.folds = _never_lengthens(settings), _folds_words(settings)
+        self.added = [t["content"].lower().encode() for t in settings["added_tokens"]]
         self.forget()
 
     def forget(self) -> None:
@@ -63,14 +94,21 @@ class WordEncoder:
         self.limits, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of ASCII words encoded as one text, and the number of each word's ids.
+        """Ids of words encoded as one text, and the number of each word's ids.
 
         No token is longer than what it stands for. So if all of them together are as long as all
         words, each word's tokens are as long as the word, which tells where they end. Otherwise
-        there is no result.
+        there is no result. Words outside ASCII are measured in the form that the tokenizer gives them.
         """
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-        ends, reached = np.cumsum([len(w) for w in words]), np.cumsum(self.sizes[ids])
+        text, lengths = " ".join(words), [len(w) for w in words]
+        if not text.isascii():
+            if not self.folds or text.split() != words:
+                return None
+            lengths = [len(w.encode()) for w in self.tokenizer.normalizer.normalize_str(text).split(" ")]
+            if len(lengths) != len(words):
+                return None
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends, reached = np.cumsum(lengths), np.cumsum(self.sizes[ids])
         last = np.searchsorted(reached, ends)
         if not len(ids) or reached[-1] != ends[-1] or (reached[last] != ends).any():
             return None
@@ -78,7 +116,7 @@ class WordEncoder:
 
     def _codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in turn, and their number for each word."""
-        together = self._together(words) if self.measurable and words[0].isascii() else None
+        together = self._together(words) if self.measurable else None
         if together:
             return together
         codes = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -108,6 +146,13 @@ class WordEncoder:
         """All ids of a block of texts, and where each text's ids end."""
         import pyarrow.compute as pc
         starts, ends, owner = word_spans(data, offsets)
+        if self.folds:
+            lower = data.tobytes().lower()
+            if not any(token in lower for token in self.added):  # these are found before case and marks count
+                # A capital before a character outside ASCII may merge with it, so it stays.
+                folded = CAPITALS[data] & np.append(data[1:] < 128, True)
+                data = np.where(folded, np.frombuffer(lower, np.uint8), data)
+                starts, ends, owner = _part_marks(data, starts, ends, owner)
         words = spans_column(data, starts, ends).dictionary_encode()
         distinct = words.dictionary
         if len(self.known) + len(distinct) > CACHED_WORDS:

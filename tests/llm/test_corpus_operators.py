@@ -213,6 +213,22 @@ def test_packing_encodes_many_words_in_one_text():
     assert ends.tolist() == [len(ids)] and Counting.texts < 1100
 
 
+def test_packing_encodes_words_once_whatever_their_case_and_end_marks():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+
+    def encoded(text):
+        encoder, data = packing.WordEncoder(path), np.frombuffer(text.encode(), np.uint8)
+        assert encoder.encode(data, np.array([0, len(data)]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+        return len(encoder.known)
+
+    assert encoded("House house, HOUSE! house. (house) Caf\u00e9, caf\u00e9, House, house") == 7
+    # Made up for the test: marks and capitals that belong to what follows or precedes them.
+    for text in ["<|ENDOFTEXT|> A", "a<|endoftext|>, B.", "H\u0331 h\u0331. H\u0331", "it'S dogs' 'Ll x\u2026, 9.", "a=\u0338 A=", "!!! ,"]:
+        encoded(text)
+
+
 def test_words_that_polynomial_hashes_confuse_get_their_own_tokens():
     """The Thue-Morse word and its complement share every hash modulo a power of two."""
     from tokenizers import Tokenizer
