@@ -11,6 +11,7 @@ from storeledger.functions import (assemble_timestamp, availability, canonical_u
                                    full_match, is_null_text, normalize_phone, nullify, parse_mixed_dates,
                                    parse_price, round_money, strip_prefix, weight_to_kg, whole_number,
                                    whole_years_between)
+from storeledger.functions.text import pack_key, unpack_key
 
 
 def one_column(spark, values, type_name="string"):
@@ -119,6 +120,16 @@ def test_canonical_uuid(spark):
     assert evaluate(spark, values, canonical_uuid) == [canon, canon, canon, None, None, None]
 
 
+def test_packed_keys_are_short_and_keep_their_text(spark):
+    uuid = "a1b2c3d4-e5f6-4a1b-8c9d-0123456789ab"
+    values = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "0123", "123", "4000123412341234", "123f", "7" * 30, "7" * 31,
+              "7" * 32, "12\n", "\u0661\u0662", "\u00e9", "", " ", None]
+    packed = evaluate(spark, values, pack_key)
+    assert evaluate(spark, values, lambda c: unpack_key(pack_key(c))) == values
+    assert len({None if p is None else bytes(p) for p in packed}) == len(values)
+    assert len(packed[0]) == 16 and len(packed[6]) == 8
+
+
 def test_strip_prefix_and_lines(spark):
     assert evaluate(spark, ["eeEurope", "eeeeX", "ee", "Europe", None], strip_prefix) == [
         "Europe", "eeX", "ee", "Europe", None]

@@ -91,6 +91,18 @@ def test_unread_dimensions_change_no_rows(star):
     assert "datetime" not in reports.sales_by_weight_class(star)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_sales_move_with_packed_keys(spark, star):
+    """No join of the wide table compares a long key as text."""
+    plan = enrich_sales(star)._jdf.queryExecution().optimizedPlan()
+    kinds = {}
+    while plan.children().size():
+        if plan.nodeName() == "Join":
+            for column in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.left().output()):
+                kinds.setdefault(column.name(), set()).add(column.dataType().simpleString())
+        plan = plan.children().head()
+    assert kinds["date_uuid"] == kinds["user_uuid"] == kinds["card_number"] == {"binary"}
+
+
 def test_share_is_rounded_once_and_zero_revenue_is_allowed(spark, star):
     prices = [("p1", D("12344999.90"), "x"), ("p2", D("87655000.10"), "x")]
     sales = [("d1", "u", "c", "S1", "p1", 1), ("d1", "u", "c", "S2", "p2", 1)]
